@@ -172,3 +172,187 @@ def local_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         p.local_hour().alias("local_hour"),
         p.is_night().alias("is_night"),
     )
+
+
+# ---------------------------------------------------------------- lake scans and warehouse loads
+
+REPLACE_FIRST_DAY = dt.date(2024, 1, 15)
+REPLACE_SECOND_DAY = dt.date(2024, 1, 16)
+
+
+def _warehouse(spark: SparkSession, label: str):
+    from fleetpulse.session import shared_scratch
+    from fleetpulse.sinks.warehouse import Warehouse
+
+    return Warehouse(spark, shared_scratch(spark, label))
+
+
+def _lake(spark: SparkSession, data_dir: str):
+    from fleetpulse.sources.lake import Lake
+
+    return Lake(spark, data_dir, layout="landed")
+
+
+def scan_day(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Every engine_status row filed in one UTC day folder of the lake."""
+    return _lake(spark, data_dir).scan_day("engine_status", as_date(day))
+
+
+def scan_month(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Every sudden_acceleration row filed in the UTC day folders of one month."""
+    return _lake(spark, data_dir).scan_month("sudden_acceleration", month_start(month))
+
+
+def reload_day(spark: SparkSession, data_dir: str, month=REPORT_MONTH, again=REPORT_DAY) -> DataFrame:
+    """Reload every local day of a month into an empty warehouse, then one day again; read back."""
+    from fleetpulse.functions.periods import month_end
+    from fleetpulse.schemas import RAW_TABLES
+
+    wh = _warehouse(spark, "reload-day")
+    lake = _lake(spark, data_dir)
+    m = month_start(month)
+    wh.ensure_tables(["engine_status"])
+    wh.reload_days(lake, "engine_status", m, month_end(m))
+    wh.reload_days(lake, "engine_status", as_date(again))
+    return wh.read("engine_status").select(*RAW_TABLES["engine_status"].fieldNames(), "local_date")
+
+
+def reload_month(spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, second=RANGE_LAST_MONTH) -> DataFrame:
+    """Reload two local months into an empty warehouse, then the first again; read back."""
+    from fleetpulse.schemas import RAW_TABLES
+
+    wh = _warehouse(spark, "reload-month")
+    lake = _lake(spark, data_dir)
+    wh.ensure_tables(["sudden_acceleration"])
+    for m in (first, second, first):
+        wh.reload_months(lake, "sudden_acceleration", month_start(m))
+    cols = RAW_TABLES["sudden_acceleration"].fieldNames()
+    return wh.read("sudden_acceleration").select(*cols, "local_date")
+
+
+def replace_features_table(
+    spark: SparkSession, data_dir: str, first=REPLACE_FIRST_DAY, second=REPLACE_SECOND_DAY
+) -> DataFrame:
+    """Write one day's features to the staging table, replace them with another day's, read back."""
+    from fleetpulse.sinks.warehouse import FEATURES_STAGING
+
+    wh = _warehouse(spark, "replace-features")
+    wh.ensure_tables([FEATURES_STAGING])
+    for day in (first, second):
+        wh.replace_table(daily_features(spark, data_dir, day), FEATURES_STAGING)
+    return wh.read(FEATURES_STAGING)
+
+
+def replace_habit_month(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, second=RANGE_LAST_MONTH
+) -> DataFrame:
+    """Write two months of habits to staging, then replace the first month again; read back."""
+    from fleetpulse.sinks.warehouse import HABITS_STAGING
+
+    wh = _warehouse(spark, "replace-habits")
+    wh.ensure_tables([HABITS_STAGING])
+    for m in (first, second, first):
+        m = month_start(m)
+        wh.replace_period(monthly_habits(spark, data_dir, m), HABITS_STAGING, m)
+    return wh.read(HABITS_STAGING)
+
+
+# ---------------------------------------------------------------- upserts and jobs
+
+EARLY_DAILY_CUTOFF = dt.datetime(2024, 1, 15, 9, 0, 0)
+EARLY_MONTHLY_CUTOFF = dt.datetime(2024, 1, 25, 0, 0, 0)
+
+
+def _landed_before(tables: list[DataFrame], cutoff: dt.datetime) -> list[DataFrame]:
+    from fleetpulse.sources.raw import landed_before
+
+    return [landed_before(t, cutoff) for t in tables]
+
+
+def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert into an empty serving table: scores of 2024-01-14, an early partial run of
+    2024-01-15 (rows landed before 09:00 that day), the full 2024-01-15, then an empty batch."""
+    from fleetpulse.schemas import DAILY_SCORE_KEYS, DAILY_SCORES
+    from fleetpulse.sinks.upsert import upsert
+    from fleetpulse.sinks.warehouse import SCORES_SERVING
+
+    wh = _warehouse(spark, "upsert-scores")
+    wh.ensure_tables([SCORES_SERVING])
+    target = wh.path(SCORES_SERVING)
+    tables = _tables(spark, data_dir, *DAILY_INPUTS)
+    day = REPORT_DAY
+    early = daily.daily_features(*_landed_before(tables, EARLY_DAILY_CUTOFF), day, day)
+    batches = [
+        daily_scores(spark, data_dir, day - dt.timedelta(days=1)),
+        scoring.score_vehicles(early),
+        daily_scores(spark, data_dir, day),
+        daily_scores(spark, data_dir, day).limit(0),
+    ]
+    for batch in batches:
+        upsert(spark, batch, target, DAILY_SCORE_KEYS, "analysis_date", DAILY_SCORES)
+    return wh.read(SCORES_SERVING)
+
+
+def upsert_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert into an empty serving table: an early partial run of 2024-01 (rows landed before
+    2024-01-25), 2024-02, the full 2024-01, then an empty batch."""
+    from fleetpulse.schemas import HABIT_KEYS, HABITS
+    from fleetpulse.sinks.upsert import upsert
+    from fleetpulse.sinks.warehouse import HABITS_SERVING
+
+    wh = _warehouse(spark, "upsert-habits")
+    wh.ensure_tables([HABITS_SERVING])
+    target = wh.path(HABITS_SERVING)
+    tables = _tables(spark, data_dir, *MONTHLY_INPUTS)
+    jan, feb = RANGE_FIRST_MONTH, RANGE_LAST_MONTH
+    batches = [
+        habits.monthly_habits(*_landed_before(tables, EARLY_MONTHLY_CUTOFF), jan, jan),
+        monthly_habits(spark, data_dir, feb),
+        monthly_habits(spark, data_dir, jan),
+        monthly_habits(spark, data_dir, jan).limit(0),
+    ]
+    for batch in batches:
+        upsert(spark, batch, target, HABIT_KEYS, "analysis_month", HABITS)
+    return wh.read(HABITS_SERVING)
+
+
+def daily_score_job(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The daily job for one local day into a fresh warehouse; the serving table read back."""
+    from fleetpulse.plans.jobs import run_daily, serving_scores
+
+    wh = _warehouse(spark, "daily-job")
+    d = as_date(day)
+    run_daily(spark, _lake(spark, data_dir), wh, d, d)
+    return serving_scores(wh)
+
+
+def monthly_habit_job(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """The monthly job for one local month into a fresh warehouse; the serving table read back."""
+    from fleetpulse.plans.jobs import run_monthly, serving_habits
+
+    wh = _warehouse(spark, "monthly-job")
+    m = month_start(month)
+    run_monthly(spark, _lake(spark, data_dir), wh, m, m)
+    return serving_habits(wh)
+
+
+def daily_score_backfill(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
+) -> DataFrame:
+    """The daily job over a run of days into one fresh serving table, as one set of Spark jobs."""
+    from fleetpulse.plans.jobs import run_daily, serving_scores
+
+    wh = _warehouse(spark, "daily-backfill")
+    run_daily(spark, _lake(spark, data_dir), wh, as_date(first), as_date(last))
+    return serving_scores(wh)
+
+
+def monthly_habit_backfill(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, last=RANGE_LAST_MONTH
+) -> DataFrame:
+    """The monthly job over a run of months into one fresh staging and serving table."""
+    from fleetpulse.plans.jobs import run_monthly, serving_habits
+
+    wh = _warehouse(spark, "monthly-backfill")
+    run_monthly(spark, _lake(spark, data_dir), wh, month_start(first), month_start(last))
+    return serving_habits(wh)

@@ -70,19 +70,29 @@ class Lake:
             return self.spark.read.schema(schema).parquet(self.dataset_path(table))
         return self.spark.read.parquet(self.dataset_path(table))
 
-    def scan_days(self, table: str, first: dt.date, last: dt.date) -> DataFrame:
-        """Every row filed in folders ``first`` through ``last``, repeats kept."""
+    def scan_days(
+        self, table: str, first: dt.date, last: dt.date, *, with_folder: bool = False
+    ) -> DataFrame:
+        """Every row filed in folders ``first`` through ``last``, repeats kept.
+
+        ``with_folder=True`` adds ``folder_date``, the date of the folder each row was read from.
+        """
         df = self._read(table)
         if self.layout == "folders":
             df = df.where(folder_date().between(F.lit(first), F.lit(last)))
+            folder = folder_date()
             has_landed = True
         else:
             has_landed = LANDED_AT in df.columns
             lo = dt.datetime.combine(first, dt.time())
             hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
             df = df.where((F.col(LANDED_AT) >= ts_literal(lo)) & (F.col(LANDED_AT) < ts_literal(hi)))
+            folder = F.to_date(F.col(LANDED_AT))
         declared = lake_schema(table) if has_landed else RAW_TABLES[table]
-        return conform(df, declared)
+        checked = conform(df, declared)
+        if with_folder:
+            return df.select(*checked.columns, folder.alias("folder_date"))
+        return checked
 
     def scan_day(self, table: str, day: dt.date) -> DataFrame:
         return self.scan_days(table, day, day)
@@ -108,7 +118,6 @@ def write_landed_folders(df: DataFrame, dataset_path: str, mode: str = "append")
         df.withColumn("year", F.date_format(d, "yyyy"))
         .withColumn("month", F.date_format(d, "MM"))
         .withColumn("day", F.date_format(d, "dd"))
-        .repartition("year", "month", "day")
         .write.mode(mode)
         .partitionBy("year", "month", "day")
         .parquet(dataset_path)

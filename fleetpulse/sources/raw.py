@@ -62,3 +62,10 @@ def read_all(spark: SparkSession, data_dir: str, tables: list[str] | None = None
     """Raw tables by name (all six by default)."""
     names = tables or list(RAW_TABLES)
     return {name: read_raw(spark, data_dir, name) for name in names}
+
+
+def landed_before(df: DataFrame, cutoff) -> DataFrame:
+    """The table as it stood at ``cutoff``: rows that had landed before it."""
+    from pyspark.sql import functions as F
+
+    return df.where(F.col(LANDED_AT) < F.lit(cutoff).cast("timestamp_ntz"))
