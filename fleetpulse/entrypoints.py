@@ -356,3 +356,154 @@ def monthly_habit_backfill(
     wh = _warehouse(spark, "monthly-backfill")
     run_monthly(spark, _lake(spark, data_dir), wh, month_start(first), month_start(last))
     return serving_habits(wh)
+
+
+# ---------------------------------------------------------------- data quality
+
+RAW_NAMES = (
+    "realtime_data",
+    "periodic_data",
+    "engine_status",
+    "sudden_acceleration",
+    "collision",
+    "warning_light",
+)
+
+
+def _named(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    return {n: read_raw(spark, data_dir, n) for n in names}
+
+
+def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    return quality.repeated_rows(_named(spark, data_dir, RAW_NAMES))
+
+
+def dedupe_engine_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return quality.dedupe(es, "engine_status")
+
+
+def late_rows_by_day(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
+) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    return quality.late_rows_by_day(_named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last))
+
+
+def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return quality.counter_resets(es)
+
+
+def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    return quality.id_variants(_named(spark, data_dir, RAW_NAMES))
+
+
+def table_coverage(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
+) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    return quality.table_coverage(_named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last))
+
+
+def ignition_cycles(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
+) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return quality.ignition_cycles(es, as_date(first), as_date(last))
+
+
+def quarantine_oversize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import quality
+
+    return quality.quarantine_oversize_rows(_named(spark, data_dir, RAW_NAMES))
+
+
+# ---------------------------------------------------------------- score and habit reports
+
+
+def score_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import reports
+
+    return reports.score_change(daily_scores_range(spark, data_dir))
+
+
+def monthly_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import reports
+
+    return reports.monthly_score_summary(daily_scores_range(spark, data_dir))
+
+
+def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import reports
+
+    return reports.fleet_daily_summary(daily_scores_range(spark, data_dir))
+
+
+def fleet_monthly_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import reports
+
+    return reports.fleet_monthly_habits(monthly_habits_range(spark, data_dir))
+
+
+def top_night_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import reports
+
+    return reports.top_night_drivers(monthly_habits_range(spark, data_dir))
+
+
+def worst_vehicles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import reports
+
+    return reports.worst_vehicles_daily(daily_scores_range(spark, data_dir))
+
+
+def vehicle_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import reports
+
+    return reports.vehicle_monthly_report(
+        monthly_habits_range(spark, data_dir), daily_scores_range(spark, data_dir)
+    )
+
+
+# ---------------------------------------------------------------- events
+
+
+def collision_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import events
+
+    (c,) = _tables(spark, data_dir, "collision")
+    return events.collision_monthly(c)
+
+
+def warning_light_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import events
+
+    (w,) = _tables(spark, data_dir, "warning_light")
+    return events.warning_light_daily(w)
+
+
+def collision_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import events
+
+    c, s, r = _tables(spark, data_dir, "collision", "sudden_acceleration", "realtime_data")
+    return events.collision_context(c, s, r, daily_scores_range(spark, data_dir))
+
+
+def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import events
+
+    (r,) = _tables(spark, data_dir, "realtime_data")
+    return events.drive_sessions(r)

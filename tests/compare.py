@@ -34,6 +34,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, float) and v == 0.0:
+        return 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
