@@ -507,3 +507,31 @@ def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     (r,) = _tables(spark, data_dir, "realtime_data")
     return events.drive_sessions(r)
+
+
+# ---------------------------------------------------------------- approximate reports
+
+
+def approx_distinct_vehicles(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
+) -> DataFrame:
+    from fleetpulse.operators import approx
+
+    return approx.approx_distinct_vehicles(
+        _named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last)
+    )
+
+
+def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fleetpulse.operators import approx
+
+    return approx.approx_score_percentiles(daily_scores_range(spark, data_dir))
+
+
+def approx_speed_quantiles(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, last=RANGE_LAST_MONTH
+) -> DataFrame:
+    from fleetpulse.operators import approx
+
+    (r,) = _tables(spark, data_dir, "realtime_data")
+    return approx.approx_speed_quantiles(r, month_start(first), month_start(last))

@@ -13,9 +13,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC form of each value; NULL stays NULL."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
