@@ -80,3 +80,27 @@ def exact_quotient_half_up(numerator: str | Column, denominator: int, digits: in
 def nan_to(c: str | Column, default: float) -> Column:
     """Replace NaN by ``default``; NULL stays NULL."""
     return F.nanvl(_col(c), F.lit(float(default)))
+
+
+# Readings are summed as decimals with this many fractional digits, exactly and in any order.
+MEAN_SCALE = 9
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Aggregate: exact, order-independent sum of a double column, as a decimal.
+
+    Each value enters as the decimal of its shortest form, rounded to ``MEAN_SCALE`` places.
+    Partial sums merge exactly, so batch, streaming and any partitioning give the same bits.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{MEAN_SCALE})"))
+
+
+def mean_of(total: str | Column, count: str | Column) -> Column:
+    """Mean from an exact sum and a count: the sum rounded once to double, then divided."""
+    return _col(total).cast("double") / _col(count)
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Aggregate: mean of a double column from an exact sum (NULL when no value)."""
+    x = _col(c)
+    return mean_of(exact_sum(x), F.count(x))

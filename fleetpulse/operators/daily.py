@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numeric import int_div, int_mean
+from fleetpulse.functions.numeric import exact_mean, exact_sum, int_div, int_mean, mean_of
 from fleetpulse.functions.periods import in_local_days, local_date
 
 # Feature defaults where an input has no value for the vehicle-day.
@@ -75,7 +75,7 @@ def driving_means(realtime: DataFrame, first: dt.date, last: dt.date | None = No
     rows = _days(realtime, first, last or first).where(is_driving())
     return rows.groupBy("vehicle_id", "local_date").agg(
         int_mean("engine_rpm").alias("engine_rpm_avg"),
-        F.avg("brake_pressure").alias("brake_pressure"),
+        exact_mean("brake_pressure").alias("brake_pressure"),
     )
 
 
@@ -83,7 +83,7 @@ def sensor_means(periodic: DataFrame, first: dt.date, last: dt.date | None = Non
     """Means of five periodic readings over all of a day's rows, per vehicle and day."""
     rows = _days(periodic, first, last or first)
     return rows.groupBy("vehicle_id", "local_date").agg(
-        *[F.avg(src).alias(name) for name, src in SENSOR_FEATURES.items()]
+        *[exact_mean(src).alias(name) for name, src in SENSOR_FEATURES.items()]
     )
 
 
@@ -143,7 +143,7 @@ def _daily_parts(
     )
 
 
-def daily_features(
+def daily_aggregates(
     realtime: DataFrame,
     periodic: DataFrame,
     engine: DataFrame,
@@ -151,24 +151,26 @@ def daily_features(
     first: dt.date,
     last: dt.date | None = None,
 ) -> DataFrame:
-    """The 17-column daily feature table for local days ``first`` through ``last``.
-
-    One row per (vehicle_id, analysis_date) with engine rows that day; the NULL id forms one
-    group. Missing values take the defaults: brake pressure 30, battery 13.5, ambient 20, all
-    else 0.
-    """
+    """Sums, counts, maxima and minima per (vehicle_id, local_date): the mergeable state the
+    features are projected from. Works on batch and streaming inputs alike."""
     last = last or first
     parts = _daily_parts(realtime, periodic, engine, sudden, first, last)
-    agg = parts.groupBy("vehicle_id", "local_date").agg(
+    return parts.groupBy("vehicle_id", "local_date").agg(
         F.sum("engine_rows").alias("engine_rows"),
         F.sum("rpm").alias("rpm_sum"),
         F.count("rpm").alias("rpm_n"),
-        F.avg("bp").alias("bp_avg"),
-        *[F.avg(f"s_{name}").alias(name) for name in SENSOR_FEATURES],
+        exact_sum("bp").alias("bp_sum"),
+        F.count("bp").alias("bp_n"),
+        *[exact_sum(f"s_{name}").alias(f"{name}_sum") for name in SENSOR_FEATURES],
+        *[F.count(f"s_{name}").alias(f"{name}_n") for name in SENSOR_FEATURES],
         *[(F.max(f"c_{name}") - F.min(f"c_{name}")).alias(name) for name in COUNTER_FEATURES],
         F.sum("on_rows").alias("engine_start_count"),
         F.sum("sudden_rows").alias("suddenacc_count"),
     )
+
+
+def features_from_aggregates(agg: DataFrame) -> DataFrame:
+    """The 17 feature columns of the vehicle-days that have engine rows, defaults filled."""
     zero_l = F.lit(0).cast("long")
 
     def dflt(name: str) -> Column:
@@ -178,9 +180,31 @@ def daily_features(
         F.col("vehicle_id"),
         F.col("local_date").alias("analysis_date"),
         F.coalesce(int_div("rpm_sum", "rpm_n"), zero_l).alias("engine_rpm_avg"),
-        *[F.coalesce(F.col(name), dflt(name)).alias(name) for name in SENSOR_FEATURES],
+        *[
+            F.coalesce(mean_of(f"{name}_sum", f"{name}_n"), dflt(name)).alias(name)
+            for name in SENSOR_FEATURES
+        ],
         *[F.coalesce(F.col(name), zero_l).alias(name) for name in COUNTER_FEATURES],
         F.coalesce(F.col("engine_start_count"), zero_l).alias("engine_start_count"),
         F.coalesce(F.col("suddenacc_count"), zero_l).alias("suddenacc_count"),
-        F.coalesce(F.col("bp_avg"), dflt("brake_pressure")).alias("brake_pressure"),
+        F.coalesce(mean_of("bp_sum", "bp_n"), dflt("brake_pressure")).alias("brake_pressure"),
+    )
+
+
+def daily_features(
+    realtime: DataFrame,
+    periodic: DataFrame,
+    engine: DataFrame,
+    sudden: DataFrame,
+    first: dt.date,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """The 17-column daily feature table for local days ``first`` through ``last``.
+
+    One row per (vehicle_id, analysis_date) with engine rows that day; the NULL id forms one
+    group. Missing values take the defaults: brake pressure 30, battery 13.5, ambient 20, all
+    else 0.
+    """
+    return features_from_aggregates(
+        daily_aggregates(realtime, periodic, engine, sudden, first, last)
     )

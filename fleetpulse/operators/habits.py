@@ -11,10 +11,11 @@ Six metrics describe a vehicle's month:
 
 A *trip* is a local calendar day with ignition-on engine rows, from its first to its last such row.
 
-Plan: ignition-on engine rows aggregate to one row per (vehicle, month, day) (the trips); trip
-rows, harsh accelerations and moving samples then union into one aggregation per (vehicle,
-month). That is two shuffles, both behind map-side partial aggregation, and no join: joining every
-trip to every engine row of its vehicle, the naive formulation, grows with rows times trips.
+Plan: ignition-on engine rows, harsh accelerations and moving samples union into one aggregation
+per (vehicle, month, local day), which holds each day's trip; a second aggregation per (vehicle,
+month) finishes the metrics. That is two shuffles, both behind map-side partial aggregation, and
+no join: joining every trip to every engine row of its vehicle, the naive formulation, grows with
+rows times trips. The day-level state is also what the streaming version keeps up to date.
 
 Only vehicles with ignition-on engine rows appear. Other inputs match on equal non-NULL ids, so
 the NULL-id group keeps its own lane and night values and takes 0 for the four others.
@@ -27,7 +28,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.numeric import exact_quotient_half_up, int_div, round_half_up
+from fleetpulse.functions.numeric import (
+    exact_mean,
+    exact_quotient_half_up,
+    exact_sum,
+    int_div,
+    mean_of,
+    round_half_up,
+)
 from fleetpulse.functions.periods import (
     in_local_months,
     is_night,
@@ -98,7 +106,7 @@ def trip_duration(engine: DataFrame, first: dt.date, last: dt.date | None = None
 def mean_speed(realtime: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
     rows = _months(realtime, first, last).where(is_moving())
     return rows.groupBy("vehicle_id", "local_month").agg(
-        round_half_up(F.avg("vehicle_speed"), 2).alias("avg_speed")
+        round_half_up(exact_mean("vehicle_speed"), 2).alias("avg_speed")
     )
 
 
@@ -112,63 +120,77 @@ def trip_distance(engine: DataFrame, first: dt.date, last: dt.date | None = None
     )
 
 
-def monthly_habits(
+def habit_days(
     engine: DataFrame,
     sudden: DataFrame,
     realtime: DataFrame,
     first: dt.date,
     last: dt.date | None = None,
 ) -> DataFrame:
-    """The 8-column habit table for local months ``first`` through ``last``."""
+    """Per (vehicle_id, local_month, local_date): the day's trip and habit aggregates.
+
+    Ignition-on engine rows give the trip (first and last time), row and night counts and the
+    counter extremes; harsh accelerations and moving samples with a vehicle id add their counts
+    and speed sums. This is the mergeable state :func:`habits_from_days` finishes; it works on
+    batch and streaming inputs alike.
+    """
     one = F.lit(1).cast("long")
-    day_rows = on_rows(engine, first, last).withColumn("trip_date", local_date())
-    day_rows = day_rows.groupBy("vehicle_id", "local_month", "trip_date").agg(
-        F.count(F.lit(1)).alias("on_rows"),
-        F.count_if(is_night()).alias("night_rows"),
-        F.min("timestamp").alias("start_time"),
-        F.max("timestamp").alias("end_time"),
-        F.max("line_departure_warning_cont").alias("lane_max"),
-        F.min("line_departure_warning_cont").alias("lane_min"),
-        F.max("total_distance").alias("dist_max"),
-        F.min("total_distance").alias("dist_min"),
-    )
-    trip_parts = day_rows.select(
-        "vehicle_id",
-        "local_month",
-        "on_rows",
-        "night_rows",
-        "lane_max",
-        "lane_min",
-        "dist_max",
-        "dist_min",
-        one.alias("trips"),
-        seconds_crossed("start_time", "end_time").alias("trip_secs"),
+    key = ["vehicle_id", "local_month", F.col("local_date")]
+    on = on_rows(engine, first, last).withColumn("local_date", local_date()).select(
+        *key,
+        one.alias("on_rows"),
+        F.when(is_night(), one).otherwise(F.lit(0).cast("long")).alias("night_rows"),
+        F.col("timestamp").alias("ts"),
+        F.col("line_departure_warning_cont").alias("lane"),
+        F.col("total_distance").alias("dist"),
     )
     accel = _months(sudden, first, last).where(F.col("vehicle_id").isNotNull())
-    accel = accel.select("vehicle_id", "local_month", one.alias("accel_rows"))
+    accel = accel.withColumn("local_date", local_date()).select(*key, one.alias("accel_rows"))
     moving = _months(realtime, first, last).where(is_moving() & F.col("vehicle_id").isNotNull())
-    moving = moving.select("vehicle_id", "local_month", F.col("vehicle_speed").alias("speed"))
-
-    parts = trip_parts.unionByName(accel, allowMissingColumns=True).unionByName(
+    moving = moving.withColumn("local_date", local_date()).select(
+        *key, F.col("vehicle_speed").alias("speed")
+    )
+    parts = on.unionByName(accel, allowMissingColumns=True).unionByName(
         moving, allowMissingColumns=True
     )
-    agg = parts.groupBy("vehicle_id", "local_month").agg(
-        F.sum("trips").alias("trips"),
+    return parts.groupBy("vehicle_id", "local_month", "local_date").agg(
+        F.sum("on_rows").alias("on_rows"),
+        F.sum("night_rows").alias("night_rows"),
+        F.min("ts").alias("start_time"),
+        F.max("ts").alias("end_time"),
+        F.max("lane").alias("lane_max"),
+        F.min("lane").alias("lane_min"),
+        F.max("dist").alias("dist_max"),
+        F.min("dist").alias("dist_min"),
+        F.sum("accel_rows").alias("accel_rows"),
+        exact_sum("speed").alias("speed_sum"),
+        F.count("speed").alias("speed_n"),
+    )
+
+
+def habits_from_days(days: DataFrame) -> DataFrame:
+    """The 8-column habit rows of the vehicle-months with ignition-on rows, from day state."""
+    zero_l = F.lit(0).cast("long")
+    is_trip = F.col("on_rows") > 0
+    trip_secs = F.when(is_trip, seconds_crossed("start_time", "end_time"))
+    agg = days.groupBy("vehicle_id", "local_month").agg(
+        F.count_if(is_trip).alias("trips"),
         F.sum("on_rows").alias("on_rows"),
         F.sum("night_rows").alias("night_rows"),
         F.max("lane_max").alias("lane_max"),
         F.min("lane_min").alias("lane_min"),
         F.max("dist_max").alias("dist_max"),
         F.min("dist_min").alias("dist_min"),
-        F.sum("trip_secs").alias("trip_secs"),
+        F.sum(trip_secs).alias("trip_secs"),
         F.sum("accel_rows").alias("accel_rows"),
-        F.avg("speed").alias("speed_avg"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
     )
-    zero_l = F.lit(0).cast("long")
     matched = F.col("vehicle_id").isNotNull()
     duration = exact_quotient_half_up(int_div("trip_secs", "trips"), 60, 1)
     distance = int_div(F.col("dist_max") - F.col("dist_min"), F.col("trips")).cast("double")
-    return agg.where(F.col("trips").isNotNull()).select(
+    speed = F.when(F.col("speed_n") > 0, mean_of("speed_sum", "speed_n"))
+    return agg.where(F.col("trips") > 0).select(
         F.col("vehicle_id"),
         F.col("local_month").alias("analysis_month"),
         F.coalesce(F.col("accel_rows"), zero_l).alias("acceleration_events"),
@@ -177,6 +199,17 @@ def monthly_habits(
         ),
         round_half_up(F.col("night_rows") / F.col("on_rows"), 3).alias("night_drive_ratio"),
         F.when(matched, duration).otherwise(F.lit(0.0)).alias("avg_drive_duration_minutes"),
-        F.coalesce(round_half_up(F.col("speed_avg"), 2), F.lit(0.0)).alias("avg_speed"),
+        F.coalesce(round_half_up(speed, 2), F.lit(0.0)).alias("avg_speed"),
         F.when(matched, F.coalesce(distance, F.lit(0.0))).otherwise(F.lit(0.0)).alias("avg_distance"),
     )
+
+
+def monthly_habits(
+    engine: DataFrame,
+    sudden: DataFrame,
+    realtime: DataFrame,
+    first: dt.date,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """The 8-column habit table for local months ``first`` through ``last``."""
+    return habits_from_days(habit_days(engine, sudden, realtime, first, last))
