@@ -535,3 +535,41 @@ def approx_speed_quantiles(
 
     (r,) = _tables(spark, data_dir, "realtime_data")
     return approx.approx_speed_quantiles(r, month_start(first), month_start(last))
+
+
+# ---------------------------------------------------------------- learned reports
+
+
+def habit_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Driving-style segment of each vehicle-month of the sample range (k-means on habits)."""
+    from fleetpulse.models.segments import habit_segments as segments
+
+    rows, _ = segments(monthly_habits_range(spark, data_dir), k=k)
+    return rows.drop("scaled")
+
+
+def collision_risk_model(
+    spark: SparkSession, data_dir: str, train_month=RANGE_FIRST_MONTH, score_month=RANGE_LAST_MONTH
+) -> DataFrame:
+    """Collision risk of each vehicle active in ``score_month``, learnt from ``train_month``."""
+    from fleetpulse.models.collision_risk import collision_risk
+
+    return collision_risk(
+        _named(spark, data_dir, RAW_NAMES), month_start(train_month), month_start(score_month)
+    )
+
+
+def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periodic readings far outside the fleet's normal range for their sensor and mode."""
+    from fleetpulse.models.anomalies import sensor_anomalies as anomalies
+
+    (p,) = _tables(spark, data_dir, "periodic_data")
+    return anomalies(p)
+
+
+def warning_light_forecast(spark: SparkSession, data_dir: str, light: str = "BATTERY") -> DataFrame:
+    """Daily probability that each vehicle lights ``light`` within the next three days."""
+    from fleetpulse.models.warning_forecast import warning_light_forecast as forecast
+
+    p, e, w = _tables(spark, data_dir, "periodic_data", "engine_status", "warning_light")
+    return forecast(p, e, w, light)
