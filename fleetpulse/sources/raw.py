@@ -45,12 +45,23 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+# Sources whose file schema has been checked in this session; later reads pass the declared
+# schema instead of inferring it from file footers again.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_raw(
     spark: SparkSession, data_dir: str, table: str, *, positional: bool = False
 ) -> DataFrame:
     """A raw table with its landing time: the declared columns, then ``landed_at``."""
-    df = spark.read.parquet(table_path(data_dir, table))
-    return conform(df, lake_schema(table), positional=positional)
+    path = table_path(data_dir, table)
+    key = (spark.sparkContext.applicationId, path)
+    if key in _CHECKED and not positional:
+        return spark.read.schema(lake_schema(table)).parquet(path)
+    df = conform(spark.read.parquet(path), lake_schema(table), positional=positional)
+    if not positional:
+        _CHECKED.add(key)
+    return df
 
 
 def read_declared(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
