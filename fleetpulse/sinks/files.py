@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Create ``path`` (and parents) if absent; return whether it was created."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    return bool(fs.mkdirs(p))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staged batches only)."""
     p, fs = _fs(spark, path)
