@@ -3,9 +3,7 @@ works on local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,12 +30,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def readable(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """Whether ``path`` exists as a dataset (listing only, no file is opened)."""
-    try:
-        spark.read.schema(schema).parquet(path)
-        return True
-    except AnalysisException:
-        return False

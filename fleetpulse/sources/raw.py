@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fleetpulse.schemas import LANDED_AT, RAW_TABLES, lake_schema
+from fleetpulse.schemas import LANDED_AT, lake_schema
 
 
 class SchemaMismatch(ValueError):
@@ -64,17 +64,6 @@ def read_raw(
     return df
 
 
-def read_declared(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A raw table's declared columns only (no landing time)."""
-    return read_raw(spark, data_dir, table).drop(LANDED_AT)
-
-
-def read_all(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> dict:
-    """Raw tables by name (all six by default)."""
-    names = tables or list(RAW_TABLES)
-    return {name: read_raw(spark, data_dir, name) for name in names}
-
-
 def landed_before(df: DataFrame, cutoff) -> DataFrame:
     """The table as it stood at ``cutoff``: rows that had landed before it."""
     from pyspark.sql import functions as F

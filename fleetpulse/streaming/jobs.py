@@ -35,8 +35,6 @@ from fleetpulse.schemas import (
     DAILY_SCORES,
     FEATURES,
     HABITS,
-    LANDED_AT,
-    RAW_TABLES,
     lake_schema,
 )
 from fleetpulse.sinks.upsert import upsert
@@ -344,7 +342,3 @@ def read_table(spark: SparkSession, paths: StreamPaths, name: str, schema: T.Str
         + [f for p in parts for f in schema.fields if f.name == p]
     )
     return spark.read.schema(stored).parquet(paths.table(name)).select(*schema.fieldNames())
-
-
-def declared(table: str) -> list[str]:
-    return RAW_TABLES[table].fieldNames() + [LANDED_AT]
