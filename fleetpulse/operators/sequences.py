@@ -13,6 +13,12 @@ sequence into time buckets (an hour by default):
 
 The order column must be unique within a key (aggregate to distinct timestamps first), and key
 columns must be non-NULL.
+
+Bucket width adapts to the data: by default one aggregation counts rows per (key, hour), and keys
+whose busiest hour holds more than ``max_bucket_rows`` rows get proportionally narrower buckets
+(down to one second). Only those keys travel to the driver, and there can be at most
+``total rows / max_bucket_rows`` of them, so a key holding a third of a table still spreads over
+many tasks.
 """
 
 from __future__ import annotations
@@ -23,12 +29,47 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.periods import epoch_seconds
 
 HOUR_SECONDS = 3600
+MAX_BUCKET_ROWS = 2_000_000
 
 
-def time_bucket(ts: str | Column, seconds: int = HOUR_SECONDS) -> Column:
+def time_bucket(ts: str | Column, seconds: int | Column = HOUR_SECONDS) -> Column:
     """Whole ``seconds``-long buckets since 1970 of a ``timestamp_ntz``."""
     s = epoch_seconds(ts)
-    return F.call_function("div", s - F.pmod(s, F.lit(seconds)), F.lit(seconds))
+    w = seconds if isinstance(seconds, Column) else F.lit(seconds)
+    return F.call_function("div", s - F.pmod(s, w), w)
+
+
+def _key_text(keys: list[str]) -> Column:
+    return F.to_json(F.struct(*[F.col(k) for k in keys]))
+
+
+def bucket_width(
+    df: DataFrame, keys: list[str], order: str, max_bucket_rows: int = MAX_BUCKET_ROWS
+) -> Column:
+    """Bucket width in seconds per key: an hour, or less for keys with busier hours."""
+    per_hour = df.groupBy(*keys, time_bucket(order, HOUR_SECONDS).alias("_h")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    hot = (
+        per_hour.where(F.col("_n") > max_bucket_rows)
+        .groupBy(*keys)
+        .agg(F.max("_n").alias("_n"))
+        .select(_key_text(keys).alias("k"), "_n")
+        .collect()
+    )
+    if not hot:
+        return F.lit(HOUR_SECONDS)
+    widths = []
+    for row in hot:
+        w = max(1, HOUR_SECONDS * max_bucket_rows // row["_n"])
+        widths += [F.lit(row["k"]), F.lit(w)]
+    return F.coalesce(F.create_map(*widths)[_key_text(keys)], F.lit(HOUR_SECONDS))
+
+
+def _bucketed(df, keys, order, bucket_seconds, max_bucket_rows, b):
+    if bucket_seconds is None:
+        bucket_seconds = bucket_width(df, keys, order, max_bucket_rows)
+    return df.withColumn(b, time_bucket(order, bucket_seconds))
 
 
 def with_previous(
@@ -36,13 +77,17 @@ def with_previous(
     keys: list[str],
     order: str,
     values: list[str],
-    bucket_seconds: int = HOUR_SECONDS,
+    bucket_seconds: int | None = None,
     bucket_col: str = "_bucket",
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``prev_<v>`` for each of ``values``: the value on the previous row of the same key in
-    ``order`` order, NULL on a key's first row. Adds ``is_first`` (no previous row)."""
+    ``order`` order, NULL on a key's first row. Adds ``is_first`` (no previous row).
+
+    ``bucket_seconds`` fixes the bucket width; by default it adapts per key (see module notes).
+    """
     b = bucket_col
-    with_b = df.withColumn(b, time_bucket(order, bucket_seconds))
+    with_b = _bucketed(df, keys, order, bucket_seconds, max_bucket_rows, b)
     w_in = Window.partitionBy(*keys, b).orderBy(order)
     inner = with_b.withColumn("_rn", F.row_number().over(w_in))
     for v in values:
@@ -72,13 +117,14 @@ def running_count(
     order: str,
     flag: str,
     out: str,
-    bucket_seconds: int = HOUR_SECONDS,
+    bucket_seconds: int | None = None,
     bucket_col: str = "_bucket",
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``out``: how many rows of the key up to and including this one (in ``order``) have
     ``flag`` true. Balanced like :func:`with_previous`."""
     b = bucket_col
-    with_b = df.withColumn(b, time_bucket(order, bucket_seconds))
+    with_b = _bucketed(df, keys, order, bucket_seconds, max_bucket_rows, b)
     flag_n = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0)).cast("long")
     w_in = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     inner = with_b.withColumn("_in_cum", F.sum(flag_n).over(w_in))
