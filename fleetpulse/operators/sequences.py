@@ -93,14 +93,13 @@ def with_previous(
     for v in values:
         inner = inner.withColumn(f"_in_prev_{v}", F.lag(v).over(w_in))
 
+    # The summary aggregates the windowed rows, which are already partitioned by (key, bucket),
+    # so it needs no shuffle of its own; only the small per-bucket table moves.
     last = F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), F.col(order))
-    summary = with_b.groupBy(*keys, b).agg(last.alias("_last"))
+    summary = inner.groupBy(*keys, b).agg(last.alias("_last"))
     w_b = Window.partitionBy(*keys).orderBy(b)
-    summary = summary.select(
-        *keys, b, F.lag("_last").over(w_b).alias("_carry")
-    )
-    joined = inner.join(summary, on=[*keys, b], how="left")
-    out = joined
+    summary = summary.select(*keys, b, F.lag("_last").over(w_b).alias("_carry"))
+    out = inner.join(summary, on=[*keys, b], how="left")
     for v in values:
         out = out.withColumn(
             f"prev_{v}",
@@ -128,7 +127,7 @@ def running_count(
     flag_n = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0)).cast("long")
     w_in = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     inner = with_b.withColumn("_in_cum", F.sum(flag_n).over(w_in))
-    per_bucket = with_b.groupBy(*keys, b).agg(F.sum(flag_n).alias("_n"))
+    per_bucket = inner.groupBy(*keys, b).agg(F.max("_in_cum").alias("_n"))
     w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, b, F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_before"))
     joined = inner.join(per_bucket, on=[*keys, b], how="left")
