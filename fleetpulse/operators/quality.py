@@ -168,8 +168,12 @@ def ignition_cycles(engine: DataFrame, first: dt.date, last: dt.date) -> DataFra
     )
 
 
-def oversize_values(df: DataFrame, table: str) -> DataFrame:
-    """One row per (row, column) whose value is longer than its declared size in UTF-8 bytes."""
+def oversize_values(df: DataFrame, table: str, extra: list[str] | None = None) -> DataFrame:
+    """One row per (row, column) whose value is longer than its declared size in UTF-8 bytes.
+
+    ``extra`` columns of ``df`` are carried along after the standard ones.
+    """
+    extra = extra or []
     limits = DECLARED_LENGTHS[table]
     checks = F.array(
         *[
@@ -178,13 +182,14 @@ def oversize_values(df: DataFrame, table: str) -> DataFrame:
         ]
     )
     cols = ["vehicle_id", "timestamp", LANDED_AT]
-    exploded = df.select(*cols, F.explode(checks).alias("v"))
+    exploded = df.select(*cols, *extra, F.explode(checks).alias("v"))
     bad = exploded.where(F.col("v.byte_length") > F.col("v.limit"))
     return bad.select(
         F.lit(table).alias("table_name"),
         *cols,
         F.col("v.column_name").alias("column_name"),
         F.col("v.byte_length").cast("int").alias("byte_length"),
+        *extra,
     )
 
 

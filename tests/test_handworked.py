@@ -182,3 +182,24 @@ def test_upsert_rules(spark, scratch_dir):
     before = read()
     upsert(spark, spark.createDataFrame([], st), target, ["k", "d"], "d", st)
     assert read() == before
+
+
+def test_validated_reload_quarantines_oversize_rows(spark, scratch_dir):
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), layout="folders")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    t = dt.datetime(2024, 1, 15, 3, 0)
+    # Made-up rows: one garbage id longer than 128 bytes, one full-width gear code over 16 bytes.
+    long_id = "Z" * 130
+    wide_gear = "ＤＲＩＶＥＤＲＩＶＥ"
+    rows = _rows(spark, "sudden_acceleration", [
+        dict(vehicle_id="V", timestamp=t, landed_at=t, gear_position_mode="D"),
+        dict(vehicle_id=long_id, timestamp=t, landed_at=t, gear_position_mode="D"),
+        dict(vehicle_id="W", timestamp=t, landed_at=t, gear_position_mode=wide_gear),
+    ])
+    write_landed_folders(rows, lake.dataset_path("sudden_acceleration"))
+    wh.ensure_tables(["sudden_acceleration"])
+    for _ in range(2):
+        wh.reload_days(lake, "sudden_acceleration", DAY, DAY, validate_sizes=True)
+    assert [r.vehicle_id for r in wh.read("sudden_acceleration").collect()] == ["V"]
+    q = sorted((r.vehicle_id, r.column_name, r.byte_length) for r in wh.read_quarantine().collect())
+    assert q == [("W", "gear_position_mode", len(wide_gear.encode())), (long_id, "vehicle_id", 130)]
