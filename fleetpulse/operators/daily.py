@@ -118,7 +118,7 @@ def _daily_parts(
     last: dt.date,
 ) -> DataFrame:
     """One wide row per input row holding its contribution to the day's aggregates."""
-    key = [F.col("vehicle_id"), F.col("local_date")]
+    key = [F.col("vehicle_id"), F.col("local_date"), F.col("timestamp")]
     one = F.lit(1).cast("long")
     drive = _days(realtime, first, last).where(is_driving() & F.col("vehicle_id").isNotNull())
     drive = drive.select(
@@ -155,7 +155,12 @@ def daily_aggregates(
     features are projected from. Works on batch and streaming inputs alike."""
     last = last or first
     parts = _daily_parts(realtime, periodic, engine, sudden, first, last)
-    return parts.groupBy("vehicle_id", "local_date").agg(
+    return parts.groupBy("vehicle_id", "local_date").agg(*daily_aggregate_columns())
+
+
+def daily_aggregate_columns() -> list[Column]:
+    """The aggregate expressions of :func:`daily_aggregates`, for other groupings of the parts."""
+    return [
         F.sum("engine_rows").alias("engine_rows"),
         F.sum("rpm").alias("rpm_sum"),
         F.count("rpm").alias("rpm_n"),
@@ -166,7 +171,20 @@ def daily_aggregates(
         *[(F.max(f"c_{name}") - F.min(f"c_{name}")).alias(name) for name in COUNTER_FEATURES],
         F.sum("on_rows").alias("engine_start_count"),
         F.sum("sudden_rows").alias("suddenacc_count"),
-    )
+    ]
+
+
+def daily_parts(
+    realtime: DataFrame,
+    periodic: DataFrame,
+    engine: DataFrame,
+    sudden: DataFrame,
+    first: dt.date,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """The unioned per-row contributions (with ``vehicle_id``, ``local_date``, ``timestamp``)
+    that :func:`daily_aggregates` groups."""
+    return _daily_parts(realtime, periodic, engine, sudden, first, last or first)
 
 
 def features_from_aggregates(agg: DataFrame) -> DataFrame:

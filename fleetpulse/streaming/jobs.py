@@ -208,10 +208,21 @@ def start_daily(
     last: dt.date,
     available_now: bool = True,
     interval: str = "1 minute",
+    retention: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily features (NULL-id group included) and the serving table of daily scores
-    (NULL ids rejected) current for local days ``first`` to ``last``."""
-    state = daily.daily_aggregates(realtime, periodic, engine, sudden, first, last)
+    (NULL ids rejected) current for local days ``first`` to ``last``.
+
+    By default no row is dropped and state holds every vehicle-day. With ``retention`` (for
+    example ``"14 days"``) each vehicle-day is a one-day event-time window under a watermark of
+    that lateness: its state is evicted once the watermark passes, and rows for it arriving later
+    are dropped (a batch reload of the day picks them up).
+    """
+    if retention is None:
+        state = daily.daily_aggregates(realtime, periodic, engine, sudden, first, last)
+    else:
+        parts = daily.daily_parts(realtime, periodic, engine, sudden, first, last)
+        state = _windowed_days(parts, retention, daily.daily_aggregate_columns())
     features_path = paths.table("daily_features")
     scores_path = paths.table("vehicle_score_daily")
 
@@ -225,6 +236,25 @@ def start_daily(
     return _start(writer, paths, "daily", available_now, interval)
 
 
+def _event_time(ts: str = "timestamp"):
+    """Local wall-clock time as a TIMESTAMP (watermarks need one), built from epoch micros so no
+    session zone applies."""
+    return F.timestamp_micros(epoch_micros(local_time(ts)))
+
+
+def _window_date(c: str = "window.start"):
+    return F.date_from_unix_date(
+        F.call_function("div", F.unix_micros(F.col(c)), F.lit(86_400_000_000))
+    )
+
+
+def _windowed_days(parts: DataFrame, retention: str, aggregates) -> DataFrame:
+    """Group per-row parts by vehicle and a one-day window of local time under a watermark."""
+    timed = parts.withColumn("event_time", _event_time()).withWatermark("event_time", retention)
+    grouped = timed.groupBy("vehicle_id", F.window("event_time", "1 day")).agg(*aggregates)
+    return grouped.withColumn("local_date", _window_date()).drop("window")
+
+
 # ---------------------------------------------------------------- monthly habits
 
 HABIT_DAY_KEYS = ["vehicle_id", "local_month", "local_date"]
@@ -297,12 +327,8 @@ def start_late_watermark(
     already closed are dropped."""
     parts = None
     for name, df in streams.items():
-        # Watermarks need TIMESTAMP; the local wall-clock time is carried as the UTC instant
-        # with the same reading, built from epoch microseconds so no session zone applies.
         rows = df.where(F.col("timestamp").isNotNull()).select(
-            F.lit(name).alias("table_name"),
-            "vehicle_id",
-            F.timestamp_micros(epoch_micros(local_time())).alias("local_time"),
+            F.lit(name).alias("table_name"), "vehicle_id", _event_time().alias("local_time")
         )
         parts = rows if parts is None else parts.unionByName(rows)
     counted = (
@@ -312,9 +338,7 @@ def start_late_watermark(
         .select(
             "table_name",
             "vehicle_id",
-            F.date_from_unix_date(
-                F.call_function("div", F.unix_micros(F.col("window.start")), F.lit(86_400_000_000))
-            ).alias("local_date"),
+            _window_date().alias("local_date"),
             "row_count",
         )
     )
