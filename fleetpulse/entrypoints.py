@@ -17,9 +17,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.periods import as_date, month_start
-from fleetpulse.operators import daily, habits, scoring
-from fleetpulse.sources.raw import read_raw
+from fleetpulse.functions import periods
+from fleetpulse.functions.periods import as_date, month_end, month_start
+from fleetpulse.models import anomalies, segments, warning_forecast
+from fleetpulse.models import collision_risk as risk
+from fleetpulse.operators import approx, daily, events, habits, quality, reports, scoring
+from fleetpulse.plans.jobs import run_daily, run_monthly, serving_habits, serving_scores
+from fleetpulse.schemas import DAILY_SCORE_KEYS, DAILY_SCORES, HABIT_KEYS, HABITS, RAW_TABLES
+from fleetpulse.session import shared_scratch
+from fleetpulse.sinks.upsert import upsert
+from fleetpulse.sinks.warehouse import (
+    FEATURES_STAGING,
+    HABITS_SERVING,
+    HABITS_STAGING,
+    SCORES_SERVING,
+    Warehouse,
+)
+from fleetpulse.sources.lake import Lake
+from fleetpulse.sources.raw import landed_before, read_raw
 
 REPORT_DAY = dt.date(2024, 1, 15)
 REPORT_MONTH = dt.date(2024, 1, 1)
@@ -160,17 +175,15 @@ def monthly_habits_range(
 
 
 def local_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.functions import periods as p
-
     (es,) = _tables(spark, data_dir, "engine_status")
     return es.where(F.col("timestamp").isNotNull()).select(
         "vehicle_id",
         "timestamp",
-        p.local_time().alias("local_time"),
-        p.local_date().alias("local_date"),
-        p.local_month().alias("local_month"),
-        p.local_hour().alias("local_hour"),
-        p.is_night().alias("is_night"),
+        periods.local_time().alias("local_time"),
+        periods.local_date().alias("local_date"),
+        periods.local_month().alias("local_month"),
+        periods.local_hour().alias("local_hour"),
+        periods.is_night().alias("is_night"),
     )
 
 
@@ -181,15 +194,10 @@ REPLACE_SECOND_DAY = dt.date(2024, 1, 16)
 
 
 def _warehouse(spark: SparkSession, label: str):
-    from fleetpulse.session import shared_scratch
-    from fleetpulse.sinks.warehouse import Warehouse
-
     return Warehouse(spark, shared_scratch(spark, label))
 
 
 def _lake(spark: SparkSession, data_dir: str):
-    from fleetpulse.sources.lake import Lake
-
     return Lake(spark, data_dir, layout="landed")
 
 
@@ -205,9 +213,6 @@ def scan_month(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFr
 
 def reload_day(spark: SparkSession, data_dir: str, month=REPORT_MONTH, again=REPORT_DAY) -> DataFrame:
     """Reload every local day of a month into an empty warehouse, then one day again; read back."""
-    from fleetpulse.functions.periods import month_end
-    from fleetpulse.schemas import RAW_TABLES
-
     wh = _warehouse(spark, "reload-day")
     lake = _lake(spark, data_dir)
     m = month_start(month)
@@ -219,8 +224,6 @@ def reload_day(spark: SparkSession, data_dir: str, month=REPORT_MONTH, again=REP
 
 def reload_month(spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, second=RANGE_LAST_MONTH) -> DataFrame:
     """Reload two local months into an empty warehouse, then the first again; read back."""
-    from fleetpulse.schemas import RAW_TABLES
-
     wh = _warehouse(spark, "reload-month")
     lake = _lake(spark, data_dir)
     wh.ensure_tables(["sudden_acceleration"])
@@ -234,8 +237,6 @@ def replace_features_table(
     spark: SparkSession, data_dir: str, first=REPLACE_FIRST_DAY, second=REPLACE_SECOND_DAY
 ) -> DataFrame:
     """Write one day's features to the staging table, replace them with another day's, read back."""
-    from fleetpulse.sinks.warehouse import FEATURES_STAGING
-
     wh = _warehouse(spark, "replace-features")
     wh.ensure_tables([FEATURES_STAGING])
     for day in (first, second):
@@ -247,8 +248,6 @@ def replace_habit_month(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, second=RANGE_LAST_MONTH
 ) -> DataFrame:
     """Write two months of habits to staging, then replace the first month again; read back."""
-    from fleetpulse.sinks.warehouse import HABITS_STAGING
-
     wh = _warehouse(spark, "replace-habits")
     wh.ensure_tables([HABITS_STAGING])
     for m in (first, second, first):
@@ -264,17 +263,12 @@ EARLY_MONTHLY_CUTOFF = dt.datetime(2024, 1, 25, 0, 0, 0)
 
 
 def _landed_before(tables: list[DataFrame], cutoff: dt.datetime) -> list[DataFrame]:
-    from fleetpulse.sources.raw import landed_before
-
     return [landed_before(t, cutoff) for t in tables]
 
 
 def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert into an empty serving table: scores of 2024-01-14, an early partial run of
     2024-01-15 (rows landed before 09:00 that day), the full 2024-01-15, then an empty batch."""
-    from fleetpulse.schemas import DAILY_SCORE_KEYS, DAILY_SCORES
-    from fleetpulse.sinks.upsert import upsert
-    from fleetpulse.sinks.warehouse import SCORES_SERVING
 
     wh = _warehouse(spark, "upsert-scores")
     wh.ensure_tables([SCORES_SERVING])
@@ -296,9 +290,6 @@ def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert into an empty serving table: an early partial run of 2024-01 (rows landed before
     2024-01-25), 2024-02, the full 2024-01, then an empty batch."""
-    from fleetpulse.schemas import HABIT_KEYS, HABITS
-    from fleetpulse.sinks.upsert import upsert
-    from fleetpulse.sinks.warehouse import HABITS_SERVING
 
     wh = _warehouse(spark, "upsert-habits")
     wh.ensure_tables([HABITS_SERVING])
@@ -318,8 +309,6 @@ def upsert_habits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_score_job(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
     """The daily job for one local day into a fresh warehouse; the serving table read back."""
-    from fleetpulse.plans.jobs import run_daily, serving_scores
-
     wh = _warehouse(spark, "daily-job")
     d = as_date(day)
     run_daily(spark, _lake(spark, data_dir), wh, d, d)
@@ -328,8 +317,6 @@ def daily_score_job(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataF
 
 def monthly_habit_job(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
     """The monthly job for one local month into a fresh warehouse; the serving table read back."""
-    from fleetpulse.plans.jobs import run_monthly, serving_habits
-
     wh = _warehouse(spark, "monthly-job")
     m = month_start(month)
     run_monthly(spark, _lake(spark, data_dir), wh, m, m)
@@ -340,8 +327,6 @@ def daily_score_backfill(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
     """The daily job over a run of days into one fresh serving table, as one set of Spark jobs."""
-    from fleetpulse.plans.jobs import run_daily, serving_scores
-
     wh = _warehouse(spark, "daily-backfill")
     run_daily(spark, _lake(spark, data_dir), wh, as_date(first), as_date(last))
     return serving_scores(wh)
@@ -351,8 +336,6 @@ def monthly_habit_backfill(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, last=RANGE_LAST_MONTH
 ) -> DataFrame:
     """The monthly job over a run of months into one fresh staging and serving table."""
-    from fleetpulse.plans.jobs import run_monthly, serving_habits
-
     wh = _warehouse(spark, "monthly-backfill")
     run_monthly(spark, _lake(spark, data_dir), wh, month_start(first), month_start(last))
     return serving_habits(wh)
@@ -375,14 +358,10 @@ def _named(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
 
 
 def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import quality
-
     return quality.repeated_rows(_named(spark, data_dir, RAW_NAMES))
 
 
 def dedupe_engine_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import quality
-
     (es,) = _tables(spark, data_dir, "engine_status")
     return quality.dedupe(es, "engine_status")
 
@@ -390,44 +369,32 @@ def dedupe_engine_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_by_day(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
-    from fleetpulse.operators import quality
-
     return quality.late_rows_by_day(_named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import quality
-
     (es,) = _tables(spark, data_dir, "engine_status")
     return quality.counter_resets(es)
 
 
 def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import quality
-
     return quality.id_variants(_named(spark, data_dir, RAW_NAMES))
 
 
 def table_coverage(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
-    from fleetpulse.operators import quality
-
     return quality.table_coverage(_named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last))
 
 
 def ignition_cycles(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
-    from fleetpulse.operators import quality
-
     (es,) = _tables(spark, data_dir, "engine_status")
     return quality.ignition_cycles(es, as_date(first), as_date(last))
 
 
 def quarantine_oversize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import quality
-
     return quality.quarantine_oversize_rows(_named(spark, data_dir, RAW_NAMES))
 
 
@@ -435,44 +402,30 @@ def quarantine_oversize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import reports
-
     return reports.score_change(daily_scores_range(spark, data_dir))
 
 
 def monthly_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import reports
-
     return reports.monthly_score_summary(daily_scores_range(spark, data_dir))
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import reports
-
     return reports.fleet_daily_summary(daily_scores_range(spark, data_dir))
 
 
 def fleet_monthly_habits(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import reports
-
     return reports.fleet_monthly_habits(monthly_habits_range(spark, data_dir))
 
 
 def top_night_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import reports
-
     return reports.top_night_drivers(monthly_habits_range(spark, data_dir))
 
 
 def worst_vehicles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import reports
-
     return reports.worst_vehicles_daily(daily_scores_range(spark, data_dir))
 
 
 def vehicle_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import reports
-
     return reports.vehicle_monthly_report(
         monthly_habits_range(spark, data_dir), daily_scores_range(spark, data_dir)
     )
@@ -482,29 +435,21 @@ def vehicle_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collision_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import events
-
     (c,) = _tables(spark, data_dir, "collision")
     return events.collision_monthly(c)
 
 
 def warning_light_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import events
-
     (w,) = _tables(spark, data_dir, "warning_light")
     return events.warning_light_daily(w)
 
 
 def collision_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import events
-
     c, s, r = _tables(spark, data_dir, "collision", "sudden_acceleration", "realtime_data")
     return events.collision_context(c, s, r, daily_scores_range(spark, data_dir))
 
 
 def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import events
-
     (r,) = _tables(spark, data_dir, "realtime_data")
     return events.drive_sessions(r)
 
@@ -515,24 +460,18 @@ def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_vehicles(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
-    from fleetpulse.operators import approx
-
     return approx.approx_distinct_vehicles(
         _named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last)
     )
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fleetpulse.operators import approx
-
     return approx.approx_score_percentiles(daily_scores_range(spark, data_dir))
 
 
 def approx_speed_quantiles(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, last=RANGE_LAST_MONTH
 ) -> DataFrame:
-    from fleetpulse.operators import approx
-
     (r,) = _tables(spark, data_dir, "realtime_data")
     return approx.approx_speed_quantiles(r, month_start(first), month_start(last))
 
@@ -542,9 +481,7 @@ def approx_speed_quantiles(
 
 def habit_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Driving-style segment of each vehicle-month of the sample range (k-means on habits)."""
-    from fleetpulse.models.segments import habit_segments as segments
-
-    rows, _ = segments(monthly_habits_range(spark, data_dir), k=k)
+    rows, _ = segments.habit_segments(monthly_habits_range(spark, data_dir), k=k)
     return rows.drop("scaled")
 
 
@@ -552,24 +489,18 @@ def collision_risk_model(
     spark: SparkSession, data_dir: str, train_month=RANGE_FIRST_MONTH, score_month=RANGE_LAST_MONTH
 ) -> DataFrame:
     """Collision risk of each vehicle active in ``score_month``, learnt from ``train_month``."""
-    from fleetpulse.models.collision_risk import collision_risk
-
-    return collision_risk(
+    return risk.collision_risk(
         _named(spark, data_dir, RAW_NAMES), month_start(train_month), month_start(score_month)
     )
 
 
 def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periodic readings far outside the fleet's normal range for their sensor and mode."""
-    from fleetpulse.models.anomalies import sensor_anomalies as anomalies
-
     (p,) = _tables(spark, data_dir, "periodic_data")
-    return anomalies(p)
+    return anomalies.sensor_anomalies(p)
 
 
 def warning_light_forecast(spark: SparkSession, data_dir: str, light: str = "BATTERY") -> DataFrame:
     """Daily probability that each vehicle lights ``light`` within the next three days."""
-    from fleetpulse.models.warning_forecast import warning_light_forecast as forecast
-
     p, e, w = _tables(spark, data_dir, "periodic_data", "engine_status", "warning_light")
-    return forecast(p, e, w, light)
+    return warning_forecast.warning_light_forecast(p, e, w, light)
