@@ -85,7 +85,8 @@ def utc_range_of_local_days(
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, built from its ISO text so that no time zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_local_days(

@@ -68,4 +68,6 @@ def landed_before(df: DataFrame, cutoff) -> DataFrame:
     """The table as it stood at ``cutoff``: rows that had landed before it."""
     from pyspark.sql import functions as F
 
-    return df.where(F.col(LANDED_AT) < F.lit(cutoff).cast("timestamp_ntz"))
+    from fleetpulse.functions.periods import ts_literal
+
+    return df.where(F.col(LANDED_AT) < ts_literal(cutoff))

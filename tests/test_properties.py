@@ -71,3 +71,21 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
     assert first_h == second_h
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    def rows():
+        return sorted((tuple(r) for r in E.daily_scores_range(spark, odd).collect()), key=repr)
+
+    def trips():
+        return sorted((tuple(r) for r in E.trips(spark, odd).collect()), key=repr)
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = rows(), trips()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = rows(), trips()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
