@@ -444,9 +444,18 @@ def warning_light_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.warning_light_daily(w)
 
 
-def collision_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    c, s, r = _tables(spark, data_dir, "collision", "sudden_acceleration", "realtime_data")
-    return events.collision_context(c, s, r, daily_scores_range(spark, data_dir))
+def collision_context(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
+) -> DataFrame:
+    """Context of each collision; scores are computed only for the collision vehicle-days."""
+    c, s, r, p, e = _tables(
+        spark, data_dir, "collision", "sudden_acceleration", "realtime_data", "periodic_data", "engine_status"
+    )
+    days = events.collision_days(c)
+    small = events.fits(days, events.MAX_BROADCAST_EVENTS)
+    inputs = [events.restrict_to_days(t, days, small) for t in (r, p, e, s)]
+    scores = scoring.score_vehicles(daily.daily_features(*inputs, as_date(first), as_date(last)))
+    return events.collision_context(c, s, r, scores)
 
 
 def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ SENSORS: dict[str, int] = {
 }
 TYRES = ["tpms_front_left", "tpms_front_right", "tpms_rear_left", "tpms_rear_right"]
 MAD_TO_SIGMA = 1.4826
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def _long(periodic: DataFrame) -> DataFrame:
@@ -51,7 +51,11 @@ def normal_model(periodic: DataFrame) -> DataFrame:
     med = long.groupBy("sensor", "running").agg(
         F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("median")
     )
-    dev = long.join(med, ["sensor", "running"]).withColumn("dev", F.abs(F.col("value") - F.col("median")))
+    # The median table has one row per sensor and mode (14 rows), so it is broadcast: a shuffle
+    # join on so few keys would send all readings through at most 14 tasks.
+    dev = long.join(F.broadcast(med), ["sensor", "running"]).withColumn(
+        "dev", F.abs(F.col("value") - F.col("median"))
+    )
     mad = dev.groupBy("sensor", "running").agg(
         F.percentile_approx("dev", 0.5, QUANTILE_ACCURACY).alias("mad")
     )

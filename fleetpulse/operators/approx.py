@@ -5,8 +5,9 @@ summaries (``percentile_approx``). Both aggregate partially on the map side and
 sketches after the shuffle, so memory per group is fixed however many rows a vehicle or a day has.
 
 Error bounds: relative standard deviation ``DISTINCT_RSD`` for distinct counts (the error stays
-well inside 5% of the exact count); rank error below ``1 / QUANTILE_ACCURACY`` of the group size
-for quantiles, each returned value being one of the group's values.
+well inside 5% of the exact count); rank error below ``1 / QUANTILE_ACCURACY`` (0.1%) of the group
+size for quantiles, each returned value being one of the group's values. The sketch of a group
+holds at most about ``QUANTILE_ACCURACY`` entries, so memory per vehicle-month stays small.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from fleetpulse.functions.periods import in_local_days, in_local_months, local_d
 from fleetpulse.operators.habits import is_moving
 
 DISTINCT_RSD = 0.01
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_vehicles(

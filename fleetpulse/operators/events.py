@@ -5,6 +5,11 @@ and the last speed reading in [t - 60 s, t]. These are range joins; each is writ
 equi-join on (vehicle, time bucket) with the bucket as wide as the range, so a collision looks
 in its own bucket and the one before, followed by an exact range filter. No pair outside those
 two buckets is ever formed, and the hottest vehicle's rows spread over its buckets.
+
+Collisions are few next to the readings. Their number is counted first; when it is within
+``MAX_BROADCAST_EVENTS`` they are broadcast into the joins, so the large tables are filtered where
+they are read and never shuffled, and the daily scores are computed only for collision
+vehicle-days. Beyond that bound the same joins run as shuffle joins.
 """
 
 from __future__ import annotations
@@ -19,6 +24,16 @@ from fleetpulse.operators.sequences import running_count, time_bucket, with_prev
 SUDDEN_WINDOW_SECONDS = 600
 SPEED_WINDOW_SECONDS = 60
 SESSION_GAP_SECONDS = 600
+MAX_BROADCAST_EVENTS = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
 def collision_events(collision: DataFrame) -> DataFrame:
@@ -52,7 +67,7 @@ def warning_light_daily(warning: DataFrame) -> DataFrame:
 
 
 def _bucketed_window_join(
-    events: DataFrame, rows: DataFrame, seconds: int, cols: list[str]
+    events: DataFrame, rows: DataFrame, seconds: int, cols: list[str], small: bool = False
 ) -> DataFrame:
     """Pairs (event, row) of the same vehicle with row time in [t - seconds, t]."""
     ev = events.select(
@@ -68,29 +83,51 @@ def _bucketed_window_join(
         *cols,
         time_bucket("timestamp", seconds).alias("_bk"),
     )
-    pairs = ev.join(r, ["vehicle_id", "_bk"], "inner")
+    pairs = r.join(_maybe_broadcast(ev, small), ["vehicle_id", "_bk"], "inner")
     lo = epoch_micros("t") - F.lit(seconds * 1_000_000)
     ts_us = epoch_micros("ts")
     return pairs.where((ts_us >= lo) & (F.col("ts") <= F.col("t"))).drop("_bk")
 
 
+def collision_days(collision: DataFrame) -> DataFrame:
+    """Distinct (vehicle_id, local_date) of collisions: the vehicle-days whose scores matter."""
+    ev = collision_events(collision)
+    return ev.select("vehicle_id", local_date("timestamp").alias("local_date")).distinct()
+
+
+def restrict_to_days(df: DataFrame, days: DataFrame, small: bool) -> DataFrame:
+    """Rows of a raw table on the given (vehicle_id, local_date) pairs."""
+    keyed = df.withColumn("_d", local_date())
+    keys = days.select("vehicle_id", F.col("local_date").alias("_d"))
+    return keyed.join(_maybe_broadcast(keys, small), ["vehicle_id", "_d"], "left_semi").drop("_d")
+
+
 def collision_context(
-    collision: DataFrame, sudden: DataFrame, realtime: DataFrame, scores: DataFrame
+    collision: DataFrame,
+    sudden: DataFrame,
+    realtime: DataFrame,
+    scores: DataFrame,
+    max_broadcast_events: int = MAX_BROADCAST_EVENTS,
 ) -> DataFrame:
     """Per collision: harsh accelerations in the 10 minutes before, the last speed in the minute
-    before, and the vehicle's final health score on the collision's local day."""
+    before, and the vehicle's final health score on the collision's local day (from ``scores``,
+    one row per vehicle and analysis_date)."""
     ev = collision_events(collision).select("vehicle_id", "timestamp")
-    sudden_pairs = _bucketed_window_join(ev, sudden, SUDDEN_WINDOW_SECONDS, [])
+    small = fits(ev, max_broadcast_events)
+    sudden_pairs = _bucketed_window_join(ev, sudden, SUDDEN_WINDOW_SECONDS, [], small)
     sudden_n = sudden_pairs.groupBy("vehicle_id", "t").agg(F.count(F.lit(1)).alias("sudden_before"))
-    speed_pairs = _bucketed_window_join(ev, realtime, SPEED_WINDOW_SECONDS, ["vehicle_speed"])
+    speed_pairs = _bucketed_window_join(ev, realtime, SPEED_WINDOW_SECONDS, ["vehicle_speed"], small)
     last = speed_pairs.groupBy("vehicle_id", "t").agg(
         F.max(F.struct(F.col("ts"), F.col("vehicle_speed"))).alias("_last")
     )
     last = last.select("vehicle_id", "t", F.col("_last.vehicle_speed").alias("last_speed"))
+    base = ev.select("vehicle_id", F.col("timestamp").alias("t"), local_date("timestamp").alias("_d"))
     day_scores = scores.where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id", F.col("analysis_date").alias("_d"), "final_score"
     )
-    base = ev.select("vehicle_id", F.col("timestamp").alias("t"), local_date("timestamp").alias("_d"))
+    day_scores = day_scores.join(
+        _maybe_broadcast(base.select("vehicle_id", "_d").distinct(), small), ["vehicle_id", "_d"], "left_semi"
+    )
     out = (
         base.join(sudden_n, ["vehicle_id", "t"], "left")
         .join(last, ["vehicle_id", "t"], "left")
