@@ -120,22 +120,17 @@ def trip_distance(engine: DataFrame, first: dt.date, last: dt.date | None = None
     )
 
 
-def habit_days(
+def habit_day_parts(
     engine: DataFrame,
     sudden: DataFrame,
     realtime: DataFrame,
     first: dt.date,
     last: dt.date | None = None,
 ) -> DataFrame:
-    """Per (vehicle_id, local_month, local_date): the day's trip and habit aggregates.
-
-    Ignition-on engine rows give the trip (first and last time), row and night counts and the
-    counter extremes; harsh accelerations and moving samples with a vehicle id add their counts
-    and speed sums. This is the mergeable state :func:`habits_from_days` finishes; it works on
-    batch and streaming inputs alike.
-    """
+    """Per-row contributions to the day aggregates, keyed by vehicle_id, local_month, local_date
+    and carrying the reading's ``timestamp``."""
     one = F.lit(1).cast("long")
-    key = ["vehicle_id", "local_month", F.col("local_date")]
+    key = ["vehicle_id", "local_month", F.col("local_date"), "timestamp"]
     on = on_rows(engine, first, last).withColumn("local_date", local_date()).select(
         *key,
         one.alias("on_rows"),
@@ -150,10 +145,14 @@ def habit_days(
     moving = moving.withColumn("local_date", local_date()).select(
         *key, F.col("vehicle_speed").alias("speed")
     )
-    parts = on.unionByName(accel, allowMissingColumns=True).unionByName(
+    return on.unionByName(accel, allowMissingColumns=True).unionByName(
         moving, allowMissingColumns=True
     )
-    return parts.groupBy("vehicle_id", "local_month", "local_date").agg(
+
+
+def habit_day_columns() -> list[Column]:
+    """The aggregate expressions of :func:`habit_days`."""
+    return [
         F.sum("on_rows").alias("on_rows"),
         F.sum("night_rows").alias("night_rows"),
         F.min("ts").alias("start_time"),
@@ -165,7 +164,25 @@ def habit_days(
         F.sum("accel_rows").alias("accel_rows"),
         exact_sum("speed").alias("speed_sum"),
         F.count("speed").alias("speed_n"),
-    )
+    ]
+
+
+def habit_days(
+    engine: DataFrame,
+    sudden: DataFrame,
+    realtime: DataFrame,
+    first: dt.date,
+    last: dt.date | None = None,
+) -> DataFrame:
+    """Per (vehicle_id, local_month, local_date): the day's trip and habit aggregates.
+
+    Ignition-on engine rows give the trip (first and last time), row and night counts and the
+    counter extremes; harsh accelerations and moving samples with a vehicle id add their counts
+    and speed sums. This is the mergeable state :func:`habits_from_days` finishes; it works on
+    batch and streaming inputs alike.
+    """
+    parts = habit_day_parts(engine, sudden, realtime, first, last)
+    return parts.groupBy("vehicle_id", "local_month", "local_date").agg(*habit_day_columns())
 
 
 def habits_from_days(days: DataFrame) -> DataFrame:

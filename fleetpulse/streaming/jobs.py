@@ -269,14 +269,21 @@ def start_monthly(
     last: dt.date,
     available_now: bool = True,
     interval: str = "1 minute",
+    retention: str | None = None,
 ) -> StreamingQuery:
     """Keep monthly habits current for local months ``first`` to ``last``.
 
     The streaming state is the day-level habit aggregate. After each micro-batch the changed
     vehicle-days are upserted into a day table, and the months they belong to are recomputed
-    from that table and upserted into the habit table.
+    from that table and upserted into the habit table. ``retention`` bounds the state as in
+    :func:`start_daily`; the day table keeps every day, so months stay complete.
     """
-    state = habits.habit_days(engine, sudden, realtime, first, last)
+    if retention is None:
+        state = habits.habit_days(engine, sudden, realtime, first, last)
+    else:
+        parts = habits.habit_day_parts(engine, sudden, realtime, first, last)
+        state = _windowed_days(parts, retention, habits.habit_day_columns())
+        state = state.withColumn("local_month", F.trunc("local_date", "month"))
     days_path = paths.table("habit_days")
     habits_path = paths.table("driving_habit_monthly")
 
