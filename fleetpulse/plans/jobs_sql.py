@@ -35,13 +35,6 @@ def _month_rule(table: str) -> str:
     )
 
 
-def _landed_before(cutoff: str):
-    def source(table: str) -> str:
-        return f"(SELECT * FROM {table} WHERE landed_at < TIMESTAMP '{cutoff}')"
-
-    return source
-
-
 SCAN_DAY_SQL = f"SELECT * FROM engine_status WHERE {_FOLDER} = DATE '2024-01-15'"
 
 SCAN_MONTH_SQL = (
@@ -88,7 +81,3 @@ SELECT * FROM ({habits_sql('2024-01-01', '2024-01-01', _month_rule)}) WHERE vehi
 MONTHLY_HABIT_BACKFILL_SQL = f"""
 SELECT * FROM ({habits_sql('2024-01-01', '2024-02-01', _month_rule)}) WHERE vehicle_id IS NOT NULL
 """
-
-# The early partial batches of the upsert reports, for tests of the sequence.
-EARLY_SCORES_SQL = scores_sql("2024-01-15", "2024-01-15", _landed_before("2024-01-15 09:00:00"))
-EARLY_HABITS_SQL = habits_sql("2024-01-01", "2024-01-01", _landed_before("2024-01-25 00:00:00"))

@@ -46,14 +46,6 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def _key(row):
-    return tuple((x is None, type(x).__name__ if x is not None else "", x if x is not None else 0) for x in row)
-
-
-def sort_rows(rows):
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x) if not isinstance(x, float) else (False, "f", x) for x in r))
-
-
 def same_rows(cols, got, want, rel=1e-9):
     got = sorted(got, key=lambda r: repr(tuple((x is None, x) if not isinstance(x, float) else (False, round(x, 6)) for x in r)))
     want = sorted(want, key=lambda r: repr(tuple((x is None, x) if not isinstance(x, float) else (False, round(x, 6)) for x in r)))
