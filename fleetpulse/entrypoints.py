@@ -56,26 +56,34 @@ MONTHLY_INPUTS = ("engine_status", "sudden_acceleration", "realtime_data")
 
 
 def driving_means(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per vehicle, integer mean RPM and mean brake pressure over one local day's driving samples
+    (gear 'D', speed above 1, ignition 'ON')."""
     (rt,) = _tables(spark, data_dir, "realtime_data")
     return daily.driving_means(rt, as_date(day)).drop("local_date")
 
 
 def sensor_means(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per vehicle, mean coolant, transmission-oil, battery, alternator and ambient readings over
+    one local day."""
     (pd_,) = _tables(spark, data_dir, "periodic_data")
     return daily.sensor_means(pd_, as_date(day)).drop("local_date")
 
 
 def counter_deltas(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per vehicle, growth (maximum minus minimum) of six cumulative engine counters within one
+    local day."""
     (es,) = _tables(spark, data_dir, "engine_status")
     return daily.counter_deltas(es, as_date(day)).drop("local_date")
 
 
 def engine_starts(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per vehicle, the number of ignition-'ON' engine rows on one local day."""
     (es,) = _tables(spark, data_dir, "engine_status")
     return daily.engine_starts(es, as_date(day)).drop("local_date")
 
 
 def sudden_counts(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Per vehicle, harsh accelerations on one local day."""
     (sa,) = _tables(spark, data_dir, "sudden_acceleration")
     return daily.sudden_counts(sa, as_date(day)).drop("local_date")
 
@@ -84,6 +92,8 @@ def sudden_counts(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFra
 
 
 def daily_features(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The 15 daily health features of one local day for every vehicle with engine rows, defaults
+    filled."""
     d = as_date(day)
     return daily.daily_features(*_tables(spark, data_dir, *DAILY_INPUTS), d, d)
 
@@ -91,16 +101,20 @@ def daily_features(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFr
 def daily_features_range(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
+    """The daily health features of every local day in a range, in one job."""
     return daily.daily_features(*_tables(spark, data_dir, *DAILY_INPUTS), as_date(first), as_date(last))
 
 
 def daily_scores(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
+    """Six subsystem scores and the weighted final health score of one local day, with the exported
+    features."""
     return scoring.score_vehicles(daily_features(spark, data_dir, day))
 
 
 def daily_scores_range(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
+    """Daily health scores of every local day in a range, in one job."""
     return scoring.score_vehicles(daily_features_range(spark, data_dir, first, last))
 
 
@@ -130,35 +144,46 @@ def _month(spark, data_dir, fn, table, month):
 
 
 def acceleration_events(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Per vehicle, harsh accelerations in one local month."""
     return _month(spark, data_dir, habits.acceleration_events, "sudden_acceleration", month)
 
 
 def lane_departures(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Per vehicle, growth of the lane-departure warning counter over ignition-on rows in one local
+    month."""
     return _month(spark, data_dir, habits.lane_departures, "engine_status", month)
 
 
 def night_ratio(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Per vehicle, the share of ignition-on engine rows at local night (20:00-06:00) in one local
+    month."""
     return _month(spark, data_dir, habits.night_ratio, "engine_status", month)
 
 
 def trips(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Per vehicle, one trip per local day with ignition-on rows, numbered by start time, for one
+    local month."""
     t = _month(spark, data_dir, habits.trips, "engine_status", month)
     return t.select("vehicle_id", "trip_id", "trip_date", "start_time", "end_time")
 
 
 def trip_duration(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Per vehicle, the mean trip length in minutes for one local month, from whole-second trips."""
     return _month(spark, data_dir, habits.trip_duration, "engine_status", month)
 
 
 def mean_speed(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Per vehicle, the mean speed of moving ignition-on samples in one local month."""
     return _month(spark, data_dir, habits.mean_speed, "realtime_data", month)
 
 
 def trip_distance(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Per vehicle, trips and the mean odometer distance per trip in one local month."""
     return _month(spark, data_dir, habits.trip_distance, "engine_status", month)
 
 
 def monthly_habits(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """The six monthly driving-habit metrics of one local month for vehicles with ignition-on rows."""
     m = month_start(month)
     return habits.monthly_habits(*_tables(spark, data_dir, *MONTHLY_INPUTS), m, m)
 
@@ -166,6 +191,7 @@ def monthly_habits(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> Da
 def monthly_habits_range(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, last=RANGE_LAST_MONTH
 ) -> DataFrame:
+    """Monthly driving habits of every local month in a range, in one job."""
     return habits.monthly_habits(
         *_tables(spark, data_dir, *MONTHLY_INPUTS), month_start(first), month_start(last)
     )
@@ -175,6 +201,7 @@ def monthly_habits_range(
 
 
 def local_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local time, date, month, hour and night flag of each engine_status reading."""
     (es,) = _tables(spark, data_dir, "engine_status")
     return es.where(F.col("timestamp").isNotNull()).select(
         "vehicle_id",
@@ -358,10 +385,13 @@ def _named(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
 
 
 def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table: rows, distinct rows and distinct readings ignoring the landing time."""
     return quality.repeated_rows(_named(spark, data_dir, RAW_NAMES))
 
 
 def dedupe_engine_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """engine_status with repeated deliveries removed, each reading kept once with its first
+    landing time."""
     (es,) = _tables(spark, data_dir, "engine_status")
     return quality.dedupe(es, "engine_status")
 
@@ -369,32 +399,39 @@ def dedupe_engine_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_by_day(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
+    """Per table and local day, rows that land too late for the day's reload to read them."""
     return quality.late_rows_by_day(_named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and engine counter, how often the cumulative counter goes backwards."""
     (es,) = _tables(spark, data_dir, "engine_status")
     return quality.counter_resets(es)
 
 
 def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle ids stored in several spellings that differ only by case or surrounding white space."""
     return quality.id_variants(_named(spark, data_dir, RAW_NAMES))
 
 
 def table_coverage(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
+    """Per vehicle and local day, which of the four daily inputs hold rows, and whether it is
+    scored."""
     return quality.table_coverage(_named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last))
 
 
 def ignition_cycles(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
+    """Per vehicle and local day, ignition-'ON' rows next to real off-to-on switch-ons."""
     (es,) = _tables(spark, data_dir, "engine_status")
     return quality.ignition_cycles(es, as_date(first), as_date(last))
 
 
 def quarantine_oversize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value longer than its declared size in UTF-8 bytes, one row per (row, column)."""
     return quality.quarantine_oversize_rows(_named(spark, data_dir, RAW_NAMES))
 
 
@@ -402,30 +439,37 @@ def quarantine_oversize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and day, the final score and its change from the previous scored day."""
     return reports.score_change(daily_scores_range(spark, data_dir))
 
 
 def monthly_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and month, scored days and the mean, lowest and highest final score."""
     return reports.monthly_score_summary(daily_scores_range(spark, data_dir))
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, scored vehicles and the fleet means of the final and six subsystem scores."""
     return reports.fleet_daily_summary(daily_scores_range(spark, data_dir))
 
 
 def fleet_monthly_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, fleet totals and means of the driving-habit metrics."""
     return reports.fleet_monthly_habits(monthly_habits_range(spark, data_dir))
 
 
 def top_night_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the ten vehicles with the highest night-driving share."""
     return reports.top_night_drivers(monthly_habits_range(spark, data_dir))
 
 
 def worst_vehicles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the five vehicles with the lowest final health score."""
     return reports.worst_vehicles_daily(daily_scores_range(spark, data_dir))
 
 
 def vehicle_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and month, driving habits next to the month's health-score summary."""
     return reports.vehicle_monthly_report(
         monthly_habits_range(spark, data_dir), daily_scores_range(spark, data_dir)
     )
@@ -435,11 +479,13 @@ def vehicle_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collision_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and local month, distinct collisions and the worst damage."""
     (c,) = _tables(spark, data_dir, "collision")
     return events.collision_monthly(c)
 
 
 def warning_light_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, local day and normalised light type, distinct warning-light events."""
     (w,) = _tables(spark, data_dir, "warning_light")
     return events.warning_light_daily(w)
 
@@ -459,6 +505,7 @@ def collision_context(
 
 
 def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ignition-on realtime samples split into driving sessions at gaps over ten minutes."""
     (r,) = _tables(spark, data_dir, "realtime_data")
     return events.drive_sessions(r)
 
@@ -469,18 +516,21 @@ def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_vehicles(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
 ) -> DataFrame:
+    """Per table and local day, an estimate of the distinct vehicles reporting (HyperLogLog++)."""
     return approx.approx_distinct_vehicles(
         _named(spark, data_dir, DAILY_INPUTS), as_date(first), as_date(last)
     )
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, approximate 10th, 50th and 90th percentiles of the fleet's final scores."""
     return approx.approx_score_percentiles(daily_scores_range(spark, data_dir))
 
 
 def approx_speed_quantiles(
     spark: SparkSession, data_dir: str, first=RANGE_FIRST_MONTH, last=RANGE_LAST_MONTH
 ) -> DataFrame:
+    """Per vehicle and month, approximate median and 95th-percentile moving speed."""
     (r,) = _tables(spark, data_dir, "realtime_data")
     return approx.approx_speed_quantiles(r, month_start(first), month_start(last))
 
