@@ -118,21 +118,21 @@ def daily_scores_range(
     return scoring.score_vehicles(daily_features_range(spark, data_dir, first, last))
 
 
-def _subsystem(name: str):
+def _subsystem(name: str, inputs: str):
     def report(spark: SparkSession, data_dir: str, day=REPORT_DAY) -> DataFrame:
         return scoring.subsystem_score(daily_features(spark, data_dir, day), name)
 
     report.__name__ = name.removesuffix("_score")
-    report.__doc__ = f"{name} per vehicle for one local day."
+    report.__doc__ = f"``{name}`` per vehicle for one local day, from {inputs}."
     return report
 
 
-score_engine = _subsystem("engine_powertrain_score")
-score_transmission = _subsystem("transmission_drivetrain_score")
-score_brake = _subsystem("brake_suspension_score")
-score_adas = _subsystem("adas_safety_score")
-score_electrical = _subsystem("electrical_battery_score")
-score_other = _subsystem("other_score")
+score_engine = _subsystem("engine_powertrain_score", "RPM, coolant temperature and trouble codes")
+score_transmission = _subsystem("transmission_drivetrain_score", "oil temperature and gear changes")
+score_brake = _subsystem("brake_suspension_score", "ABS activations, suspension shocks and brake pressure")
+score_adas = _subsystem("adas_safety_score", "sensor faults and emergency braking activations")
+score_electrical = _subsystem("electrical_battery_score", "battery voltage and engine starts")
+score_other = _subsystem("other_score", "harsh accelerations and ambient temperature")
 
 
 # ---------------------------------------------------------------- monthly habits
