@@ -22,6 +22,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
+    # Scan splits and post-shuffle partitions of about 256 MB keep tasks in the seconds-to-a-minute
+    # range at full scale without crowding executor memory.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     # Streaming state (one row per vehicle-day or vehicle-month) lives on local disk in RocksDB,
     # not on the JVM heap, and is snapshotted to the checkpoint folder.
     "spark.sql.streaming.stateStore.providerClass": (

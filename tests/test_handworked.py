@@ -203,3 +203,19 @@ def test_validated_reload_quarantines_oversize_rows(spark, scratch_dir):
     assert [r.vehicle_id for r in wh.read("sudden_acceleration").collect()] == ["V"]
     q = sorted((r.vehicle_id, r.column_name, r.byte_length) for r in wh.read_quarantine().collect())
     assert q == [("W", "gear_position_mode", len(wide_gear.encode())), (long_id, "vehicle_id", 130)]
+
+
+def test_failed_upsert_leaves_target_unchanged(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    st = T._parse_datatype_string("k string, d date, v long")
+    target = os.path.join(scratch_dir, "serving")
+    d1 = dt.date(2024, 1, 1)
+    upsert(spark, spark.createDataFrame([("a", d1, 1), ("b", d1, 2)], st), target, ["k", "d"], "d", st)
+    before = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    bad = spark.createDataFrame([("a", d1, 9), ("c", d1, 3)], st).withColumn(
+        "v", F.when(F.col("k") == "c", F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("v"))
+    )
+    with pytest.raises(Exception, match="made-up failure"):
+        upsert(spark, bad, target, ["k", "d"], "d", st)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == before
