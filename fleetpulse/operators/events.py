@@ -1,15 +1,16 @@
 """Event reports: collisions, warning lights and driving sessions.
 
 Collision context needs, for each collision at time t, the harsh accelerations in [t - 600 s, t]
-and the last speed reading in [t - 60 s, t]. These are range joins; each is written as an
-equi-join on (vehicle, time bucket) with the bucket as wide as the range, so a collision looks
-in its own bucket and the one before, followed by an exact range filter. No pair outside those
-two buckets is ever formed, and the hottest vehicle's rows spread over its buckets.
-
-Collisions are few next to the readings. Their number is counted first; when it is within
-``MAX_BROADCAST_EVENTS`` they are broadcast into the joins, so the large tables are filtered where
-they are read and never shuffled, and the daily scores are computed only for collision
-vehicle-days. Beyond that bound the same joins run as shuffle joins.
+and the last speed reading in [t - 60 s, t]. Neither is computed by pairing collisions with
+readings. Collisions enter each vehicle's timeline as probe rows: a running count of harsh
+accelerations read at probes placed at t - 600 s (before readings at that instant) and at t
+(after them) gives the count in the window, and the last reading carried forward to a probe at t
+is the as-of speed, kept when it is at most 60 s old. Both are ordered scans split into time
+buckets (:mod:`fleetpulse.operators.sequences`), so even the busiest vehicle spreads over tasks.
+
+The daily scores are needed only for collision vehicle-days. Collisions are counted first; when
+their vehicle-days fit ``MAX_BROADCAST_EVENTS`` they are broadcast as a filter, so the score
+inputs are cut down where they are read; beyond that bound the filter is a shuffle join.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.periods import epoch_micros, local_date, local_month
 from fleetpulse.functions.text import light_type
-from fleetpulse.operators.sequences import running_count, time_bucket, with_previous
+from fleetpulse.operators.sequences import carry_last, running_count, running_sum, with_previous
 
 SUDDEN_WINDOW_SECONDS = 600
 SPEED_WINDOW_SECONDS = 60
@@ -66,29 +67,6 @@ def warning_light_daily(warning: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed_window_join(
-    events: DataFrame, rows: DataFrame, seconds: int, cols: list[str], small: bool = False
-) -> DataFrame:
-    """Pairs (event, row) of the same vehicle with row time in [t - seconds, t]."""
-    ev = events.select(
-        "vehicle_id",
-        F.col("timestamp").alias("t"),
-        F.explode(
-            F.array(time_bucket("timestamp", seconds), time_bucket("timestamp", seconds) - 1)
-        ).alias("_bk"),
-    )
-    r = rows.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "vehicle_id",
-        F.col("timestamp").alias("ts"),
-        *cols,
-        time_bucket("timestamp", seconds).alias("_bk"),
-    )
-    pairs = r.join(_maybe_broadcast(ev, small), ["vehicle_id", "_bk"], "inner")
-    lo = epoch_micros("t") - F.lit(seconds * 1_000_000)
-    ts_us = epoch_micros("ts")
-    return pairs.where((ts_us >= lo) & (F.col("ts") <= F.col("t"))).drop("_bk")
-
-
 def collision_days(collision: DataFrame) -> DataFrame:
     """Distinct (vehicle_id, local_date) of collisions: the vehicle-days whose scores matter."""
     ev = collision_events(collision)
@@ -102,6 +80,67 @@ def restrict_to_days(df: DataFrame, days: DataFrame, small: bool) -> DataFrame:
     return keyed.join(_maybe_broadcast(keys, small), ["vehicle_id", "_d"], "left_semi").drop("_d")
 
 
+def accelerations_before(events: DataFrame, sudden: DataFrame, seconds: int) -> DataFrame:
+    """Per event (vehicle_id, t): harsh accelerations of the vehicle with time in [t - seconds, t]."""
+    acc = sudden.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+    acc = acc.groupBy("vehicle_id", F.col("timestamp").alias("_ts")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    no_time = F.lit(None).cast("timestamp_ntz")
+    # Sort order at equal instants: the lower probe (0), then readings (1), then the upper probe (2).
+    acc = acc.select(
+        "vehicle_id", "_ts", F.lit(1).alias("_o"), "_n", no_time.alias("t"), F.lit(None).cast("string").alias("_probe")
+    )
+    zero = F.lit(0).cast("long")
+    window_start = F.col("t") - F.make_dt_interval(secs=F.lit(seconds))
+    hi = events.select(
+        "vehicle_id", F.col("t").alias("_ts"), F.lit(2).alias("_o"), zero.alias("_n"), "t", F.lit("hi").alias("_probe")
+    )
+    lo = events.select(
+        "vehicle_id", window_start.alias("_ts"), F.lit(0).alias("_o"), zero.alias("_n"), "t", F.lit("lo").alias("_probe")
+    )
+    timeline = acc.unionByName(hi).unionByName(lo)
+    counted = running_sum(timeline, ["vehicle_id"], ["_ts", "_o"], "_n", "_cum")
+    probes = counted.where(F.col("_probe").isNotNull())
+    return probes.groupBy("vehicle_id", "t").agg(
+        (
+            F.max(F.when(F.col("_probe") == "hi", F.col("_cum")))
+            - F.max(F.when(F.col("_probe") == "lo", F.col("_cum")))
+        ).alias("sudden_before")
+    )
+
+
+def speed_as_of(events: DataFrame, realtime: DataFrame, seconds: int) -> DataFrame:
+    """Per event (vehicle_id, t): speed of the vehicle's last reading at or before t, if that
+    reading is at most ``seconds`` old; among readings at that instant the largest speed."""
+    reading_type = "struct<ts:timestamp_ntz,speed:double>"
+    r = realtime.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+    r = r.groupBy("vehicle_id", F.col("timestamp").alias("_ts")).agg(
+        F.max("vehicle_speed").alias("_speed")
+    )
+    r = r.select(
+        "vehicle_id",
+        "_ts",
+        F.lit(0).alias("_o"),
+        F.struct(F.col("_ts").alias("ts"), F.col("_speed").alias("speed")).alias("_val"),
+        F.lit(None).cast("timestamp_ntz").alias("t"),
+    )
+    # Probes sort after readings at the same instant, so a reading at t itself counts.
+    probes = events.select(
+        "vehicle_id",
+        F.col("t").alias("_ts"),
+        F.lit(1).alias("_o"),
+        F.lit(None).cast(reading_type).alias("_val"),
+        "t",
+    )
+    carried = carry_last(r.unionByName(probes), ["vehicle_id"], ["_ts", "_o"], "_val", "_last")
+    at_probes = carried.where(F.col("t").isNotNull())
+    fresh = F.col("_last.ts") >= F.col("t") - F.make_dt_interval(secs=F.lit(seconds))
+    return at_probes.groupBy("vehicle_id", "t").agg(
+        F.max(F.when(fresh, F.col("_last.speed"))).alias("last_speed")
+    )
+
+
 def collision_context(
     collision: DataFrame,
     sudden: DataFrame,
@@ -112,22 +151,16 @@ def collision_context(
     """Per collision: harsh accelerations in the 10 minutes before, the last speed in the minute
     before, and the vehicle's final health score on the collision's local day (from ``scores``,
     one row per vehicle and analysis_date)."""
-    ev = collision_events(collision).select("vehicle_id", "timestamp")
-    small = fits(ev, max_broadcast_events)
-    sudden_pairs = _bucketed_window_join(ev, sudden, SUDDEN_WINDOW_SECONDS, [], small)
-    sudden_n = sudden_pairs.groupBy("vehicle_id", "t").agg(F.count(F.lit(1)).alias("sudden_before"))
-    speed_pairs = _bucketed_window_join(ev, realtime, SPEED_WINDOW_SECONDS, ["vehicle_speed"], small)
-    last = speed_pairs.groupBy("vehicle_id", "t").agg(
-        F.max(F.struct(F.col("ts"), F.col("vehicle_speed"))).alias("_last")
-    )
-    last = last.select("vehicle_id", "t", F.col("_last.vehicle_speed").alias("last_speed"))
-    base = ev.select("vehicle_id", F.col("timestamp").alias("t"), local_date("timestamp").alias("_d"))
+    ev = collision_events(collision).select("vehicle_id", F.col("timestamp").alias("t"))
+    sudden_n = accelerations_before(ev, sudden, SUDDEN_WINDOW_SECONDS)
+    last = speed_as_of(ev, realtime, SPEED_WINDOW_SECONDS)
+    base = ev.withColumn("_d", local_date("t"))
+    days = base.select("vehicle_id", "_d").distinct()
+    small = fits(days, max_broadcast_events)
     day_scores = scores.where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id", F.col("analysis_date").alias("_d"), "final_score"
     )
-    day_scores = day_scores.join(
-        _maybe_broadcast(base.select("vehicle_id", "_d").distinct(), small), ["vehicle_id", "_d"], "left_semi"
-    )
+    day_scores = day_scores.join(_maybe_broadcast(days, small), ["vehicle_id", "_d"], "left_semi")
     out = (
         base.join(sudden_n, ["vehicle_id", "t"], "left")
         .join(last, ["vehicle_id", "t"], "left")

@@ -110,10 +110,42 @@ def with_previous(
     return out.drop(*drop)
 
 
+def _order_list(order: str | list[str]) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
+
+
+def running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: str | list[str],
+    value: str,
+    out: str,
+    bucket_seconds: int | None = None,
+    bucket_col: str = "_bucket",
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    ``order`` is a column or a list of columns whose first is the timestamp; later columns break
+    ties, which fixes where rows at equal times fall. Balanced like :func:`with_previous`.
+    """
+    b = bucket_col
+    cols = _order_list(order)
+    with_b = _bucketed(df, keys, cols[0], bucket_seconds, max_bucket_rows, b)
+    v = F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long"))
+    w_in = Window.partitionBy(*keys, b).orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
+    inner = with_b.withColumn("_v", v).withColumn("_in_cum", F.sum("_v").over(w_in))
+    per_bucket = inner.groupBy(*keys, b).agg(F.sum("_v").alias("_n"))
+    w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*keys, b, F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_before"))
+    joined = inner.join(per_bucket, on=[*keys, b], how="left")
+    return joined.withColumn(out, F.col("_before") + F.col("_in_cum")).drop("_v", "_in_cum", "_before", b)
+
+
 def running_count(
     df: DataFrame,
     keys: list[str],
-    order: str,
+    order: str | list[str],
     flag: str,
     out: str,
     bucket_seconds: int | None = None,
@@ -122,13 +154,37 @@ def running_count(
 ) -> DataFrame:
     """Add ``out``: how many rows of the key up to and including this one (in ``order``) have
     ``flag`` true. Balanced like :func:`with_previous`."""
+    flagged = df.withColumn("_flag_n", F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0)))
+    summed = running_sum(
+        flagged, keys, order, "_flag_n", out, bucket_seconds, bucket_col, max_bucket_rows
+    )
+    return summed.drop("_flag_n")
+
+
+def carry_last(
+    df: DataFrame,
+    keys: list[str],
+    order: str | list[str],
+    value: str,
+    out: str,
+    bucket_seconds: int | None = None,
+    bucket_col: str = "_bucket",
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of the key at or before this row (an as-of
+    lookup), NULL before the first. Balanced like :func:`with_previous`."""
     b = bucket_col
-    with_b = _bucketed(df, keys, order, bucket_seconds, max_bucket_rows, b)
-    flag_n = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0)).cast("long")
-    w_in = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    inner = with_b.withColumn("_in_cum", F.sum(flag_n).over(w_in))
-    per_bucket = inner.groupBy(*keys, b).agg(F.max("_in_cum").alias("_n"))
+    cols = _order_list(order)
+    with_b = _bucketed(df, keys, cols[0], bucket_seconds, max_bucket_rows, b)
+    w_in = Window.partitionBy(*keys, b).orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
+    inner = with_b.withColumn("_in_last", F.last(value, ignorenulls=True).over(w_in))
+    rank = F.struct(*[F.col(c) for c in cols])
+    per_bucket = inner.groupBy(*keys, b).agg(F.max_by("_in_last", rank).alias("_b_last"))
     w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, b, F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_before"))
+    per_bucket = per_bucket.select(
+        *keys, b, F.last("_b_last", ignorenulls=True).over(w_b).alias("_carry")
+    )
     joined = inner.join(per_bucket, on=[*keys, b], how="left")
-    return joined.withColumn(out, F.col("_before") + F.col("_in_cum")).drop("_in_cum", "_before", b)
+    return joined.withColumn(out, F.coalesce(F.col("_in_last"), F.col("_carry"))).drop(
+        "_in_last", "_carry", b
+    )

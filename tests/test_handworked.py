@@ -219,3 +219,31 @@ def test_failed_upsert_leaves_target_unchanged(spark, scratch_dir):
     with pytest.raises(Exception, match="made-up failure"):
         upsert(spark, bad, target, ["k", "d"], "d", st)
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == before
+
+
+def test_collision_context_window_edges(spark):
+    from fleetpulse.operators.events import collision_context
+
+    t = dt.datetime(2024, 1, 15, 3, 0, 0)
+    s = dt.timedelta(seconds=1)
+    # Made-up collisions and readings around the window edges.
+    coll = _rows(spark, "collision", [dict(vehicle_id="V", timestamp=t), dict(vehicle_id="V", timestamp=t),
+                                       dict(vehicle_id="W", timestamp=t)])
+    sudden = _rows(spark, "sudden_acceleration", [
+        dict(vehicle_id="V", timestamp=t - 600 * s),                               # on the lower edge: counted
+        dict(vehicle_id="V", timestamp=t - 600 * s - dt.timedelta(microseconds=1)),  # just outside
+        dict(vehicle_id="V", timestamp=t), dict(vehicle_id="V", timestamp=t),       # at t, repeated: both count
+        dict(vehicle_id="V", timestamp=t + s),                                     # after t
+        dict(vehicle_id="W", timestamp=t - 601 * s),
+    ])
+    realtime = _rows(spark, "realtime_data", [
+        dict(vehicle_id="V", timestamp=t - 60 * s, vehicle_speed=30.0),
+        dict(vehicle_id="V", timestamp=t - 10 * s, vehicle_speed=None),
+        dict(vehicle_id="V", timestamp=t - 10 * s, vehicle_speed=50.0),
+        dict(vehicle_id="V", timestamp=t + s, vehicle_speed=99.0),
+        dict(vehicle_id="W", timestamp=t - 61 * s, vehicle_speed=20.0),
+    ])
+    scores = spark.createDataFrame([("V", dt.date(2024, 1, 15), 80.0)], "vehicle_id string, analysis_date date, final_score double")
+    got = {r.vehicle_id: (r.sudden_before, r.last_speed, r.final_score)
+           for r in collision_context(coll, sudden, realtime, scores).collect()}
+    assert got == {"V": (3, 50.0, 80.0), "W": (0, None, None)}
