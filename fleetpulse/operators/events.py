@@ -8,9 +8,11 @@ accelerations read at probes placed at t - 600 s (before readings at that instan
 is the as-of speed, kept when it is at most 60 s old. Both are ordered scans split into time
 buckets (:mod:`fleetpulse.operators.sequences`), so even the busiest vehicle spreads over tasks.
 
-The daily scores are needed only for collision vehicle-days. Collisions are counted first; when
-their vehicle-days fit ``MAX_BROADCAST_EVENTS`` they are broadcast as a filter, so the score
-inputs are cut down where they are read; beyond that bound the filter is a shuffle join.
+Only readings of a collision's vehicle on its UTC day or the day before can fall in those
+windows, so the readings are first narrowed to those (vehicle, day) pairs; likewise the daily
+scores are needed only for collision vehicle-days. Such key sets are counted first and broadcast
+as filters when they fit ``MAX_BROADCAST_EVENTS`` rows, so the large tables are cut down where they
+are read; beyond that bound the filters are shuffle joins.
 """
 
 from __future__ import annotations
@@ -80,9 +82,34 @@ def restrict_to_days(df: DataFrame, days: DataFrame, small: bool) -> DataFrame:
     return keyed.join(_maybe_broadcast(keys, small), ["vehicle_id", "_d"], "left_semi").drop("_d")
 
 
-def accelerations_before(events: DataFrame, sudden: DataFrame, seconds: int) -> DataFrame:
-    """Per event (vehicle_id, t): harsh accelerations of the vehicle with time in [t - seconds, t]."""
-    acc = sudden.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+def event_days(events: DataFrame) -> DataFrame:
+    """(vehicle_id, _day) for each event's UTC day and the day before: the days a window of up
+    to a day before an event can reach."""
+    return events.select(
+        "vehicle_id", F.explode(F.array(F.to_date("t"), F.date_sub(F.to_date("t"), 1))).alias("_day")
+    ).distinct()
+
+
+def near_events(rows: DataFrame, days: DataFrame, small: bool) -> DataFrame:
+    """Rows on the (vehicle, UTC day) pairs of :func:`event_days`, broadcast when ``small``."""
+    keyed = rows.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+    keyed = keyed.withColumn("_day", F.to_date("timestamp"))
+    return keyed.join(_maybe_broadcast(days, small), ["vehicle_id", "_day"], "left_semi").drop("_day")
+
+
+def _event_days_checked(events: DataFrame, near: tuple | None) -> tuple[DataFrame, bool]:
+    if near is not None:
+        return near
+    days = event_days(events)
+    return days, fits(days, MAX_BROADCAST_EVENTS)
+
+
+def accelerations_before(
+    events: DataFrame, sudden: DataFrame, seconds: int, near: tuple | None = None
+) -> DataFrame:
+    """Per event (vehicle_id, t): harsh accelerations of the vehicle with time in [t - seconds, t]
+    (``seconds`` at most a day). ``near`` is a precomputed (event_days, fits) pair."""
+    acc = near_events(sudden, *_event_days_checked(events, near))
     acc = acc.groupBy("vehicle_id", F.col("timestamp").alias("_ts")).agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -110,11 +137,14 @@ def accelerations_before(events: DataFrame, sudden: DataFrame, seconds: int) ->
     )
 
 
-def speed_as_of(events: DataFrame, realtime: DataFrame, seconds: int) -> DataFrame:
+def speed_as_of(
+    events: DataFrame, realtime: DataFrame, seconds: int, near: tuple | None = None
+) -> DataFrame:
     """Per event (vehicle_id, t): speed of the vehicle's last reading at or before t, if that
-    reading is at most ``seconds`` old; among readings at that instant the largest speed."""
+    reading is at most ``seconds`` old (at most a day); among readings at that instant the
+    largest speed."""
     reading_type = "struct<ts:timestamp_ntz,speed:double>"
-    r = realtime.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+    r = near_events(realtime, *_event_days_checked(events, near))
     r = r.groupBy("vehicle_id", F.col("timestamp").alias("_ts")).agg(
         F.max("vehicle_speed").alias("_speed")
     )
@@ -152,8 +182,10 @@ def collision_context(
     before, and the vehicle's final health score on the collision's local day (from ``scores``,
     one row per vehicle and analysis_date)."""
     ev = collision_events(collision).select("vehicle_id", F.col("timestamp").alias("t"))
-    sudden_n = accelerations_before(ev, sudden, SUDDEN_WINDOW_SECONDS)
-    last = speed_as_of(ev, realtime, SPEED_WINDOW_SECONDS)
+    near_days = event_days(ev)
+    near = (near_days, fits(near_days, max_broadcast_events))
+    sudden_n = accelerations_before(ev, sudden, SUDDEN_WINDOW_SECONDS, near)
+    last = speed_as_of(ev, realtime, SPEED_WINDOW_SECONDS, near)
     base = ev.withColumn("_d", local_date("t"))
     days = base.select("vehicle_id", "_d").distinct()
     small = fits(days, max_broadcast_events)
