@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.periods import epoch_micros, local_date, local_month
 from fleetpulse.functions.text import light_type
-from fleetpulse.operators.sequences import carry_last, running_count, running_sum, with_previous
+from fleetpulse.operators.sequences import (
+    bucket_width,
+    carry_last,
+    running_count,
+    running_sum,
+    with_previous,
+)
 
 SUDDEN_WINDOW_SECONDS = 600
 SPEED_WINDOW_SECONDS = 60
@@ -217,12 +223,15 @@ def drive_sessions(realtime: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     per_ts = rows.groupBy("vehicle_id", "timestamp").agg(
         F.count(F.lit(1)).alias("samples"), F.max("vehicle_speed").alias("max_speed")
     )
-    seq = with_previous(per_ts, ["vehicle_id"], "timestamp", ["timestamp"])
+    width = bucket_width(per_ts, ["vehicle_id"], "timestamp")
+    seq = with_previous(per_ts, ["vehicle_id"], "timestamp", ["timestamp"], bucket_seconds=width)
     gap_us = epoch_micros("timestamp") - epoch_micros("prev_timestamp")
     starts = seq.withColumn(
         "_start", F.col("prev_timestamp").isNull() | (gap_us > F.lit(gap_seconds * 1_000_000))
     )
-    numbered = running_count(starts, ["vehicle_id"], "timestamp", "_start", "session_no")
+    numbered = running_count(
+        starts, ["vehicle_id"], "timestamp", "_start", "session_no", bucket_seconds=width
+    )
     return numbered.groupBy("vehicle_id", "session_no").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),

@@ -77,14 +77,15 @@ def with_previous(
     keys: list[str],
     order: str,
     values: list[str],
-    bucket_seconds: int | None = None,
+    bucket_seconds: int | Column | None = None,
     bucket_col: str = "_bucket",
     max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``prev_<v>`` for each of ``values``: the value on the previous row of the same key in
     ``order`` order, NULL on a key's first row. Adds ``is_first`` (no previous row).
 
-    ``bucket_seconds`` fixes the bucket width; by default it adapts per key (see module notes).
+    ``bucket_seconds`` fixes the bucket width (seconds, or a column such as the result of
+    :func:`bucket_width`); by default it adapts per key (see module notes).
     """
     b = bucket_col
     with_b = _bucketed(df, keys, order, bucket_seconds, max_bucket_rows, b)
@@ -120,7 +121,7 @@ def running_sum(
     order: str | list[str],
     value: str,
     out: str,
-    bucket_seconds: int | None = None,
+    bucket_seconds: int | Column | None = None,
     bucket_col: str = "_bucket",
     max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
@@ -148,7 +149,7 @@ def running_count(
     order: str | list[str],
     flag: str,
     out: str,
-    bucket_seconds: int | None = None,
+    bucket_seconds: int | Column | None = None,
     bucket_col: str = "_bucket",
     max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
@@ -167,7 +168,7 @@ def carry_last(
     order: str | list[str],
     value: str,
     out: str,
-    bucket_seconds: int | None = None,
+    bucket_seconds: int | Column | None = None,
     bucket_col: str = "_bucket",
     max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
