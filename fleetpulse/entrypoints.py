@@ -563,3 +563,21 @@ def warning_light_forecast(spark: SparkSession, data_dir: str, light: str = "BAT
     """Daily probability that each vehicle lights ``light`` within the next three days."""
     p, e, w = _tables(spark, data_dir, "periodic_data", "engine_status", "warning_light")
     return warning_forecast.warning_light_forecast(p, e, w, light)
+
+
+# ---------------------------------------------------------------- trends and reset-aware growth
+
+
+def score_trend(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFrame:
+    """Per vehicle, the least-squares slope of the final score over its scored days in the sample
+    range (points per day), to flag vehicles whose health is drifting down."""
+    return reports.score_trend(daily_scores_range(spark, data_dir), min_days)
+
+
+def counter_growth(
+    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
+) -> DataFrame:
+    """Per vehicle, local day and engine counter: maximum minus minimum next to growth summed
+    over forward steps only, so unit replacements that reset a counter stop inflating it."""
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return quality.counter_growth(es, as_date(first), as_date(last))

@@ -203,3 +203,27 @@ def within_declared_sizes(df: DataFrame, table: str) -> DataFrame:
 
 def quarantine_oversize_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all([oversize_values(df, name) for name, df in tables.items()])
+
+
+def counter_growth(engine: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per vehicle, local day and counter: growth as maximum minus minimum (what the daily score
+    uses) next to reset-aware growth, the sum of forward steps between the highest values of
+    consecutive distinct readings of the day (a step back, a reset, adds nothing and the next
+    step starts from its value), and the number of steps back.
+
+    Steps come from the previous distinct reading within the same day, through the bucketed
+    sequence helper, so the placeholder id's many devices never meet in one task.
+    """
+    rows = engine.where(in_local_days(first, last)).withColumn("local_date", local_date())
+    per_ts = counter_readings(rows).withColumn("local_date", local_date())
+    per_ts = per_ts.groupBy("vehicle_id", "counter_name", "local_date", "timestamp").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi")
+    )
+    seq = with_previous(per_ts, ["vehicle_id", "counter_name", "local_date"], "timestamp", ["hi"])
+    forward = F.col("prev_hi").isNotNull() & (F.col("hi") > F.col("prev_hi"))
+    step = F.when(forward, F.col("hi") - F.col("prev_hi"))
+    return seq.groupBy("vehicle_id", "local_date", "counter_name").agg(
+        (F.max("hi") - F.min("lo")).alias("max_minus_min"),
+        F.coalesce(F.sum(step), F.lit(0)).cast("long").alias("forward_growth"),
+        F.count_if(F.col("prev_hi").isNotNull() & (F.col("lo") < F.col("prev_hi"))).alias("resets"),
+    )

@@ -117,3 +117,27 @@ FROM {t} WHERE strlen({c}) > {n}"""
     for t, cols in DECLARED_LENGTHS.items()
     for c, n in cols.items()
 )
+
+_LONG_DAYS = "\n    UNION ALL\n    ".join(
+    f"SELECT vehicle_id, timestamp, {_LD} AS d, '{c}' AS counter_name, {c} AS value FROM engine_status"
+    for c in ENGINE_COUNTERS
+)
+
+COUNTER_GROWTH_SQL = f"""
+WITH long AS (
+    {_LONG_DAYS}
+), per_ts AS (
+    SELECT vehicle_id, counter_name, d, timestamp, min(value) AS lo, max(value) AS hi
+    FROM long
+    WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL AND value IS NOT NULL AND d {_RANGE}
+    GROUP BY ALL
+), seq AS (
+    SELECT *, lag(hi) OVER (PARTITION BY vehicle_id, counter_name, d ORDER BY timestamp) AS prev_hi
+    FROM per_ts
+)
+SELECT vehicle_id, d AS local_date, counter_name,
+       max(hi) - min(lo) AS max_minus_min,
+       CAST(COALESCE(sum(CASE WHEN hi > prev_hi THEN hi - prev_hi END), 0) AS BIGINT) AS forward_growth,
+       count(*) FILTER (WHERE lo < prev_hi) AS resets
+FROM seq GROUP BY ALL
+"""

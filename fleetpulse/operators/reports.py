@@ -122,3 +122,40 @@ def vehicle_monthly_report(habits: DataFrame, scores: DataFrame) -> DataFrame:
         "days_scored",
         "avg_final_score",
     )
+
+
+def score_trend(scores: DataFrame, min_days: int = 5) -> DataFrame:
+    """Per vehicle, the least-squares slope of the final score over its scored days (points per
+    day), for vehicles with at least ``min_days`` scored days.
+
+    The slope comes from five sums per vehicle (n, sum x, sum y, sum xy, sum x squared). x counts
+    days from the vehicle's first scored day (a window per vehicle, bounded by its number of
+    days), which keeps the sums small; the aggregation then reuses that window's partitioning.
+    """
+    s = scored_vehicles(scores).select("vehicle_id", "analysis_date", "final_score")
+    first = F.min("analysis_date").over(Window.partitionBy("vehicle_id"))
+    pts = s.select(
+        "vehicle_id",
+        F.datediff("analysis_date", first).cast("double").alias("x"),
+        F.col("final_score").alias("y"),
+    )
+    agg = pts.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("days_scored"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.min("y").alias("min_final_score"),
+        F.max("y").alias("max_final_score"),
+    )
+    n = F.col("days_scored")
+    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom
+    return agg.where(n >= min_days).select(
+        "vehicle_id",
+        "days_scored",
+        F.when(denom != 0, slope).alias("score_slope_per_day"),
+        (F.col("sy") / n).alias("avg_final_score"),
+        "min_final_score",
+        "max_final_score",
+    )

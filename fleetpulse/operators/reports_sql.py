@@ -123,3 +123,14 @@ SELECT vehicle_id, min(timestamp) AS session_start, max(timestamp) AS session_en
        CAST(sum(n) AS BIGINT) AS samples, max(mx) AS max_speed
 FROM numbered GROUP BY vehicle_id, sid
 """
+
+SCORE_TREND_SQL = f"""
+WITH pts AS (
+    SELECT vehicle_id, final_score AS y,
+           CAST(analysis_date - min(analysis_date) OVER (PARTITION BY vehicle_id) AS DOUBLE) AS x
+    FROM {_SCORES}
+)
+SELECT vehicle_id, count(*) AS days_scored, regr_slope(y, x) AS score_slope_per_day,
+       avg(y) AS avg_final_score, min(y) AS min_final_score, max(y) AS max_final_score
+FROM pts GROUP BY vehicle_id HAVING count(*) >= 5
+"""

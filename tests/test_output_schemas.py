@@ -7,6 +7,8 @@ import pytest
 from fleetpulse import entrypoints as E
 
 OUTPUT_SCHEMAS = {
+    "score_trend": "vehicle_id string, days_scored bigint, score_slope_per_day double, avg_final_score double, min_final_score double, max_final_score double",
+    "counter_growth": "vehicle_id string, local_date date, counter_name string, max_minus_min bigint, forward_growth bigint, resets bigint",
     "driving_means": "vehicle_id string, engine_rpm_avg bigint, brake_pressure double",
     "sensor_means": "vehicle_id string, engine_coolant_temp_avg double, transmission_oil_temp_avg double, battery_voltage_avg double, alternator_output_avg double, temperature_ambient_avg double",
     "counter_deltas": "vehicle_id string, dtc_count bigint, gear_change_count bigint, abs_activation_count bigint, suspension_shock_count bigint, adas_sensor_fault_count bigint, aeb_activation_count bigint",

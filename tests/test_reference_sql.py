@@ -59,6 +59,8 @@ READ_ONLY = [
     (E.collision_monthly, reports_sql.COLLISION_MONTHLY_SQL),
     (E.collision_context, reports_sql.COLLISION_CONTEXT_SQL),
     (E.drive_sessions, reports_sql.DRIVE_SESSIONS_SQL),
+    (E.score_trend, reports_sql.SCORE_TREND_SQL),
+    (E.counter_growth, quality_sql.COUNTER_GROWTH_SQL),
 ]
 
 WRITING = [
