@@ -65,3 +65,16 @@ def test_job_refuses_an_undelivered_day(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     with pytest.raises(MissingFolder):
         run_daily(spark, lake, wh, dt.date(2024, 1, 15))
+
+
+def test_monthly_job_refuses_an_undelivered_month_end(spark, scratch_dir):
+    from fleetpulse.plans.jobs import run_monthly
+
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), layout="folders")
+    for t in ("engine_status", "sudden_acceleration", "realtime_data"):
+        schema = lake_schema(t)
+        row = tuple({"vehicle_id": "V", "timestamp": T0, "landed_at": T0}.get(f.name) for f in schema.fields)
+        write_landed_folders(spark.createDataFrame([row], schema), lake.dataset_path(t))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    with pytest.raises(MissingFolder):
+        run_monthly(spark, lake, wh, dt.date(2024, 1, 1))
