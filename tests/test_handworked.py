@@ -247,3 +247,22 @@ def test_collision_context_window_edges(spark):
     got = {r.vehicle_id: (r.sudden_before, r.last_speed, r.final_score)
            for r in collision_context(coll, sudden, realtime, scores).collect()}
     assert got == {"V": (3, 50.0, 80.0), "W": (0, None, None)}
+
+
+def test_month_reload_clears_days_even_with_dynamic_overwrite_default(spark, scratch_dir):
+    lake = Lake(spark, os.path.join(scratch_dir, "lake"), layout="folders")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    t = dt.datetime(2024, 1, 15, 3, 0)
+    rows = _rows(spark, "sudden_acceleration", [dict(vehicle_id="V", timestamp=t, landed_at=t)])
+    write_landed_folders(rows, lake.dataset_path("sudden_acceleration"))
+    wh.reload_months(lake, "sudden_acceleration", dt.date(2024, 1, 1))
+    other = Lake(spark, os.path.join(scratch_dir, "lake2"), layout="folders")
+    later = _rows(spark, "sudden_acceleration", [dict(vehicle_id="W", timestamp=t + dt.timedelta(days=3), landed_at=t + dt.timedelta(days=3))])
+    write_landed_folders(later, other.dataset_path("sudden_acceleration"))
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        wh.reload_months(other, "sudden_acceleration", dt.date(2024, 1, 1))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert [r.vehicle_id for r in wh.read("sudden_acceleration").collect()] == ["W"]
