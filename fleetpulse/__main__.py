@@ -1,9 +1,11 @@
 """Command line: run the scheduled jobs, or write any report to a Parquet dataset.
 
-    spark-submit -m fleetpulse daily   --lake s3a://lake --warehouse s3a://wh --first 2024-01-15
-    spark-submit -m fleetpulse monthly --lake s3a://lake --warehouse s3a://wh --first 2024-01
+    python -m fleetpulse daily   --lake s3a://lake --warehouse s3a://wh --first 2024-01-15
+    python -m fleetpulse monthly --lake s3a://lake --warehouse s3a://wh --first 2024-01
     python -m fleetpulse report daily_scores_range --data /data/telemetry --out /data/out/scores
 
+On a cluster, ship the package with ``spark-submit --py-files`` and run this file.
+
 ``--last`` turns a job into a backfill over a run of periods. ``--run-date`` instead derives the
 period a scheduled run reports on (the day before, or that day's month).
 """
