@@ -57,3 +57,25 @@ def test_warehouse_reads_prune_partitions(spark, scratch_dir, capsys):
     text = plan_text(df, capsys)
     assert "PartitionFilters: [isnotnull(local_month" in text
     assert "local_date" in text.split("PartitionFilters:")[1].split("\n")[0]
+
+
+READ_ONLY_REPORTS = [
+    "driving_means", "sensor_means", "counter_deltas", "engine_starts", "sudden_counts",
+    "daily_features", "daily_features_range", "daily_scores", "daily_scores_range",
+    "acceleration_events", "lane_departures", "night_ratio", "trips", "trip_duration",
+    "mean_speed", "trip_distance", "monthly_habits", "monthly_habits_range", "local_periods",
+    "scan_day", "scan_month", "repeated_rows", "dedupe_engine_status", "late_rows_by_day",
+    "counter_resets", "id_variants", "table_coverage", "ignition_cycles",
+    "quarantine_oversize_rows", "score_change", "monthly_score_summary", "fleet_daily_summary",
+    "fleet_monthly_habits", "top_night_drivers", "worst_vehicles_daily", "vehicle_monthly_report",
+    "collision_monthly", "warning_light_daily", "collision_context", "drive_sessions",
+    "approx_distinct_vehicles", "approx_score_percentiles", "approx_speed_quantiles",
+    "score_trend", "counter_growth", "sensor_anomalies",
+]
+
+
+def test_no_report_pairs_rows_without_keys(spark, sf0001, capsys):
+    for name in READ_ONLY_REPORTS:
+        text = plan_text(getattr(E, name)(spark, sf0001), capsys)
+        assert "CartesianProduct" not in text, name
+        assert "BroadcastNestedLoopJoin" not in text, name
