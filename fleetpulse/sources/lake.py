@@ -30,7 +30,7 @@ from fleetpulse.functions.periods import (
     ts_literal,
 )
 from fleetpulse.schemas import LAKE_PREFIXES, LANDED_AT, RAW_TABLES, lake_schema
-from fleetpulse.sources.raw import conform, table_path
+from fleetpulse.sources.raw import conform, read_raw, table_path
 
 
 class MissingFolder(FileNotFoundError):
@@ -68,7 +68,7 @@ class Lake:
         if self.layout == "folders":
             schema = T.StructType(lake_schema(table).fields + _FOLDER_COLUMNS)
             return self.spark.read.schema(schema).parquet(self.dataset_path(table))
-        return self.spark.read.parquet(self.dataset_path(table))
+        return read_raw(self.spark, self.root, table)
 
     def scan_days(
         self, table: str, first: dt.date, last: dt.date, *, with_folder: bool = False
