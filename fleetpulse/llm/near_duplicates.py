@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.tables import kept, table, with_ids
-from fleetpulse.llm.wordhash import NOT_SPACE, Words, mix, runs, text_slices, words
+from fleetpulse.llm.wordhash import NOT_SPACE, Words, mix, pack, runs, text_slices, unpack, words
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -49,19 +49,6 @@ def shingle_sets(texts: pa.Array, length: int) -> Words:
     return Words(hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1)))
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    """Integers as planes of equal-rank bytes, which the shuffle's compression shortens."""
-    values = np.ascontiguousarray(values.astype("<u8"))
-    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def _unpack(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :width] = planes.T
-    return out.view("<u8").ravel()
-
-
 _PACKED = "part int, ids binary, owners binary, prints binary, sizes binary, sums binary"
 
 
@@ -70,7 +57,7 @@ def _fingerprints(length: int, parts: int):
     carries the documents' set sizes, sums over their sets, and counts of shingles that other
     documents of the slice have."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for first, texts in text_slices(batch.column(1)):
@@ -93,14 +80,14 @@ def _fingerprints(length: int, parts: int):
                 prints, owner = prints[new], np.where(several, _SEVERAL, owner)[new]
                 part = ((prints >> np.uint64(16)) * np.uint64(parts)) >> np.uint64(32)
                 cuts = np.searchsorted(part, np.arange(parts + 1))
-                own = _pack(ids[first : first + len(texts)].view(np.uint64), 8)
+                own = pack(ids[first : first + len(texts)].view(np.uint64), 8)
                 rows = [
                     (
                         k,
                         own,
-                        _pack(owner[i:j], 2),
-                        _pack(prints[i:j], 6),
-                        _pack(np.concatenate([sizes, inside]), 4) if k == 0 else None,
+                        pack(owner[i:j], 2),
+                        pack(prints[i:j], 6),
+                        pack(np.concatenate([sizes, inside]), 4) if k == 0 else None,
                         sums.tobytes() if k == 0 else None,
                     )
                     for k, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
@@ -111,18 +98,18 @@ def _fingerprints(length: int, parts: int):
                     names=["part", "ids", "owners", "prints", "sizes", "sums"],
                 )
 
-    return pack
+    return send
 
 
 def _count_shared(group: pa.Table) -> pa.Table:
     """For the documents of all slices, count the shingles in one range that others have too."""
     ids, owners, prints, sizes, sums, base = [], [], [], [], [], 0
     for own, owner, values, size, total in zip(*(group.column(n).to_pylist() for n in group.column_names[1:])):
-        own, owner = _unpack(own, 8).view(np.int64), _unpack(owner, 2).astype(np.int64)
+        own, owner = unpack(own, 8).view(np.int64), unpack(owner, 2).astype(np.int64)
         owners.append(np.where(owner == _SEVERAL, -1, owner + base))
         ids.append(own)
-        prints.append(_unpack(values, 6))
-        sizes.append(_unpack(size, 4).reshape(2, -1) if size else np.zeros((2, len(own)), np.uint64))
+        prints.append(unpack(values, 6))
+        sizes.append(unpack(size, 4).reshape(2, -1) if size else np.zeros((2, len(own)), np.uint64))
         sums.append(np.frombuffer(total, np.uint64).reshape(2, -1) if size else np.zeros((2, len(own)), np.uint64))
         base += len(own)
     ids, owners, prints = np.concatenate(ids), np.concatenate(owners), np.concatenate(prints)

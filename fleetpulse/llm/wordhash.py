@@ -135,3 +135,16 @@ def runs(found: Words, length: int, short: bool) -> Words:
         at = np.searchsorted(owner, few)
         value, owner = np.insert(value, at, mix(extra)), np.insert(owner, at, few)
     return Words(value, np.searchsorted(owner, np.arange(len(count) + 1)))
+
+
+def pack(values: np.ndarray, width: int) -> bytes:
+    """Integers as planes of equal-rank bytes, which compression shortens well."""
+    values = np.ascontiguousarray(values.astype("<u8"))
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack(data: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :width] = planes.T
+    return out.view("<u8").ravel()
