@@ -18,6 +18,7 @@ shingles to 64 bits is its only approximation.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,13 +50,15 @@ def shingle_sets(texts: pa.Array, length: int) -> Words:
     return Words(hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1)))
 
 
-_PACKED = "part int, ids binary, owners binary, prints binary, sizes binary, sums binary"
+_PACKED = "part int, slice long, documents int, owners binary, prints binary, profile binary"
+_COUNTED = "slice long, shared binary, profile binary"
+_PROFILES = "doc_id long, n_shingles long, shared long, sum_a long, sum_b long"
 
 
 def _fingerprints(length: int, parts: int):
     """Pack each slice of texts into one row for each range of fingerprints. The first range also
-    carries the documents' set sizes, sums over their sets, and counts of shingles that other
-    documents of the slice have."""
+    carries the documents' profiles: ids, set sizes, counts of shingles that other documents of the
+    slice have, and two sums over the set that name it."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,11 +67,11 @@ def _fingerprints(length: int, parts: int):
                 found = shingle_sets(texts, length)
                 sizes = np.diff(found.starts)
                 owner = np.repeat(np.arange(len(texts)), sizes)
-                sums = np.zeros((2, len(texts)), np.uint64)
+                profile = np.zeros((5, len(texts)), np.uint64)
                 full = np.flatnonzero(sizes)
-                for row, values in zip(sums, (found.hashes, mix(found.hashes ^ np.uint64(length)))):
-                    if len(full):
-                        row[full] = np.add.reduceat(values, found.starts[full])
+                if len(full):
+                    profile[3, full] = np.add.reduceat(found.hashes, found.starts[full])
+                    profile[4, full] = np.add.reduceat(mix(found.hashes ^ np.uint64(length)), found.starts[full])
                 prints = found.hashes >> np.uint64(16)
                 order = np.argsort(prints)
                 prints, owner = prints[order], owner[order]
@@ -76,54 +79,53 @@ def _fingerprints(length: int, parts: int):
                 new[1:] = prints[1:] != prints[:-1]
                 several = ~new
                 several[:-1] |= ~new[1:]
-                inside = np.bincount(owner[several], minlength=len(texts))
+                profile[0] = ids[first : first + len(texts)].view(np.uint64)
+                profile[1] = sizes
+                profile[2] = np.bincount(owner[several], minlength=len(texts))
                 prints, owner = prints[new], np.where(several, _SEVERAL, owner)[new]
                 part = ((prints >> np.uint64(16)) * np.uint64(parts)) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(parts + 1))
-                own = pack(ids[first : first + len(texts)].view(np.uint64), 8)
+                cuts = np.searchsorted(part, np.arange(parts + 1)).tolist()
+                name = int.from_bytes(hashlib.blake2b(profile.tobytes(), digest_size=8).digest(), "little", signed=True)
                 rows = [
-                    (
-                        k,
-                        own,
-                        pack(owner[i:j], 2),
-                        pack(prints[i:j], 6),
-                        pack(np.concatenate([sizes, inside]), 4) if k == 0 else None,
-                        sums.tobytes() if k == 0 else None,
-                    )
-                    for k, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+                    (k, name, len(texts), pack(owner[i:j], 2), pack(prints[i:j], 6), None if k else profile.tobytes())
+                    for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:]))
                     if j > i or k == 0
                 ]
+                types = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int32() if n == 0 else pa.binary()) for n, c in enumerate(zip(*rows))],
-                    names=["part", "ids", "owners", "prints", "sizes", "sums"],
+                    [pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
+                    names=["part", "slice", "documents", "owners", "prints", "profile"],
                 )
 
     return send
 
 
 def _count_shared(group: pa.Table) -> pa.Table:
-    """For the documents of all slices, count the shingles in one range that others have too."""
-    ids, owners, prints, sizes, sums, base = [], [], [], [], [], 0
-    for own, owner, values, size, total in zip(*(group.column(n).to_pylist() for n in group.column_names[1:])):
-        own, owner = unpack(own, 8).view(np.int64), unpack(owner, 2).astype(np.int64)
-        owners.append(np.where(owner == _SEVERAL, -1, owner + base))
-        ids.append(own)
+    """For the documents of all slices, count the shingles in one range that other slices have."""
+    base = np.concatenate([[0], np.cumsum(group.column("documents").to_numpy())])
+    owners, prints = [], []
+    for start, owner, values in zip(base, group.column("owners").to_pylist(), group.column("prints").to_pylist()):
+        owner = unpack(owner, 2).astype(np.int64)
+        owners.append(np.where(owner == _SEVERAL, -1, owner + start))
         prints.append(unpack(values, 6))
-        sizes.append(unpack(size, 4).reshape(2, -1) if size else np.zeros((2, len(own)), np.uint64))
-        sums.append(np.frombuffer(total, np.uint64).reshape(2, -1) if size else np.zeros((2, len(own)), np.uint64))
-        base += len(own)
-    ids, owners, prints = np.concatenate(ids), np.concatenate(owners), np.concatenate(prints)
-    (size, shared), (low, high) = np.concatenate(sizes, 1).astype(np.int64), np.concatenate(sums, 1).view(np.int64)
+    owners, prints = np.concatenate(owners), np.concatenate(prints)
     order = np.argsort(prints)
     prints = prints[order]
     same = np.zeros(len(prints), bool)
     same[1:] = prints[1:] == prints[:-1]
     same[:-1] |= same[1:]
     found = owners[order][same]
-    shared = shared + np.bincount(found[found >= 0], minlength=len(ids))
-    first = group.column("sizes").null_count == 0
-    some = slice(None) if first else np.flatnonzero(shared)
-    return pa.table([pa.array(x[some]) for x in (ids, size, shared, low, high)], names=["doc_id", "n_shingles", "shared", "sum_a", "sum_b"])
+    shared = np.bincount(found[found >= 0], minlength=base[-1])
+    packed = [pack(shared[i:j], 4) for i, j in zip(base[:-1], base[1:])]
+    return pa.table([group.column("slice"), pa.array(packed, pa.binary()), group.column("profile")], names=["slice", "shared", "profile"])
+
+
+def _profiles(group: pa.Table) -> pa.Table:
+    """Add up the counts of one slice over all ranges, and unpack its documents' profiles."""
+    profile = next(p for p in group.column("profile").to_pylist() if p)
+    ids, sizes, shared, sum_a, sum_b = np.frombuffer(profile, np.int64).reshape(5, -1)
+    shared = shared + sum(unpack(s, 4).astype(np.int64) for s in group.column("shared").to_pylist())
+    return pa.table([ids, sizes, shared, sum_a, sum_b], names=["doc_id", "n_shingles", "shared", "sum_a", "sum_b"])
 
 
 def _sets(length: int):
@@ -245,14 +247,10 @@ def near_duplicate_components(
     profiles = kept(
         texts.mapInArrow(_fingerprints(shingle_words, parts), _PACKED)
         .groupBy("part")
-        .applyInArrow(_count_shared, "doc_id long, n_shingles long, shared long, sum_a long, sum_b long")
-        .groupBy("doc_id")
-        .agg(
-            F.max("n_shingles").alias("n_shingles"),
-            F.sum("shared").alias("shared"),
-            # Rows of other ranges hold zeros, so the two extremes name the one sum that is set.
-            *(F.struct(F.min(c), F.max(c)).alias(c) for c in ("sum_a", "sum_b")),
-        ),
+        .applyInArrow(_count_shared, _COUNTED)
+        .groupBy("slice")
+        .applyInArrow(_profiles, _PROFILES)
+        .dropDuplicates(["doc_id"]),
         "shingle-profiles",
     )
     hopeful = profiles.where(f"n_shingles > 0 and 100 * shared >= {percent} * n_shingles")
