@@ -41,12 +41,12 @@ def open_staged(folder: str) -> Staged:
     store, path = file_system(folder)
     name = uuid.uuid4().hex
     store.create_dir(f"{path}/{_STAGING}", recursive=True)
-    return Staged(store.open_output_stream(f"{path}/{_STAGING}/{name}"), name)
+    return Staged(store.open_output_stream(f"{path}/{_STAGING}/{name}", compression=None), name)
 
 
 def open_published(folder: str, name: str) -> pa.NativeFile:
     store, path = file_system(folder)
-    return store.open_input_stream(f"{path}/{name}")
+    return store.open_input_stream(f"{path}/{name}", compression=None)
 
 
 def publish(files: DataFrame, folder: str, suffix: str) -> DataFrame:
