@@ -37,11 +37,11 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _cut(tokenizer: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, True).encode
+        encode = encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py()), np.uint32(END_ID)).astype("<u4")
+            for doc_id, own in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                ids = np.append(own, np.uint32(END_ID)).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):

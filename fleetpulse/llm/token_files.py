@@ -133,7 +133,7 @@ def _write(folder: str, tokenizer: str):
     from pyspark import TaskContext
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, False).encode
+        encode = encoder(tokenizer).encode
         part, number, file = TaskContext.get().partitionId(), 0, None
         names, waiting, size, documents, ids = [], [], 0, 0, 0
         end = np.array([END_ID], np.uint32)
@@ -146,10 +146,10 @@ def _write(folder: str, tokenizer: str):
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, own in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 file = file or filesets.open_staged(folder)
                 names.append(doc_id)
-                waiting.append(np.concatenate([encode(text.as_py()), end]))
+                waiting.append(np.concatenate([own, end]))
                 size += len(waiting[-1])
                 if size >= SECTION_IDS:
                     ids += write_section(file.stream, names, waiting)

@@ -10,15 +10,20 @@ from __future__ import annotations
 
 import functools
 import os
-import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 1_000_000
-"""Words whose ids a worker keeps (about 200 MB)."""
-_CUT = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+from fleetpulse.llm.wordhash import text_slices
+
+KEPT_WORDS = 1_500_000
+"""Words whose ids a worker keeps (about 300 MB)."""
+_OTHER_SPACE = (
+    r"[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
 
 
 class _Places(dict):
@@ -30,14 +35,12 @@ class _Places(dict):
 
 
 class WordEncoder:
-    """Encodes texts word by word. ``lead`` keeps white space with the word that follows, for
-    tokenizers whose ids depend on it."""
+    """Encodes texts word by word, each with the white space before it."""
 
-    def __init__(self, path: str, lead: bool):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.lead = lead
         self._forget()
 
     def _forget(self) -> None:
@@ -62,26 +65,45 @@ class WordEncoder:
         self.ends[self.known : self.known + len(new)] = start + np.cumsum(sizes)
         self.known += len(new)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text; none for null."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        if _OTHER_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column; none for null."""
+        for _, texts in text_slices(column):
+            yield from self._encode_slice(texts)
+
+    def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+        low, size = int(offsets[0]), int(offsets[-1] - offsets[0])
+        if not size:
+            yield from [np.zeros(0, np.uint32)] * len(texts)
+            return
+        offsets = offsets - low
+        data = np.frombuffer(texts.buffers()[2], np.uint8, size, low)
+        space = (data == 0x20) | (data == 0x0A)
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[offsets[:-1][offsets[:-1] < size]] = True
+        cuts = np.append(np.flatnonzero(begins), size)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         if len(self.places) > KEPT_WORDS:
             self._forget()
-        words = _CUT.findall(text) if self.lead else text.replace("\n", " ").split(" ")
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self.places.__getitem__, words.dictionary.to_pylist()), np.int64, len(words.dictionary))
         if len(self.places) > self.known:
             self._learn()
-        ends = self.ends[places]
-        begins = np.where(places > 0, self.ends[places - 1], 0)
-        sizes = ends - begins
+        places = places[words.indices.to_numpy()]
+        begin = np.where(places > 0, self.ends[places - 1], 0)
+        sizes = self.ends[places] - begin
         upto = np.cumsum(sizes)
-        return self.ids[np.arange(upto[-1]) + np.repeat(begins - upto + sizes, sizes)]
+        ids = self.ids[np.arange(upto[-1]) + np.repeat(begin - upto + sizes, sizes)]
+        bounds = np.append(0, upto)[np.searchsorted(cuts, offsets)].tolist()
+        whole = pc.match_substring_regex(texts, _OTHER_SPACE).to_pylist()
+        for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if whole[k]:
+                yield np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
+            else:
+                yield ids[start:end]
 
 
 @functools.cache
-def encoder(path: str, lead: bool) -> WordEncoder:
+def encoder(path: str) -> WordEncoder:
     """The worker's own encoder, loaded once."""
-    return WordEncoder(path, lead)
+    return WordEncoder(path)

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,14 +30,15 @@ def test_ids_round_trip(ids):
         assert T.decode_ids(words[start:end]).tolist() == ids[block * T.BLOCK_IDS : (block + 1) * T.BLOCK_IDS]
 
 
-@pytest.mark.parametrize("name, lead", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
-def test_word_encoder_gives_the_tokenizers_ids(name, lead):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_encoder_gives_the_tokenizers_ids(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    encoder = WordEncoder(path, lead)
-    for text in ODD_TEXTS + ODD_TEXTS[::-1]:
-        assert encoder.encode(text).tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    encoder = WordEncoder(path)
+    for texts in (ODD_TEXTS, ODD_TEXTS[::-1], [None], []):
+        found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+        assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def test_files_round_trip(spark, scratch_dir, monkeypatch):
