@@ -84,20 +84,34 @@ def nan_to(c: str | Column, default: float) -> Column:
 
 # Readings are summed as decimals with this many fractional digits, exactly and in any order.
 MEAN_SCALE = 9
+# Readings from this size on, infinite ones and NaN are summed as doubles instead.
+MEAN_LIMIT = 1e18
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Aggregate: exact, order-independent sum of a double column, as a decimal.
+    """Aggregate: exact, order-independent sum of a double column.
 
     Each value enters as the decimal of its shortest form, rounded to ``MEAN_SCALE`` places.
-    Partial sums merge exactly, so batch, streaming and any partitioning give the same bits.
+    Partial sums merge exactly, so batch, streaming and any partitioning give the same bits. Values that
+    no decimal holds are summed beside them: the result is a struct of both sums.
     """
-    return F.sum(_col(c).cast(f"decimal(38,{MEAN_SCALE})"))
+    x = _col(c)
+    ordinary = F.abs(x) < MEAN_LIMIT
+    exact = F.sum(F.when(ordinary, x).cast(f"decimal(38,{MEAN_SCALE})"))
+    return F.struct(exact.alias("exact"), F.sum(F.when(~ordinary, x)).alias("rest"))
+
+
+def total_of_sums(c: str | Column) -> Column:
+    """Aggregate: the sum of several :func:`exact_sum` results."""
+    x = _col(c)
+    return F.struct(F.sum(x["exact"]).alias("exact"), F.sum(x["rest"]).alias("rest"))
 
 
 def mean_of(total: str | Column, count: str | Column) -> Column:
-    """Mean from an exact sum and a count: the sum rounded once to double, then divided."""
-    return _col(total).cast("double") / _col(count)
+    """Mean from an :func:`exact_sum` and a count: the sum rounded once to double, then divided. NaN if any
+    value was, NULL if there was none."""
+    exact, rest = _col(total)["exact"].cast("double"), _col(total)["rest"]
+    return F.when(_col(count) > 0, F.coalesce(exact + rest, exact, rest) / _col(count))
 
 
 def exact_mean(c: str | Column) -> Column:

@@ -35,6 +35,7 @@ from fleetpulse.functions.numeric import (
     int_div,
     mean_of,
     round_half_up,
+    total_of_sums,
 )
 from fleetpulse.functions.periods import (
     in_local_months,
@@ -200,7 +201,7 @@ def habits_from_days(days: DataFrame) -> DataFrame:
         F.min("dist_min").alias("dist_min"),
         F.sum(trip_secs).alias("trip_secs"),
         F.sum("accel_rows").alias("accel_rows"),
-        F.sum("speed_sum").alias("speed_sum"),
+        total_of_sums("speed_sum").alias("speed_sum"),
         F.sum("speed_n").alias("speed_n"),
     )
     matched = F.col("vehicle_id").isNotNull()

@@ -38,6 +38,7 @@ from fleetpulse.schemas import (
     lake_schema,
 )
 from fleetpulse.sinks.upsert import upsert
+from fleetpulse.sinks.versions import read_versioned
 from fleetpulse.sources.lake import Lake
 
 FEATURE_KEYS = ["vehicle_id", "analysis_date"]
@@ -293,8 +294,7 @@ def start_monthly(
         changed = batch.select(
             F.col("vehicle_id").alias("_v"), F.col("local_month").alias("_m")
         ).distinct()
-        stored = spark.read.schema(_day_table_schema(batch.schema)).parquet(days_path)
-        stored = stored.where(F.col("local_month").isin(months))
+        stored = read_versioned(spark, days_path, batch.schema, "local_month", months)
         cond = stored["vehicle_id"].eqNullSafe(changed["_v"]) & (stored["local_month"] == changed["_m"])
         affected = stored.join(changed, cond, "left_semi")
         upsert(spark, habits.habits_from_days(affected), habits_path, HABIT_KEYS, "analysis_month", HABITS, keep_null_keys=True)
@@ -303,13 +303,6 @@ def start_monthly(
     return _start(writer, paths, "monthly", available_now, interval)
 
 
-def _day_table_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [f for f in schema.fields if f.name != "local_month"]
-        + [f for f in schema.fields if f.name == "local_month"]
-    )
-
-
 # ---------------------------------------------------------------- watermarked daily counts
 
 LATE_COUNTS = T.StructType(
@@ -360,16 +353,13 @@ def start_late_watermark(
 
 def read_table(spark: SparkSession, paths: StreamPaths, name: str, schema: T.StructType) -> DataFrame:
     """An output table of a streaming job, columns in ``schema`` order."""
-    parts = {
-        "sudden_counts": ["local_date"],
-        "warning_events": ["event_date"],
-        "daily_features": ["analysis_date"],
-        "vehicle_score_daily": ["analysis_date"],
-        "driving_habit_monthly": ["analysis_month"],
-        "late_watermark_counts": ["local_date"],
-    }.get(name, [])
-    stored = T.StructType(
-        [f for f in schema.fields if f.name not in parts]
-        + [f for p in parts for f in schema.fields if f.name == p]
-    )
-    return spark.read.schema(stored).parquet(paths.table(name)).select(*schema.fieldNames())
+    partitions = {
+        "sudden_counts": "local_date",
+        "warning_events": "event_date",
+        "daily_features": "analysis_date",
+        "vehicle_score_daily": "analysis_date",
+        "driving_habit_monthly": "analysis_month",
+    }
+    if name in partitions:
+        return read_versioned(spark, paths.table(name), schema, partitions[name])
+    return spark.read.schema(schema).parquet(paths.table(name)).select(*schema.fieldNames())

@@ -13,6 +13,7 @@ from fleetpulse.functions.numeric import round_exact_half_even, round_half_up, r
 from fleetpulse.operators import daily, habits, scoring
 from fleetpulse.schemas import DAILY_SCORES, FEATURES, RAW_TABLES, lake_schema
 from fleetpulse.sinks.upsert import upsert
+from fleetpulse.sinks.versions import read_versioned
 from fleetpulse.sinks.warehouse import Warehouse
 from fleetpulse.sources.lake import Lake, write_landed_folders
 
@@ -177,7 +178,7 @@ def test_upsert_rules(spark, scratch_dir):
     upsert(spark, spark.createDataFrame([("a", d1, 1), ("b", d1, 1), ("a", d2, 2)], st), target, ["k", "d"], "d", st)
     res = upsert(spark, spark.createDataFrame([("a", d1, 9), (None, d1, 5)], st), target, ["k", "d"], "d", st)
     assert res.rejected == 1
-    read = lambda: sorted(tuple(r) for r in spark.read.schema("k string, v long, d date").parquet(target).select("k", "d", "v").collect())
+    read = lambda: sorted(tuple(r) for r in read_versioned(spark, target, st, "d").collect())
     assert read() == [("a", d1, 9), ("a", d2, 2), ("b", d1, 1)]
     before = read()
     upsert(spark, spark.createDataFrame([], st), target, ["k", "d"], "d", st)
