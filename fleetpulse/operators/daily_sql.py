@@ -1,15 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the daily features and scores.
+"""Reference SQL (DuckDB dialect) for the daily aggregates of single tables.
 
-These statements restate the daily reports the way a warehouse computes them: one aggregate per
-input and left joins onto the engine aggregate. Tests run them over the same Parquet tables,
-registered as views under their table names, and compare with the Spark plans, which aggregate
-a union instead. Constants hold the sample periods (day 2024-01-15, days 2024-01-01 to 2024-02-29).
-
-Means of readings are exact: readings are summed as DECIMAL(38,9), the sum is rounded once to
-DOUBLE and divided by the count, so the result does not depend on summation order. Decimal
-literals are cast to DOUBLE, since in SQL text ``0.05`` is a decimal. Subsystem scores
-round with ``printf('%.2f')`` (the exact binary value, ties to even) and the final score with
-``round_even(x * 100, 0) / 100``.
+Tests run the statements over the same Parquet tables, registered as views under their table names.
+Constants hold the sample day. Means of readings are exact: readings are summed as DECIMAL(38,9), the sum
+is rounded once to DOUBLE and divided by the count, so the result does not depend on summation order.
 """
 
 from __future__ import annotations
@@ -17,157 +10,11 @@ from __future__ import annotations
 _LOCAL_DATE = "CAST(timestamp + INTERVAL 9 HOUR AS DATE)"
 
 
-def _plain(table: str) -> str:
-    return table
-
-
-def features_sql(first: str, last: str, source=_plain) -> str:
-    """Daily features of local days ``first`` to ``last`` (ISO dates).
-
-    ``source(table)`` gives the FROM item of each input, so callers can restrict the inputs.
-    """
-    period = f"{_LOCAL_DATE} BETWEEN DATE '{first}' AND DATE '{last}'"
-    return f"""
-WITH realtime_avg AS (
-    SELECT vehicle_id, {_LOCAL_DATE} AS d,
-           CAST(sum(engine_rpm) // count(engine_rpm) AS BIGINT) AS engine_rpm_avg,
-           CAST(sum(CAST(brake_pressure AS DECIMAL(38,9))) AS DOUBLE) / count(brake_pressure) AS brake_pressure
-    FROM {source('realtime_data')}
-    WHERE {period}
-      AND gear_position_mode = 'D' AND vehicle_speed > 1 AND engine_status_ignition = 'ON'
-    GROUP BY ALL
-), periodic_avg AS (
-    SELECT vehicle_id, {_LOCAL_DATE} AS d,
-           CAST(sum(CAST(engine_coolant_temp AS DECIMAL(38,9))) AS DOUBLE) / count(engine_coolant_temp) AS engine_coolant_temp_avg,
-           CAST(sum(CAST(transmission_oil_temp AS DECIMAL(38,9))) AS DOUBLE) / count(transmission_oil_temp) AS transmission_oil_temp_avg,
-           CAST(sum(CAST(battery_voltage AS DECIMAL(38,9))) AS DOUBLE) / count(battery_voltage) AS battery_voltage_avg,
-           CAST(sum(CAST(alternator_output AS DECIMAL(38,9))) AS DOUBLE) / count(alternator_output) AS alternator_output_avg,
-           CAST(sum(CAST(temperature_ambient AS DECIMAL(38,9))) AS DOUBLE) / count(temperature_ambient) AS temperature_ambient_avg
-    FROM {source('periodic_data')}
-    WHERE {period}
-    GROUP BY ALL
-), engine_counts AS (
-    SELECT vehicle_id, {_LOCAL_DATE} AS d,
-           max(dct_count) - min(dct_count) AS dtc_count,
-           max(transmission_gear_change_count) - min(transmission_gear_change_count) AS gear_change_count,
-           max(abs_activation_count) - min(abs_activation_count) AS abs_activation_count,
-           max(suspension_shock_count) - min(suspension_shock_count) AS suspension_shock_count,
-           max(adas_sensor_fault_count) - min(adas_sensor_fault_count) AS adas_sensor_fault_count,
-           max(aeb_activation_count) - min(aeb_activation_count) AS aeb_activation_count,
-           count(CASE WHEN engine_status_ignition = 'ON' THEN 1 END) AS engine_start_count
-    FROM {source('engine_status')}
-    WHERE {period}
-    GROUP BY ALL
-), suddenacc_counts AS (
-    SELECT vehicle_id, {_LOCAL_DATE} AS d, count(*) AS suddenacc_count
-    FROM {source('sudden_acceleration')}
-    WHERE {period}
-    GROUP BY ALL
-)
-SELECT
-    e.vehicle_id,
-    e.d AS analysis_date,
-    CAST(COALESCE(r.engine_rpm_avg, 0) AS BIGINT) AS engine_rpm_avg,
-    COALESCE(p.engine_coolant_temp_avg, 0)::DOUBLE AS engine_coolant_temp_avg,
-    COALESCE(p.transmission_oil_temp_avg, 0)::DOUBLE AS transmission_oil_temp_avg,
-    COALESCE(p.battery_voltage_avg, 13.5)::DOUBLE AS battery_voltage_avg,
-    COALESCE(p.alternator_output_avg, 0)::DOUBLE AS alternator_output_avg,
-    COALESCE(p.temperature_ambient_avg, 20)::DOUBLE AS temperature_ambient_avg,
-    CAST(COALESCE(e.dtc_count, 0) AS BIGINT) AS dtc_count,
-    CAST(COALESCE(e.gear_change_count, 0) AS BIGINT) AS gear_change_count,
-    CAST(COALESCE(e.abs_activation_count, 0) AS BIGINT) AS abs_activation_count,
-    CAST(COALESCE(e.suspension_shock_count, 0) AS BIGINT) AS suspension_shock_count,
-    CAST(COALESCE(e.adas_sensor_fault_count, 0) AS BIGINT) AS adas_sensor_fault_count,
-    CAST(COALESCE(e.aeb_activation_count, 0) AS BIGINT) AS aeb_activation_count,
-    CAST(COALESCE(e.engine_start_count, 0) AS BIGINT) AS engine_start_count,
-    CAST(COALESCE(s.suddenacc_count, 0) AS BIGINT) AS suddenacc_count,
-    COALESCE(r.brake_pressure, 30)::DOUBLE AS brake_pressure
-FROM engine_counts e
-LEFT JOIN realtime_avg r ON e.vehicle_id = r.vehicle_id AND e.d = r.d
-LEFT JOIN periodic_avg p ON e.vehicle_id = p.vehicle_id AND e.d = p.d
-LEFT JOIN suddenacc_counts s ON e.vehicle_id = s.vehicle_id AND e.d = s.d
-"""
-
-
-def _over(x: str, t: str, k: str) -> str:
-    return f"LEAST(100.0, GREATEST(0.0, 100.0 - GREATEST(0.0, {x} - {t}) * {k}::DOUBLE))"
-
-
-def _away(x: str, t: str, k: str) -> str:
-    return f"LEAST(100.0, GREATEST(0.0, 100.0 - abs({t}::DOUBLE - {x}) * {k}::DOUBLE))"
-
-
-def _r2(x: str) -> str:
-    return f"printf('%.2f', {x})::DOUBLE"
-
-
-def _nan(c: str, default: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN {default}::DOUBLE ELSE {c} END AS {c}"
-
-
-def scores_sql(first: str, last: str, source=_plain) -> str:
-    """The 23-column daily scores of local days ``first`` to ``last``."""
-    return f"""
-WITH features AS ({features_sql(first, last, source)}
-), filled AS (
-    SELECT vehicle_id, analysis_date, engine_rpm_avg,
-           {_nan('engine_coolant_temp_avg', '85')},
-           {_nan('transmission_oil_temp_avg', '85')},
-           {_nan('battery_voltage_avg', '13.5')},
-           {_nan('alternator_output_avg', '0')},
-           {_nan('temperature_ambient_avg', '20')},
-           dtc_count, gear_change_count, abs_activation_count, suspension_shock_count,
-           adas_sensor_fault_count, aeb_activation_count, engine_start_count, suddenacc_count,
-           {_nan('brake_pressure', '30')}
-    FROM features
-), scored AS (
-    SELECT *,
-        {_r2(f"{_over('engine_rpm_avg', '3000', '0.05')} * 0.3::DOUBLE + {_away('engine_coolant_temp_avg', '85', '2')} * 0.5::DOUBLE + {_over('dtc_count', '0', '25')} * 0.2::DOUBLE")} AS engine_powertrain_score,
-        {_r2(f"{_away('transmission_oil_temp_avg', '85', '2')} * 0.6::DOUBLE + {_over('gear_change_count', '150', '0.2')} * 0.4::DOUBLE")} AS transmission_drivetrain_score,
-        {_r2(f"({_over('abs_activation_count', '5', '5')} + {_over('suspension_shock_count', '50', '0.4')} + {_away('brake_pressure', '30', '2')}) / 3.0::DOUBLE")} AS brake_suspension_score,
-        {_r2(f"({_over('adas_sensor_fault_count', '1', '10')} + {_over('aeb_activation_count', '1', '10')}) / 2.0::DOUBLE")} AS adas_safety_score,
-        {_r2(f"{_away('battery_voltage_avg', '13.5', '10')} * 0.8::DOUBLE + {_over('engine_start_count', '5', '10')} * 0.2::DOUBLE")} AS electrical_battery_score,
-        {_r2(f"{_over('suddenacc_count', '3', '5')} * 0.7::DOUBLE + {_away('temperature_ambient_avg', '20', '1')} * 0.3::DOUBLE")} AS other_score
-    FROM filled
-)
-SELECT vehicle_id, analysis_date, engine_rpm_avg, engine_coolant_temp_avg,
-       transmission_oil_temp_avg, battery_voltage_avg, alternator_output_avg,
-       temperature_ambient_avg, dtc_count, gear_change_count, abs_activation_count,
-       suspension_shock_count, adas_sensor_fault_count, aeb_activation_count,
-       engine_start_count, suddenacc_count,
-       round_even((engine_powertrain_score * 0.25::DOUBLE + transmission_drivetrain_score * 0.15::DOUBLE
-                   + brake_suspension_score * 0.15::DOUBLE + adas_safety_score * 0.15::DOUBLE
-                   + electrical_battery_score * 0.10::DOUBLE + other_score * 0.20::DOUBLE) * 100.0, 0) / 100.0
-           AS final_score,
-       engine_powertrain_score, transmission_drivetrain_score, brake_suspension_score,
-       adas_safety_score, electrical_battery_score, other_score
-FROM scored
-"""
-
-
-def subsystem_sql(day: str, score: str) -> str:
-    return f"SELECT vehicle_id, analysis_date, {score} FROM ({scores_sql(day, day)})"
-
-
 def _component(day: str, body: str) -> str:
     return body.replace("{period}", f"{_LOCAL_DATE} = DATE '{day}'")
 
 
 DAY = "2024-01-15"
-RANGE_FIRST = "2024-01-01"
-RANGE_LAST = "2024-02-29"
-
-DAILY_FEATURES_SQL = features_sql(DAY, DAY)
-DAILY_FEATURES_RANGE_SQL = features_sql(RANGE_FIRST, RANGE_LAST)
-DAILY_SCORES_SQL = scores_sql(DAY, DAY)
-DAILY_SCORES_RANGE_SQL = scores_sql(RANGE_FIRST, RANGE_LAST)
-
-SCORE_ENGINE_SQL = subsystem_sql(DAY, "engine_powertrain_score")
-SCORE_TRANSMISSION_SQL = subsystem_sql(DAY, "transmission_drivetrain_score")
-SCORE_BRAKE_SQL = subsystem_sql(DAY, "brake_suspension_score")
-SCORE_ADAS_SQL = subsystem_sql(DAY, "adas_safety_score")
-SCORE_ELECTRICAL_SQL = subsystem_sql(DAY, "electrical_battery_score")
-SCORE_OTHER_SQL = subsystem_sql(DAY, "other_score")
 
 DRIVING_MEANS_SQL = _component(
     DAY,

@@ -1,12 +1,13 @@
-"""Reference SQL (DuckDB dialect) for the score and habit reports and the event reports."""
+"""Reference SQL (DuckDB dialect) for the score, habit and event reports.
 
-from __future__ import annotations
+Reports on scores and habits are stated over two views that hold the library's own results: ``daily_scores``
+and ``driving_habits``, for all days and months of the sample range.
+"""
 
-from fleetpulse.operators.daily_sql import DAILY_SCORES_RANGE_SQL
-from fleetpulse.operators.habits_sql import MONTHLY_HABITS_RANGE_SQL
+from __future__ import annotations
 
-_SCORES = f"(SELECT * FROM ({DAILY_SCORES_RANGE_SQL}) WHERE vehicle_id IS NOT NULL)"
-_HABITS = f"(SELECT * FROM ({MONTHLY_HABITS_RANGE_SQL}) WHERE vehicle_id IS NOT NULL)"
+_SCORES = "(SELECT * FROM daily_scores WHERE vehicle_id IS NOT NULL)"
+_HABITS = "(SELECT * FROM driving_habits WHERE vehicle_id IS NOT NULL)"
 _SUBSYSTEMS = [
     "engine_powertrain_score",
     "transmission_drivetrain_score",

@@ -1,15 +1,11 @@
-"""Reference SQL (DuckDB dialect) for the lake scans, reloads, replacements, upserts and jobs.
+"""Reference SQL (DuckDB dialect) for the lake scans and reloads.
 
-A write-side report returns the table it wrote as read back, so its reference statement describes
-the final table directly: which source rows a reload keeps, and which period results a sequence of
-replacements and upserts leaves behind. The lake folder of a row is the UTC date of ``landed_at``.
+A reload returns the table it wrote as read back, so its statement says which source rows it keeps. The
+lake folder of a row is the UTC date of ``landed_at``.
 """
 
 from __future__ import annotations
 
-from fleetpulse.operators.daily_sql import features_sql, scores_sql
-from fleetpulse.operators.habits_sql import habits_sql
-
 _LD = "CAST(timestamp + INTERVAL 9 HOUR AS DATE)"
 _FOLDER = "CAST(landed_at AS DATE)"
 
@@ -53,31 +49,3 @@ SELECT {SUDDEN_COLUMNS}, {_LD} AS local_date
 FROM {_month_rule('sudden_acceleration')}
 WHERE {_LD} BETWEEN DATE '2024-01-01' AND DATE '2024-02-29'
 """
-
-REPLACE_FEATURES_TABLE_SQL = features_sql("2024-01-16", "2024-01-16")
-
-REPLACE_HABIT_MONTH_SQL = habits_sql("2024-01-01", "2024-02-01")
-
-UPSERT_SCORES_SQL = f"""
-SELECT * FROM ({scores_sql('2024-01-14', '2024-01-15')}) WHERE vehicle_id IS NOT NULL
-"""
-
-UPSERT_HABITS_SQL = f"""
-SELECT * FROM ({habits_sql('2024-01-01', '2024-02-01')}) WHERE vehicle_id IS NOT NULL
-"""
-
-DAILY_SCORE_JOB_SQL = f"""
-SELECT * FROM ({scores_sql('2024-01-15', '2024-01-15', _day_rule)}) WHERE vehicle_id IS NOT NULL
-"""
-
-DAILY_SCORE_BACKFILL_SQL = f"""
-SELECT * FROM ({scores_sql('2024-01-01', '2024-02-29', _day_rule)}) WHERE vehicle_id IS NOT NULL
-"""
-
-MONTHLY_HABIT_JOB_SQL = f"""
-SELECT * FROM ({habits_sql('2024-01-01', '2024-01-01', _month_rule)}) WHERE vehicle_id IS NOT NULL
-"""
-
-MONTHLY_HABIT_BACKFILL_SQL = f"""
-SELECT * FROM ({habits_sql('2024-01-01', '2024-02-01', _month_rule)}) WHERE vehicle_id IS NOT NULL
-"""

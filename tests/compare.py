@@ -19,11 +19,13 @@ TABLES = [
 ]
 
 
-def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck(data_dir: str, sql: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
@@ -59,9 +61,17 @@ def same_rows(cols, got, want, rel=1e-9):
     return len(got)
 
 
-def assert_same(df, data_dir: str, sql: str, rel: float = 1e-9) -> int:
-    """Spark ``df`` and DuckDB ``sql`` hold the same multiset of rows (numbers within ``rel``)."""
+def assert_equal(df, other, rel: float = 1e-9) -> int:
+    """Two DataFrames hold the same columns and the same multiset of rows (numbers within ``rel``)."""
+    (cols, got), (wcols, want) = spark_rows(df), spark_rows(other)
+    assert wcols == cols, (wcols, cols)
+    return same_rows(cols, got, want, rel)
+
+
+def assert_same(df, data_dir: str, sql: str, rel: float = 1e-9, views: dict[str, str] | None = None) -> int:
+    """Spark ``df`` and DuckDB ``sql`` hold the same multiset of rows (numbers within ``rel``). ``views`` adds
+    views over Parquet folders to those of the sample tables."""
     cols, got = spark_rows(df)
-    wcols, want = duck(data_dir, sql)
+    wcols, want = duck(data_dir, sql, views)
     assert wcols == cols, (wcols, cols)
     return same_rows(cols, got, want, rel)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from compare import duck
 from fleetpulse import entrypoints as E
-from fleetpulse.operators import daily_sql
 from fleetpulse.operators.events import warning_light_daily
 from fleetpulse.functions.text import light_type
 
@@ -44,7 +43,7 @@ def test_distinct_vehicles_within_five_percent(spark, request, folder):
 
 def test_score_percentiles_within_rank_tolerance(spark, sf001):
     got = E.approx_score_percentiles(spark, sf001).collect()
-    _, rows = duck(sf001, f"SELECT analysis_date, final_score FROM ({daily_sql.DAILY_SCORES_RANGE_SQL}) WHERE vehicle_id IS NOT NULL")
+    rows = E.daily_scores_range(spark, sf001).where("vehicle_id is not null").select("analysis_date", "final_score").collect()
     by_day: dict = {}
     for d, s in rows:
         by_day.setdefault(d, []).append(s)

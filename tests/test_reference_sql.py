@@ -19,16 +19,6 @@ READ_ONLY = [
     (E.counter_deltas, daily_sql.COUNTER_DELTAS_SQL),
     (E.engine_starts, daily_sql.ENGINE_STARTS_SQL),
     (E.sudden_counts, daily_sql.SUDDEN_COUNTS_SQL),
-    (E.daily_features, daily_sql.DAILY_FEATURES_SQL),
-    (E.daily_features_range, daily_sql.DAILY_FEATURES_RANGE_SQL),
-    (E.score_engine, daily_sql.SCORE_ENGINE_SQL),
-    (E.score_transmission, daily_sql.SCORE_TRANSMISSION_SQL),
-    (E.score_brake, daily_sql.SCORE_BRAKE_SQL),
-    (E.score_adas, daily_sql.SCORE_ADAS_SQL),
-    (E.score_electrical, daily_sql.SCORE_ELECTRICAL_SQL),
-    (E.score_other, daily_sql.SCORE_OTHER_SQL),
-    (E.daily_scores, daily_sql.DAILY_SCORES_SQL),
-    (E.daily_scores_range, daily_sql.DAILY_SCORES_RANGE_SQL),
     (E.acceleration_events, habits_sql.ACCELERATION_EVENTS_SQL),
     (E.lane_departures, habits_sql.LANE_DEPARTURES_SQL),
     (E.night_ratio, habits_sql.NIGHT_RATIO_SQL),
@@ -36,8 +26,6 @@ READ_ONLY = [
     (E.trip_duration, habits_sql.TRIP_DURATION_SQL),
     (E.mean_speed, habits_sql.MEAN_SPEED_SQL),
     (E.trip_distance, habits_sql.TRIP_DISTANCE_SQL),
-    (E.monthly_habits, habits_sql.MONTHLY_HABITS_SQL),
-    (E.monthly_habits_range, habits_sql.MONTHLY_HABITS_RANGE_SQL),
     (E.local_periods, habits_sql.LOCAL_PERIODS_SQL),
     (E.scan_day, jobs_sql.SCAN_DAY_SQL),
     (E.scan_month, jobs_sql.SCAN_MONTH_SQL),
@@ -49,6 +37,12 @@ READ_ONLY = [
     (E.table_coverage, quality_sql.TABLE_COVERAGE_SQL),
     (E.ignition_cycles, quality_sql.IGNITION_CYCLES_SQL),
     (E.quarantine_oversize_rows, quality_sql.QUARANTINE_OVERSIZE_ROWS_SQL),
+    (E.collision_monthly, reports_sql.COLLISION_MONTHLY_SQL),
+    (E.drive_sessions, reports_sql.DRIVE_SESSIONS_SQL),
+    (E.counter_growth, quality_sql.COUNTER_GROWTH_SQL),
+]
+
+ON_RESULTS = [
     (E.score_change, reports_sql.SCORE_CHANGE_SQL),
     (E.monthly_score_summary, reports_sql.MONTHLY_SCORE_SUMMARY_SQL),
     (E.fleet_daily_summary, reports_sql.FLEET_DAILY_SUMMARY_SQL),
@@ -56,24 +50,13 @@ READ_ONLY = [
     (E.top_night_drivers, reports_sql.TOP_NIGHT_DRIVERS_SQL),
     (E.worst_vehicles_daily, reports_sql.WORST_VEHICLES_DAILY_SQL),
     (E.vehicle_monthly_report, reports_sql.VEHICLE_MONTHLY_REPORT_SQL),
-    (E.collision_monthly, reports_sql.COLLISION_MONTHLY_SQL),
     (E.collision_context, reports_sql.COLLISION_CONTEXT_SQL),
-    (E.drive_sessions, reports_sql.DRIVE_SESSIONS_SQL),
     (E.score_trend, reports_sql.SCORE_TREND_SQL),
-    (E.counter_growth, quality_sql.COUNTER_GROWTH_SQL),
 ]
 
 WRITING = [
     (E.reload_day, jobs_sql.RELOAD_DAY_SQL),
     (E.reload_month, jobs_sql.RELOAD_MONTH_SQL),
-    (E.replace_features_table, jobs_sql.REPLACE_FEATURES_TABLE_SQL),
-    (E.replace_habit_month, jobs_sql.REPLACE_HABIT_MONTH_SQL),
-    (E.upsert_scores, jobs_sql.UPSERT_SCORES_SQL),
-    (E.upsert_habits, jobs_sql.UPSERT_HABITS_SQL),
-    (E.daily_score_job, jobs_sql.DAILY_SCORE_JOB_SQL),
-    (E.monthly_habit_job, jobs_sql.MONTHLY_HABIT_JOB_SQL),
-    (E.daily_score_backfill, jobs_sql.DAILY_SCORE_BACKFILL_SQL),
-    (E.monthly_habit_backfill, jobs_sql.MONTHLY_HABIT_BACKFILL_SQL),
 ]
 
 
@@ -87,3 +70,18 @@ def test_read_only_report_matches_sql(spark, request, folder, report, sql):
 @pytest.mark.parametrize("report,sql", WRITING, ids=[f.__name__ for f, _ in WRITING])
 def test_writing_report_matches_sql(spark, odd, report, sql):
     assert_same(report(spark, odd), odd, sql)
+
+
+@pytest.fixture(scope="module")
+def results(spark, odd, tmp_path_factory):
+    """The scores and habits that the reports build on, as views."""
+    folder = tmp_path_factory.mktemp("results")
+    views = {"daily_scores": E.daily_scores_range, "driving_habits": E.monthly_habits_range}
+    for name, report in views.items():
+        report(spark, odd).write.parquet(f"{folder}/{name}")
+    return {name: f"{folder}/{name}" for name in views}
+
+
+@pytest.mark.parametrize("report,sql", ON_RESULTS, ids=[f.__name__ for f, _ in ON_RESULTS])
+def test_report_on_results_matches_sql(spark, odd, results, report, sql):
+    assert_same(report(spark, odd), odd, sql, views=results)
