@@ -431,8 +431,18 @@ def ignition_cycles(
 
 
 def quarantine_oversize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored value longer than its declared size in UTF-8 bytes, one row per (row, column)."""
-    return quality.quarantine_oversize_rows(_named(spark, data_dir, RAW_NAMES))
+    """Load all six tables into a fresh warehouse without the rows that hold a string beyond its declared
+    size in UTF-8 bytes, and return the quarantine: one row per such value."""
+    wh = _warehouse(spark, "quarantine")
+    for name, rows in _named(spark, data_dir, RAW_NAMES).items():
+        wh.load_all(name, rows)
+    return wh.read_quarantine().select("table_name", "vehicle_id", "timestamp", "landed_at", "column_name", "byte_length")
+
+
+def unit_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, the readings at which every engine counter drops at once, with the values before and after."""
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return quality.unit_replacements(es)
 
 
 # ---------------------------------------------------------------- score and habit reports
@@ -568,10 +578,25 @@ def warning_light_forecast(spark: SparkSession, data_dir: str, light: str = "BAT
 # ---------------------------------------------------------------- trends and reset-aware growth
 
 
+def _stored_days(engine: DataFrame, reset_clocks: bool = False) -> tuple[dt.date, dt.date]:
+    """First and last local day with engine rows. Readings of units with a reset clock, dated 1970-01-01,
+    count only if asked for."""
+    rows = engine if reset_clocks else engine.where("timestamp >= timestamp_ntz'1970-01-02'")
+    first, last = rows.agg(F.min(periods.local_date()), F.max(periods.local_date())).first()
+    return (first, last) if first else (RANGE_FIRST_DAY, RANGE_FIRST_DAY)
+
+
+def fleet_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day with scored vehicles, the fleet's mean subsystem scores and their trailing 28-day means."""
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return reports.fleet_score_drift(daily_scores_range(spark, data_dir, *_stored_days(es, reset_clocks=True)))
+
+
 def score_trend(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFrame:
-    """Per vehicle, the least-squares slope of the final score over its scored days in the sample
-    range (points per day), to flag vehicles whose health is drifting down."""
-    return reports.score_trend(daily_scores_range(spark, data_dir), min_days)
+    """Per vehicle, the least-squares slope of the final score over all its scored
+    days (points per day), to flag vehicles whose health is drifting down."""
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return reports.score_trend(daily_scores_range(spark, data_dir, *_stored_days(es)), min_days)
 
 
 def counter_growth(

@@ -223,7 +223,7 @@ def drive_sessions(realtime: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     per_ts = rows.groupBy("vehicle_id", "timestamp").agg(
         F.count(F.lit(1)).alias("samples"), F.max("vehicle_speed").alias("max_speed")
     )
-    width = bucket_width(per_ts, ["vehicle_id"], "timestamp")
+    width = bucket_width(rows, ["vehicle_id"], "timestamp")
     seq = with_previous(per_ts, ["vehicle_id"], "timestamp", ["timestamp"], bucket_seconds=width)
     gap_us = epoch_micros("timestamp") - epoch_micros("prev_timestamp")
     starts = seq.withColumn(

@@ -12,14 +12,16 @@ buckets (:mod:`fleetpulse.operators.sequences`), so a hot id never lands in a si
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.periods import in_local_days, landing_date, local_date
 from fleetpulse.functions.text import canonical_vehicle_id, utf8_length
 from fleetpulse.operators.daily import ignition_on
-from fleetpulse.operators.sequences import with_previous
+from fleetpulse.operators.sequences import bucket_width, with_previous
 from fleetpulse.schemas import DECLARED_LENGTHS, ENGINE_COUNTERS, LANDED_AT, RAW_TABLES
 
 
@@ -76,30 +78,50 @@ def late_rows_by_day(tables: dict[str, DataFrame], first: dt.date, last: dt.date
     return _union_all(frames)
 
 
-def counter_readings(engine: DataFrame) -> DataFrame:
-    """Engine counters in long form: vehicle_id, counter_name, timestamp, value (non-NULL)."""
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("counter_name"), F.col(c).alias("value")) for c in ENGINE_COUNTERS])
-    )
+def _counter_rows(engine: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and distinct timestamp with the lowest (``lo_``) and highest (``hi_``) value of each
+    engine counter, and the highest of the latest earlier reading that has one (``prev_hi_``)."""
     rows = engine.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-    long = rows.select("vehicle_id", "timestamp", stacked.alias("c")).select(
-        "vehicle_id", "timestamp", "c.counter_name", "c.value"
-    )
-    return long.where(F.col("value").isNotNull())
+    ends = [f(c).alias(f"{name}_{c}") for c in ENGINE_COUNTERS for name, f in (("lo", F.min), ("hi", F.max))]
+    readings = rows.groupBy(*keys, "timestamp").agg(*ends)
+    width = bucket_width(rows, keys, "timestamp")
+    return with_previous(readings, keys, "timestamp", [f"hi_{c}" for c in ENGINE_COUNTERS], bucket_seconds=width, skip_nulls=True)
+
+
+def _went_back(counter: str) -> Column:
+    return F.col(f"lo_{counter}") < F.col(f"prev_hi_{counter}")
 
 
 def counter_resets(engine: DataFrame) -> DataFrame:
     """Per vehicle and counter, how often the counter goes backwards between distinct readings.
 
     A reset happens at timestamp t when the smallest value at t is below the largest value at the
-    previous distinct timestamp.
+    previous distinct timestamp that has one.
+    """
+    rows = _counter_rows(engine, ["vehicle_id"])
+    counts = rows.groupBy("vehicle_id").agg(*[F.count_if(_went_back(c)).alias(c) for c in ENGINE_COUNTERS])
+    return counts.unpivot("vehicle_id", ENGINE_COUNTERS, "counter_name", "reset_count").where("reset_count > 0")
+
+
+def unit_replacements(engine: DataFrame) -> DataFrame:
+    """Readings at which every engine counter drops at once, as after the control unit was replaced.
+
+    Counters are compared between neighbouring distinct timestamps of a vehicle, the largest value before
+    with the smallest after, where both exist and the one before is above 0. Readings of 1970-01-01 come
+    from reset clocks and are left out. Returns the values before and after of all counters.
     """
-    per_ts = counter_readings(engine).groupBy("vehicle_id", "counter_name", "timestamp").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi")
+    rows = engine.where("vehicle_id is not null and timestamp is not null and to_date(timestamp) != date'1970-01-01'")
+    ends = [f(c).alias(f"{name}_{c}") for c in ENGINE_COUNTERS for name, f in (("lo", F.min), ("hi", F.max))]
+    readings = rows.groupBy("vehicle_id", "timestamp").agg(*ends)
+    width = bucket_width(rows, ["vehicle_id"], "timestamp")
+    readings = with_previous(readings, ["vehicle_id"], "timestamp", ["timestamp", *(f"hi_{c}" for c in ENGINE_COUNTERS)], bucket_seconds=width)
+    dropped = [F.when(F.col(f"prev_hi_{c}") > 0, _went_back(c)) for c in ENGINE_COUNTERS]
+    some = F.coalesce(*dropped).isNotNull()
+    every = reduce(and_, [F.coalesce(d, F.lit(True)) for d in dropped])
+    values = [x for c in ENGINE_COUNTERS for x in (F.col(f"prev_hi_{c}").alias(f"{c}_before"), F.col(f"lo_{c}").alias(f"{c}_after"))]
+    return readings.where(some & every).select(
+        "vehicle_id", F.col("timestamp").alias("replaced_at"), F.col("prev_timestamp").alias("previous_at"), *values
     )
-    seq = with_previous(per_ts, ["vehicle_id", "counter_name"], "timestamp", ["hi"])
-    resets = seq.where(F.col("prev_hi").isNotNull() & (F.col("lo") < F.col("prev_hi")))
-    return resets.groupBy("vehicle_id", "counter_name").agg(F.count(F.lit(1)).alias("reset_count"))
 
 
 def id_variants(tables: dict[str, DataFrame]) -> DataFrame:
@@ -160,7 +182,8 @@ def ignition_cycles(engine: DataFrame, first: dt.date, last: dt.date) -> DataFra
     per_ts = rows.groupBy("vehicle_id", "local_date", "timestamp").agg(
         F.count_if(ignition_on()).alias("on_rows"),
     ).withColumn("any_on", F.col("on_rows") > 0)
-    seq = with_previous(per_ts, ["vehicle_id", "local_date"], "timestamp", ["any_on"])
+    width = bucket_width(rows, ["vehicle_id", "local_date"], "timestamp")
+    seq = with_previous(per_ts, ["vehicle_id", "local_date"], "timestamp", ["any_on"], bucket_seconds=width)
     switch_on = F.col("any_on") & (F.col("prev_any_on").isNull() | ~F.col("prev_any_on"))
     return seq.groupBy("vehicle_id", "local_date").agg(
         F.sum("on_rows").cast("long").alias("on_rows"),
@@ -215,15 +238,16 @@ def counter_growth(engine: DataFrame, first: dt.date, last: dt.date) -> DataFram
     sequence helper, so the placeholder id's many devices never meet in one task.
     """
     rows = engine.where(in_local_days(first, last)).withColumn("local_date", local_date())
-    per_ts = counter_readings(rows).withColumn("local_date", local_date())
-    per_ts = per_ts.groupBy("vehicle_id", "counter_name", "local_date", "timestamp").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi")
-    )
-    seq = with_previous(per_ts, ["vehicle_id", "counter_name", "local_date"], "timestamp", ["hi"])
-    forward = F.col("prev_hi").isNotNull() & (F.col("hi") > F.col("prev_hi"))
-    step = F.when(forward, F.col("hi") - F.col("prev_hi"))
-    return seq.groupBy("vehicle_id", "local_date", "counter_name").agg(
-        (F.max("hi") - F.min("lo")).alias("max_minus_min"),
-        F.coalesce(F.sum(step), F.lit(0)).cast("long").alias("forward_growth"),
-        F.count_if(F.col("prev_hi").isNotNull() & (F.col("lo") < F.col("prev_hi"))).alias("resets"),
-    )
+    seq = _counter_rows(rows, ["vehicle_id", "local_date"])
+
+    def measures(c: str) -> Column:
+        step = F.col(f"hi_{c}") - F.col(f"prev_hi_{c}")
+        return F.struct(
+            F.lit(c).alias("counter_name"),
+            (F.max(f"hi_{c}") - F.min(f"lo_{c}")).alias("max_minus_min"),
+            F.coalesce(F.sum(F.when(step > 0, step)), F.lit(0)).cast("long").alias("forward_growth"),
+            F.count_if(_went_back(c)).alias("resets"),
+        )
+
+    growth = seq.groupBy("vehicle_id", "local_date").agg(F.array(*map(measures, ENGINE_COUNTERS)).alias("counters"))
+    return growth.select("vehicle_id", "local_date", F.inline("counters")).where("max_minus_min is not null")

@@ -159,3 +159,13 @@ def score_trend(scores: DataFrame, min_days: int = 5) -> DataFrame:
         "min_final_score",
         "max_final_score",
     )
+
+
+def fleet_score_drift(scores: DataFrame, days: int = 28) -> DataFrame:
+    """Per day, the fleet's mean subsystem scores next to the mean of the daily means over the days with
+    scores among the ``days`` before it. A jump on one day points at the data or the scoring, not at the
+    vehicles. The window runs over one row per day."""
+    daily = scores.where("vehicle_id is not null").groupBy("analysis_date").agg(*[F.avg(c).alias(f"avg_{c}") for c in SUBSYSTEM_SCORES])
+    before = Window.orderBy(F.unix_date("analysis_date")).rangeBetween(-days, -1)
+    pairs = [x for c in SUBSYSTEM_SCORES for x in (F.col(f"avg_{c}"), F.avg(f"avg_{c}").over(before).alias(f"trailing_{c}"))]
+    return daily.select("analysis_date", F.count("*").over(before).alias("trailing_days"), *pairs)

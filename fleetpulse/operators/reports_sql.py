@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the score, habit and event reports.
 
 Reports on scores and habits are stated over two views that hold the library's own results: ``daily_scores``
-and ``driving_habits``, for all days and months of the sample range.
+and ``driving_habits``, for all days and months of the sample range. ``all_daily_scores`` has every stored day.
 """
 
 from __future__ import annotations
@@ -125,11 +125,11 @@ SELECT vehicle_id, min(timestamp) AS session_start, max(timestamp) AS session_en
 FROM numbered GROUP BY vehicle_id, sid
 """
 
-SCORE_TREND_SQL = f"""
+SCORE_TREND_SQL = """
 WITH pts AS (
     SELECT vehicle_id, final_score AS y,
            CAST(analysis_date - min(analysis_date) OVER (PARTITION BY vehicle_id) AS DOUBLE) AS x
-    FROM {_SCORES}
+    FROM all_daily_scores WHERE vehicle_id IS NOT NULL
 )
 SELECT vehicle_id, count(*) AS days_scored, regr_slope(y, x) AS score_slope_per_day,
        avg(y) AS avg_final_score, min(y) AS min_final_score, max(y) AS max_final_score

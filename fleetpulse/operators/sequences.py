@@ -80,32 +80,41 @@ def with_previous(
     bucket_seconds: int | Column | None = None,
     bucket_col: str = "_bucket",
     max_bucket_rows: int = MAX_BUCKET_ROWS,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """Add ``prev_<v>`` for each of ``values``: the value on the previous row of the same key in
     ``order`` order, NULL on a key's first row. Adds ``is_first`` (no previous row).
 
     ``bucket_seconds`` fixes the bucket width (seconds, or a column such as the result of
-    :func:`bucket_width`); by default it adapts per key (see module notes).
+    :func:`bucket_width`); by default it adapts per key (see module notes). With ``skip_nulls`` each
+    value comes from the latest earlier row on which it is not NULL.
     """
     b = bucket_col
     with_b = _bucketed(df, keys, order, bucket_seconds, max_bucket_rows, b)
     w_in = Window.partitionBy(*keys, b).orderBy(order)
     inner = with_b.withColumn("_rn", F.row_number().over(w_in))
-    for v in values:
-        inner = inner.withColumn(f"_in_prev_{v}", F.lag(v).over(w_in))
+    earlier = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_in_prev_{v}": F.last(v, True).over(earlier) if skip_nulls else F.lag(v).over(w_in) for v in values}
+    inner = inner.withColumns(before)
 
     # The summary aggregates the windowed rows, which are already partitioned by (key, bucket),
     # so it needs no shuffle of its own; only the small per-bucket table moves.
-    last = F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), F.col(order))
-    summary = inner.groupBy(*keys, b).agg(last.alias("_last"))
     w_b = Window.partitionBy(*keys).orderBy(b)
-    summary = summary.select(*keys, b, F.lag("_last").over(w_b).alias("_carry"))
+    if skip_nulls:
+        lasts = [F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values]
+        upto = w_b.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*[F.last(v, True).over(upto).alias(v) for v in values])
+        carry = F.when(F.row_number().over(w_b) > 1, carried)
+        summary = inner.groupBy(*keys, b).agg(*lasts).select(*keys, b, carry.alias("_carry"))
+    else:
+        last = F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), F.col(order))
+        summary = inner.groupBy(*keys, b).agg(last.alias("_last"))
+        summary = summary.select(*keys, b, F.lag("_last").over(w_b).alias("_carry"))
     out = inner.join(summary, on=[*keys, b], how="left")
     for v in values:
-        out = out.withColumn(
-            f"prev_{v}",
-            F.when(F.col("_rn") == 1, F.col(f"_carry.{v}")).otherwise(F.col(f"_in_prev_{v}")),
-        )
+        own = F.col(f"_in_prev_{v}")
+        reach = own.isNull() if skip_nulls else F.col("_rn") == 1
+        out = out.withColumn(f"prev_{v}", F.when(reach, F.col(f"_carry.{v}")).otherwise(own))
     out = out.withColumn("is_first", (F.col("_rn") == 1) & F.col("_carry").isNull())
     drop = ["_rn", "_carry", b] + [f"_in_prev_{v}" for v in values]
     return out.drop(*drop)

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file, or a folder's list of files, last changed (0 if it does not exist)."""
+    p, fs = _fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> bool:
     """Create ``path`` (and parents) if absent; return whether it was created."""
     p, fs = _fs(spark, path)

@@ -15,9 +15,9 @@ columns followed by ``landed_at`` when the source has it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +30,7 @@ from fleetpulse.functions.periods import (
     ts_literal,
 )
 from fleetpulse.schemas import LAKE_PREFIXES, LANDED_AT, RAW_TABLES, lake_schema
+from fleetpulse.sinks.files import exists
 from fleetpulse.sources.raw import conform, read_raw, table_path
 
 
@@ -37,6 +38,8 @@ class MissingFolder(FileNotFoundError):
     """A lake folder a reload depends on has not been delivered."""
 
 
+EVENT_TABLES = {"sudden_acceleration", "collision", "warning_light"}
+
 _FOLDER_COLUMNS = [
     T.StructField("year", T.IntegerType(), True),
     T.StructField("month", T.IntegerType(), True),
@@ -64,11 +67,18 @@ class Lake:
         y, m, d = folder_parts(day)
         return f"{self.dataset_path(table)}/year={y}/month={m}/day={d}"
 
-    def _read(self, table: str) -> DataFrame:
-        if self.layout == "folders":
-            schema = T.StructType(lake_schema(table).fields + _FOLDER_COLUMNS)
-            return self.spark.read.schema(schema).parquet(self.dataset_path(table))
-        return read_raw(self.spark, self.root, table)
+    def _read_folders(self, table: str, first: dt.date, last: dt.date) -> DataFrame:
+        """Rows of the delivered folders of some days. Only these are listed, and the schema that their
+        files really have is checked, a file of each."""
+        days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+        paths = [p for p in (self.folder_path(table, d) for d in days) if exists(self.spark, p)]
+        schema = T.StructType(lake_schema(table).fields + _FOLDER_COLUMNS)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        with ThreadPoolExecutor(8) as pool:
+            for found in pool.map(lambda p: self.spark.read.parquet(p), paths):
+                conform(found, lake_schema(table))
+        return self.spark.read.schema(schema).option("basePath", self.dataset_path(table)).parquet(*paths)
 
     def scan_days(
         self, table: str, first: dt.date, last: dt.date, *, with_folder: bool = False
@@ -77,12 +87,12 @@ class Lake:
 
         ``with_folder=True`` adds ``folder_date``, the date of the folder each row was read from.
         """
-        df = self._read(table)
         if self.layout == "folders":
-            df = df.where(folder_date().between(F.lit(first), F.lit(last)))
+            df = self._read_folders(table, first, last)
             folder = folder_date()
             has_landed = True
         else:
+            df = read_raw(self.spark, self.root, table)
             has_landed = LANDED_AT in df.columns
             lo = dt.datetime.combine(first, dt.time())
             hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
@@ -101,14 +111,15 @@ class Lake:
         m = month_start(month)
         return self.scan_days(table, m, month_end(m))
 
-    def require_folder(self, table: str, day: dt.date) -> None:
-        """Fail when the folder of ``day`` is absent, so a late delivery cannot empty a reload."""
-        if self.layout != "folders":
+    def require_folders(self, table: str, first: dt.date, last: dt.date) -> None:
+        """Fail when the folder of a day is absent, so a late delivery cannot empty a reload. Tables of rare
+        events have days without any, and so without a folder."""
+        if self.layout != "folders" or table in EVENT_TABLES:
             return
-        try:
-            self.spark.read.schema(lake_schema(table)).parquet(self.folder_path(table, day))
-        except AnalysisException as exc:
-            raise MissingFolder(self.folder_path(table, day)) from exc
+        for k in range((last - first).days + 1):
+            path = self.folder_path(table, first + dt.timedelta(days=k))
+            if not exists(self.spark, path):
+                raise MissingFolder(path)
 
 
 def write_landed_folders(df: DataFrame, dataset_path: str, mode: str = "append") -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetpulse.schemas import LANDED_AT, lake_schema
+from fleetpulse.sinks.files import changed_at
 
 
 class SchemaMismatch(ValueError):
@@ -45,9 +46,9 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-# Sources whose file schema has been checked in this session; later reads pass the declared
-# schema instead of inferring it from file footers again.
-_CHECKED: set[tuple[str, str]] = set()
+# Sources whose file schema has been checked in this session, as they were then; later reads pass the
+# declared schema instead of inferring it from file footers again.
+_CHECKED: set[tuple[str, str, int]] = set()
 
 
 def read_raw(
@@ -55,7 +56,7 @@ def read_raw(
 ) -> DataFrame:
     """A raw table with its landing time: the declared columns, then ``landed_at``."""
     path = table_path(data_dir, table)
-    key = (spark.sparkContext.applicationId, path)
+    key = (spark.sparkContext.applicationId, path, changed_at(spark, path))
     if key in _CHECKED and not positional:
         return spark.read.schema(lake_schema(table)).parquet(path)
     df = conform(spark.read.parquet(path), lake_schema(table), positional=positional)

@@ -6,6 +6,8 @@ the ``odd`` folder adds more NULLs, repeats and repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from compare import assert_same
@@ -76,7 +78,8 @@ def test_writing_report_matches_sql(spark, odd, report, sql):
 def results(spark, odd, tmp_path_factory):
     """The scores and habits that the reports build on, as views."""
     folder = tmp_path_factory.mktemp("results")
-    views = {"daily_scores": E.daily_scores_range, "driving_habits": E.monthly_habits_range}
+    every_day = lambda s, d: E.daily_scores_range(s, d, dt.date(1970, 1, 2), dt.date(2024, 12, 31))
+    views = {"daily_scores": E.daily_scores_range, "driving_habits": E.monthly_habits_range, "all_daily_scores": every_day}
     for name, report in views.items():
         report(spark, odd).write.parquet(f"{folder}/{name}")
     return {name: f"{folder}/{name}" for name in views}
