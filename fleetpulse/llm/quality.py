@@ -135,8 +135,9 @@ def quality_report(documents: DataFrame) -> DataFrame:
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The documents that are kept, without template lines, with the columns of ``documents``."""
-    good = quality_report(documents).where("kept")
-    return good.select(*(F.col("left_text").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns))
+    row = F.struct(*(F.col("left_text" if c == "text" else f"document.`{c}`").alias(c) for c in documents.columns))
+    # A plain filter would be pushed down together with copies of every measure it depends on.
+    return quality_report(documents).select(F.inline(F.when(F.col("kept"), F.array(row))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
