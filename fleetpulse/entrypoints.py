@@ -549,8 +549,10 @@ def approx_speed_quantiles(
 
 
 def habit_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Driving-style segment of each vehicle-month of the sample range (k-means on habits)."""
-    rows, _ = segments.habit_segments(monthly_habits_range(spark, data_dir), k=k)
+    """Driving-style segment of each vehicle-month (k-means on habits)."""
+    (es,) = _tables(spark, data_dir, "engine_status")
+    first, last = _stored_days(es)
+    rows, _ = segments.habit_segments(monthly_habits_range(spark, data_dir, first, last), k=k)
     return rows.drop("scaled")
 
 
@@ -569,10 +571,12 @@ def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.sensor_anomalies(p)
 
 
-def warning_light_forecast(spark: SparkSession, data_dir: str, light: str = "BATTERY") -> DataFrame:
-    """Daily probability that each vehicle lights ``light`` within the next three days."""
+def warning_light_forecast(spark: SparkSession, data_dir: str, light: str = "BATTERY", days: int = 30) -> DataFrame:
+    """Daily probability that each vehicle lights ``light`` within the next three days, over the last ``days``
+    stored days, learnt from those before."""
     p, e, w = _tables(spark, data_dir, "periodic_data", "engine_status", "warning_light")
-    return warning_forecast.warning_light_forecast(p, e, w, light)
+    _, last = _stored_days(e)
+    return warning_forecast.warning_light_forecast(p, e, w, light, split=last - dt.timedelta(days=days), last=last)
 
 
 # ---------------------------------------------------------------- trends and reset-aware growth

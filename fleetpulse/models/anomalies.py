@@ -32,71 +32,45 @@ MAD_TO_SIGMA = 1.4826
 QUANTILE_ACCURACY = 1_000
 
 
-def _long(periodic: DataFrame) -> DataFrame:
-    running = F.coalesce(F.col("alternator_output") > 0, F.lit(False))
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(s).cast("double").alias("value")) for s in SENSORS])
-    )
-    rows = periodic.where(F.col("timestamp").isNotNull()).select(
-        "vehicle_id", "timestamp", running.alias("running"), stacked.alias("r")
-    )
-    return rows.select("vehicle_id", "timestamp", "running", "r.sensor", "r.value").where(
-        F.col("value").isNotNull() & ~F.isnan("value")
-    )
+def _readings(periodic: DataFrame) -> DataFrame:
+    """One row per reading with all sensors, NaN as NULL, and the operating mode."""
+    sensors = [F.nullif(F.col(s).cast("double"), F.lit(float("nan"))).alias(s) for s in SENSORS]
+    running = F.coalesce(F.col("alternator_output") > 0, F.lit(False)).alias("running")
+    return periodic.where(F.col("timestamp").isNotNull()).select("vehicle_id", "timestamp", running, *sensors)
 
 
-def normal_model(periodic: DataFrame) -> DataFrame:
-    """Per sensor and mode: median and MAD of the fleet's readings."""
-    long = _long(periodic)
-    med = long.groupBy("sensor", "running").agg(
-        F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("median")
-    )
-    # The median table has one row per sensor and mode (14 rows), so it is broadcast: a shuffle
-    # join on so few keys would send all readings through at most 14 tasks.
-    dev = long.join(F.broadcast(med), ["sensor", "running"]).withColumn(
-        "dev", F.abs(F.col("value") - F.col("median"))
-    )
-    mad = dev.groupBy("sensor", "running").agg(
-        F.percentile_approx("dev", 0.5, QUANTILE_ACCURACY).alias("mad")
-    )
-    return med.join(mad, ["sensor", "running"])
+def normal_model(readings: DataFrame) -> DataFrame:
+    """Per mode a row with each sensor's median and MAD, as ``<sensor>_median`` and ``<sensor>_mad``."""
+
+    def medians(rows: DataFrame, of, name: str) -> DataFrame:
+        middle = [F.percentile_approx(of(s), 0.5, QUANTILE_ACCURACY).alias(f"{s}_{name}") for s in SENSORS]
+        return rows.groupBy("running").agg(*middle)
+
+    # The model has two rows, so it is broadcast.
+    centre = medians(readings, F.col, "median")
+    spread = medians(readings.join(F.broadcast(centre), "running"), lambda s: F.abs(F.col(s) - F.col(f"{s}_median")), "mad")
+    return centre.join(spread, "running")
 
 
 def sensor_anomalies(periodic: DataFrame, threshold: float = 5.0, leak_psi: float = 4.0) -> DataFrame:
-    """Flagged readings: vehicle_id, timestamp, sensor, value, median, mad, robust_z, reason."""
-    model = normal_model(periodic)
-    direction = F.create_map(*[x for s, d in SENSORS.items() for x in (F.lit(s), F.lit(d))])
-    scored = (
-        _long(periodic)
-        .join(F.broadcast(model), ["sensor", "running"])
-        .withColumn("scale", F.greatest(F.col("mad") * MAD_TO_SIGMA, F.lit(1e-9)))
-        .withColumn("robust_z", (F.col("value") - F.col("median")) / F.col("scale"))
-    )
-    fleet = scored.where(F.col("robust_z") * direction[F.col("sensor")] > threshold).select(
-        "vehicle_id",
-        "timestamp",
-        "sensor",
-        "value",
-        "median",
-        "mad",
-        "robust_z",
-        F.when(direction[F.col("sensor")] > 0, F.lit("high")).otherwise(F.lit("low")).alias("reason"),
-    )
-    tyres = periodic.where(F.col("timestamp").isNotNull())
-    leaks = None
-    for t in TYRES:
-        others = [o for o in TYRES if o != t]
-        mean_others = sum(F.col(o) for o in others) / F.lit(3.0)
-        gap = mean_others - F.col(t)
-        rows = tyres.where(gap > leak_psi).select(
-            "vehicle_id",
-            "timestamp",
-            F.lit(t).alias("sensor"),
-            F.col(t).alias("value"),
-            mean_others.alias("median"),
-            F.lit(None).cast("double").alias("mad"),
-            F.lit(None).cast("double").alias("robust_z"),
-            F.lit("below other tyres").alias("reason"),
-        )
-        leaks = rows if leaks is None else leaks.unionByName(rows)
-    return fleet.unionByName(leaks)
+    """Flagged readings: vehicle_id, timestamp, sensor, value, reason; the fleet's median, mad and robust_z
+    for readings outside its normal range; other_tyres, the mean of the other three, for leaks."""
+    readings = _readings(periodic)
+    rows = readings.join(F.broadcast(normal_model(readings)), "running")
+    none = F.lit(None).cast("double")
+
+    def flag(when, sensor, reason, median=none, mad=none, z=none, others=none):
+        names = ("median", median), ("mad", mad), ("robust_z", z), ("other_tyres", others)
+        values = [F.lit(sensor).alias("sensor"), F.col(sensor).alias("value"), F.lit(reason).alias("reason")]
+        return F.when(when, F.struct(*values, *[c.alias(n) for n, c in names]))
+
+    flags = []
+    for sensor, direction in SENSORS.items():
+        median, mad = F.col(f"{sensor}_median"), F.col(f"{sensor}_mad")
+        z = (F.col(sensor) - median) / F.greatest(mad * MAD_TO_SIGMA, F.lit(1e-9))
+        flags.append(flag(z * direction > threshold, sensor, "high" if direction > 0 else "low", median, mad, z))
+    for tyre in TYRES:
+        others = sum(F.col(o) for o in TYRES if o != tyre) / 3.0
+        flags.append(flag(others - F.col(tyre) > leak_psi, tyre, "below other tyres", others=others))
+    found = F.filter(F.array(*flags), lambda f: f.isNotNull())
+    return rows.select("vehicle_id", "timestamp", F.inline(found))

@@ -99,17 +99,23 @@ def warning_light_forecast(
     engine: DataFrame,
     warning: DataFrame,
     light: str = "BATTERY",
-    split: dt.date = dt.date(2024, 2, 1),
-    last: dt.date = dt.date(2024, 2, 29),
+    *,
+    split: dt.date,
+    last: dt.date,
     horizon: int = 3,
 ) -> DataFrame:
     """vehicle_id, analysis_date, light_type, probability of that light within ``horizon`` days,
     and whether it did light (``lit_within_horizon``), for days from ``split`` to ``last``."""
     table = forecast_table(vehicle_days(periodic, engine, warning, light), horizon=horizon)
-    table = table.na.fill(0.0, FEATURES)
+    known = table.where(F.col("local_date") <= F.date_sub(F.lit(split), horizon + 1))
+    # A missing reading is neither low nor high: it takes the training median, and a flag says so.
+    medians = known.agg(*[F.percentile_approx(F.nanvl(F.col(c).cast("double"), F.lit(None)), 0.5).alias(c) for c in FEATURES]).first()
+    values = {c: F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in FEATURES}
+    filled = {c: F.coalesce(v, F.lit(medians[c] or 0.0)) for c, v in values.items()}
+    table = table.withColumns({f"{c}_missing": v.isNull().cast("double") for c, v in values.items()}).withColumns(filled)
     train = table.where(F.col("local_date") <= F.date_sub(F.lit(split), horizon + 1))
     score = table.where(F.col("local_date").between(F.lit(split), F.lit(last)))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*FEATURES, *(f"{c}_missing" for c in FEATURES)], outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=200)
     model = Pipeline(stages=[assembler, lr]).fit(train)
     return model.transform(score).select(
