@@ -22,6 +22,7 @@ from fleetpulse.functions.periods import as_date, month_end, month_start
 from fleetpulse.models import anomalies, segments, warning_forecast
 from fleetpulse.models import collision_risk as risk
 from fleetpulse.operators import approx, daily, events, habits, quality, reports, scoring
+from fleetpulse.plans.jobs import rescore_late_days as correct_late_days
 from fleetpulse.plans.jobs import run_daily, run_monthly, serving_habits, serving_scores
 from fleetpulse.schemas import DAILY_SCORE_KEYS, DAILY_SCORES, HABIT_KEYS, HABITS, RAW_TABLES
 from fleetpulse.session import shared_scratch
@@ -368,6 +369,14 @@ def monthly_habit_backfill(
     return serving_habits(wh)
 
 
+def rescore_late_days(spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY) -> DataFrame:
+    """Run the daily job over a run of days, then correct the vehicle-days that late rows belong to; one row each
+    with its final score before and after."""
+    wh, first, last = _warehouse(spark, "rescore"), as_date(first), as_date(last)
+    run_daily(spark, _lake(spark, data_dir), wh, first, last)
+    return correct_late_days(_named(spark, data_dir, DAILY_INPUTS), wh, first, last)
+
+
 # ---------------------------------------------------------------- data quality
 
 RAW_NAMES = (
@@ -596,6 +605,13 @@ def fleet_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fleet_score_drift(daily_scores_range(spark, data_dir, *_stored_days(es, reset_clocks=True)))
 
 
+def score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per score band, how often a warning light or a collision follows a scored day within a week."""
+    es, warning, collision = _tables(spark, data_dir, "engine_status", "warning_light", "collision")
+    first, last = _stored_days(es, reset_clocks=True)
+    return reports.score_validation(daily_scores_range(spark, data_dir, first, last), warning, collision, last)
+
+
 def score_trend(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFrame:
     """Per vehicle, the least-squares slope of the final score over all its scored
     days (points per day), to flag vehicles whose health is drifting down."""

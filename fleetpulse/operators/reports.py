@@ -8,9 +8,12 @@ among the few survivors of each bucket.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.periods import local_date
 from fleetpulse.schemas import SUBSYSTEM_SCORES
 
 TOP_K_BUCKETS = 64
@@ -169,3 +172,25 @@ def fleet_score_drift(scores: DataFrame, days: int = 28) -> DataFrame:
     before = Window.orderBy(F.unix_date("analysis_date")).rangeBetween(-days, -1)
     pairs = [x for c in SUBSYSTEM_SCORES for x in (F.col(f"avg_{c}"), F.avg(f"avg_{c}").over(before).alias(f"trailing_{c}"))]
     return daily.select("analysis_date", F.count("*").over(before).alias("trailing_days"), *pairs)
+
+
+def _followed_by(events: DataFrame, days: int, name: str) -> DataFrame:
+    """The vehicle-days with one of ``events`` on any of the ``days`` after them, marked in column ``name``."""
+    day = local_date()
+    happened = events.where("vehicle_id is not null and timestamp is not null").select("vehicle_id", day.alias("day")).distinct()
+    before = F.explode(F.sequence(F.date_sub("day", days), F.date_sub("day", 1)))
+    return happened.select("vehicle_id", before.alias("analysis_date")).distinct().withColumn(name, F.lit(1))
+
+
+def score_validation(scores: DataFrame, warning: DataFrame, collision: DataFrame, last: dt.date, days: int = 7) -> DataFrame:
+    """Per band of ten points of the final score, the share of vehicle-days that a warning light or a collision
+    follows within ``days``. Days whose following week is not over by ``last``, the latest stored day, are left
+    out."""
+    keys = ["vehicle_id", "analysis_date"]
+    known = scores.where("vehicle_id is not null").where(F.date_add("analysis_date", days) < F.lit(last))
+    rows = known.join(_followed_by(warning, days, "warned"), keys, "left").join(_followed_by(collision, days, "collided"), keys, "left")
+    bands = rows.groupBy((F.floor(F.col("final_score") / 10) * 10).cast("int").alias("score_band")).agg(
+        F.count("*").alias("vehicle_days"), F.count("warned").alias("warning_days"), F.count("collided").alias("collision_days")
+    )
+    rates = [(F.col(f"{e}_days") / F.col("vehicle_days")).alias(f"{e}_rate") for e in ("warning", "collision")]
+    return bands.select("*", *rates)

@@ -17,7 +17,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.sinks.files import file_names, publish_text, read_text

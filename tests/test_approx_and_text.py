@@ -7,7 +7,6 @@ import math
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import duck
 from fleetpulse import entrypoints as E

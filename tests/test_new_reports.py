@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from compare import assert_equal
+from fleetpulse import entrypoints as E
 from fleetpulse.operators import quality, reports
 from fleetpulse.operators.sequences import with_previous
 from fleetpulse.schemas import DAILY_SCORES, ENGINE_COUNTERS, SUBSYSTEM_SCORES
@@ -84,3 +86,27 @@ def test_folder_layout_checks_files_and_days(spark, scratch_dir):
     for bad, message in ((4, "missing column throttle_position"), (5, "column engine_rpm is string")):
         with pytest.raises(SchemaMismatch, match=message):
             lake.scan_day("realtime_data", dt.date(2024, 1, bad))
+
+
+def test_score_validation(spark):
+    first = dt.date(2024, 1, 1)
+    rows = []
+    for vehicle, day, score in [("A", 0, 80.0), ("A", 1, 89.99), ("B", 0, 100.0), ("A", 20, 80.0), (None, 0, 80.0)]:
+        row = dict.fromkeys(DAILY_SCORES.fieldNames()) | {"vehicle_id": vehicle, "analysis_date": first + dt.timedelta(days=day), "final_score": score}
+        rows.append(tuple(row.values()))
+    # Local dates are nine hours ahead: 16:00 belongs to the next day.
+    warning = [dict(vehicle_id="A", timestamp=at(16)), dict(vehicle_id="A", timestamp=at(16)), dict(vehicle_id="B", timestamp=at(1, 9))]
+    collision = [dict(vehicle_id="B", timestamp=at(1, 8))]
+    found = reports.score_validation(
+        spark.createDataFrame(rows, DAILY_SCORES), _rows(spark, "warning_light", warning), _rows(spark, "collision", collision), dt.date(2024, 1, 20)
+    )
+    assert sorted(tuple(r) for r in found.collect()) == [(80, 2, 1, 0, 0.5, 0.0), (100, 1, 0, 1, 0.0, 1.0)]
+
+
+def test_late_days_are_corrected(spark, odd, monkeypatch):
+    tables = []
+    monkeypatch.setattr(E, "_warehouse", lambda s, label, make=E._warehouse: tables.append(make(s, label)) or tables[-1])
+    rows = E.rescore_late_days(spark, odd).collect()
+    assert rows and all(r.late_rows > 0 and r.corrected_final_score is not None for r in rows)
+    assert any(r.published_final_score != r.corrected_final_score for r in rows)
+    assert_equal(tables[0].read("vehicle_score_daily"), E.daily_scores_range(spark, odd).where("vehicle_id is not null"))
