@@ -22,6 +22,7 @@ from fleetpulse.functions.periods import as_date, month_end, month_start
 from fleetpulse.models import anomalies, segments, warning_forecast
 from fleetpulse.models import collision_risk as risk
 from fleetpulse.operators import approx, daily, events, habits, quality, reports, scoring
+from fleetpulse.plans.jobs import rebuild_warehouse as rebuild
 from fleetpulse.plans.jobs import rescore_late_days as correct_late_days
 from fleetpulse.plans.jobs import run_daily, run_monthly, serving_habits, serving_scores
 from fleetpulse.schemas import DAILY_SCORE_KEYS, DAILY_SCORES, HABIT_KEYS, HABITS, RAW_TABLES
@@ -369,6 +370,11 @@ def monthly_habit_backfill(
     return serving_habits(wh)
 
 
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole warehouse, as tables that SQL reads by name, and return what each holds per period."""
+    return rebuild(_named(spark, data_dir, RAW_NAMES), _warehouse(spark, "rebuild"))
+
+
 def rescore_late_days(spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY) -> DataFrame:
     """Run the daily job over a run of days, then correct the vehicle-days that late rows belong to; one row each
     with its final score before and after."""

@@ -194,7 +194,8 @@ def ignition_cycles(engine: DataFrame, first: dt.date, last: dt.date) -> DataFra
 def oversize_values(df: DataFrame, table: str, extra: list[str] | None = None) -> DataFrame:
     """One row per (row, column) whose value is longer than its declared size in UTF-8 bytes.
 
-    ``extra`` columns of ``df`` are carried along after the standard ones.
+    ``first_of_row`` marks one value of each row, to count rows by. ``extra`` columns of ``df`` are carried
+    along after the standard ones.
     """
     extra = extra or []
     limits = DECLARED_LENGTHS[table]
@@ -205,13 +206,13 @@ def oversize_values(df: DataFrame, table: str, extra: list[str] | None = None) -
         ]
     )
     cols = ["vehicle_id", "timestamp", LANDED_AT]
-    exploded = df.select(*cols, *extra, F.explode(checks).alias("v"))
-    bad = exploded.where(F.col("v.byte_length") > F.col("v.limit"))
-    return bad.select(
+    bad = F.filter(checks, lambda v: v["byte_length"] > v["limit"])
+    return df.select(*cols, *extra, F.posexplode(bad).alias("place", "v")).select(
         F.lit(table).alias("table_name"),
         *cols,
         F.col("v.column_name").alias("column_name"),
         F.col("v.byte_length").cast("int").alias("byte_length"),
+        (F.col("place") == 0).alias("first_of_row"),
         *extra,
     )
 
@@ -225,7 +226,7 @@ def within_declared_sizes(df: DataFrame, table: str) -> DataFrame:
 
 
 def quarantine_oversize_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union_all([oversize_values(df, name) for name, df in tables.items()])
+    return _union_all([oversize_values(df, name) for name, df in tables.items()]).drop("first_of_row")
 
 
 def counter_growth(engine: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

@@ -110,3 +110,15 @@ def test_late_days_are_corrected(spark, odd, monkeypatch):
     assert rows and all(r.late_rows > 0 and r.corrected_final_score is not None for r in rows)
     assert any(r.published_final_score != r.corrected_final_score for r in rows)
     assert_equal(tables[0].read("vehicle_score_daily"), E.daily_scores_range(spark, odd).where("vehicle_id is not null"))
+
+
+def test_rebuilt_warehouse(spark, odd):
+    held = {(r.table_name, r.period): tuple(r)[2:] for r in E.rebuild_warehouse(spark, odd).collect()}
+    for name in E.RAW_NAMES:
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        counts = [sum(v[k] for (table, _), v in held.items() if table == name) for k in (0, 2)]
+        assert counts[0] == spark.table(name).count() == quality.within_declared_sizes(rows, name).count()
+        assert sum(counts) == rows.count()
+    scored = E.daily_scores(spark, odd).where("vehicle_id is not null").count()
+    assert abs(held["vehicle_score_daily", dt.date(2024, 1, 15)][0] - scored) <= 1
+    assert spark.table("driving_habit_monthly_stg").count() > 0
