@@ -89,7 +89,7 @@ class Page:
     def text(self) -> str:
         """The blocks of the article, else of the main part, else of the page."""
         region = max((r for r, _ in self.blocks), default=0)
-        return "\n".join(t for r, t in self.blocks if r == region)
+        return "\n\n".join(t for r, t in self.blocks if r == region)
 
     def _read(self, html: str) -> None:
         at = 0
@@ -225,7 +225,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """Return ``page_id, url, text``: the blocks of the main text in page order, a line each.
+    """Return ``page_id, url, text``: the blocks of the main text in page order, with an empty line
+    between them.
 
     Null html gives an empty text. Pages without a host in their url count as one host. Null and
     repeated ids are carried along; other columns are not read.
