@@ -2,8 +2,9 @@
 
 Parts that are no article by their markup (menus, forms, adverts, comments) are skipped while a page is
 read. Others only show by recurring: every block element is hashed with all it contains, Spark counts on
-how many pages of a host each hash stands, and elements that recur on many pages are removed with their
-subtrees. Paragraphs and headings inside an article are its content however often they recur.
+how many different pages of a host each hash stands, and elements that recur on many are removed with their
+subtrees. Inside an article only whole notices and lists of links are: its paragraphs, headings, lists and
+tables are content however often they recur.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from fleetpulse.llm.tables import kept, table
 
 TEMPLATE_PAGES = 10
 TEMPLATE_PERCENT = 10
-"""An element is part of a host's template from so many pages and this share of its pages on."""
+"""An element is part of a host's template from so many pages and this share of its pages on. Pages with the
+same main text count once, so that copies of an article are not taken for pages of a template."""
 BROADCAST_HOSTS = 200_000
 """Hosts whose templates are sent to every executor; with more, pages are joined by host."""
 
@@ -31,6 +33,8 @@ BLOCKS = PROSE | frozenset(
     """address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header hr html li
     main menu nav ol section summary table tbody td tfoot th thead tr ul""".split()
 )
+CONTENT = PROSE | frozenset("caption dd dl dt figcaption figure li ol summary table tbody td tfoot th thead tr ul".split())
+"""Elements that are content inside an article, with all they hold."""
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 SKIPPED = RAW | frozenset("aside button canvas datalist dialog footer form head map menu nav noscript object select svg template".split())
@@ -63,6 +67,8 @@ class Open(NamedTuple):
     region: int
     first_block: int
     content: list[bytes]
+    in_content: bool
+    unlinked: int
 
 
 def is_around_article(attributes: str) -> bool:
@@ -80,7 +86,9 @@ class Page:
         self.hashes: set[int] = set()
         self.blocks: list[tuple[int, str]] = []
         self.words: list[str] = []
-        self.open = [Open("", False, 0, 0, [])]
+        self.in_link = False
+        self.unlinked = 0  # pieces of text outside links so far
+        self.open = [Open("", False, 0, 0, [], False, 0)]
         self._read(html)
         self._end_block()
         while len(self.open) > 1:
@@ -126,6 +134,7 @@ class Page:
     def _add(self, text: str) -> None:
         if text and not self.open[-1].skipped:
             self.words.append(unescape(text) if "&" in text else text)
+            self.unlinked += not self.in_link and not text.isspace()
 
     def _end_block(self) -> None:
         if self.words:
@@ -141,6 +150,8 @@ class Page:
         if name in BLOCKS:
             self._end_block()
             self._close_before(name)
+        if name == "a" or name in BLOCKS:
+            self.in_link = name == "a"
         if name in VOID:
             return
         top = self.open[-1]
@@ -148,7 +159,8 @@ class Page:
         skipped = skipped or bool(attributes) and name not in ("html", "body") and is_around_article(attributes)
         region = top.region if skipped else max(top.region, {"article": 2, "main": 1}.get(name, 0))
         if name in BLOCKS or skipped:
-            self.open.append(Open(name, skipped, region, len(self.blocks), []))
+            in_content = name not in ("article", "main") and (top.in_content or top.region > 0 and top.tag in CONTENT)
+            self.open.append(Open(name, skipped, region, len(self.blocks), [], in_content, self.unlinked))
 
     def _close_before(self, name: str) -> None:
         """Close a paragraph, or an item of the same list or table, that ends where ``name`` begins."""
@@ -163,6 +175,8 @@ class Page:
                 return
 
     def _end_tag(self, name: str) -> None:
+        if name == "a":
+            self.in_link = False
         if name not in BLOCKS and not self.open[-1].skipped:
             return
         for depth in range(len(self.open) - 1, 0, -1):
@@ -181,13 +195,18 @@ class Page:
             return
         digest = hashlib.blake2b(b"\0".join([done.tag.encode(), *done.content]), digest_size=8).digest()
         self.open[-1].content.append(digest)
-        if done.tag in ("html", "body", "article", "main") or done.region and done.tag in PROSE:
+        if done.tag in ("html", "body", "article", "main") or done.region and self._is_content(done):
             return
         number = int.from_bytes(digest, "little", signed=True)
         self.hashes.add(number)
         if number in self.templates:
             del self.blocks[done.first_block :]
 
+    def _is_content(self, done: Open) -> bool:
+        """Whether an element of an article is no notice or list of links, or only a part of something else."""
+        only_links = done.tag in ("ol", "ul") and done.unlinked == self.unlinked
+        return done.in_content or done.tag in CONTENT and not only_links
+
 
 def _host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
@@ -195,8 +214,15 @@ def _host(url: Column) -> Column:
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = [list(Page(html.as_py()).hashes) for html in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int64()))], names=["host", "hashes"])
+        texts, lists = [], []
+        for html in batch.column(1):
+            page = Page(html.as_py())
+            digest = hashlib.blake2b(page.text().encode(errors="replace"), digest_size=8).digest()
+            texts.append(int.from_bytes(digest, "little", signed=True))
+            lists.append(list(page.hashes))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(texts, pa.int64()), pa.array(lists, pa.list_(pa.int64()))], names=["host", "page", "hashes"]
+        )
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,9 +238,10 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def site_templates(pages: DataFrame) -> DataFrame:
     """The recurring elements of each host: ``host, templates`` (an array of hashes)."""
     found = pages.where("html is not null").select(_host(F.col("url")).alias("host"), "html")
-    found = kept(found.mapInArrow(_hashes, "host string, hashes array<long>"), "element-hashes")
-    counts = found.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
-    totals = found.groupBy("host").agg(F.count("*").alias("pages"))
+    found = kept(found.mapInArrow(_hashes, "host string, page long, hashes array<long>"), "element-hashes")
+    elements = found.select("host", "page", F.explode("hashes").alias("hash")).distinct()
+    counts = elements.groupBy("host", "hash").agg(F.count("*").alias("n"))
+    totals = found.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     return (
         counts.where(F.col("n") >= TEMPLATE_PAGES)
         .join(totals, "host")

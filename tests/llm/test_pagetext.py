@@ -42,5 +42,17 @@ def test_repeated_articles_stay(spark):
     assert {r.text for r in found} == {"T\n\nsame"}
 
 
+def test_lists_and_tables_of_articles_stay(spark):
+    cells = "<table><tr><td>Yes</td><td>{0}</td></tr></table><ul><li>Salt</li><li>{0} g</li></ul><ul><li>Serve</li></ul>"
+    around = "<div>Prices may change</div><ul><li><a href='/'>Home</a></li></ul>"
+    article = "<article><p>Own {0}</p>" + cells + around + "</article>"
+    rows = [(i, "http://a.example", article.format(i)) for i in range(30)]
+    copied = "<article><div>Only <b>here</b></div></article>"
+    rows += [(i, "http://a.example", copied) for i in range(100, 130)]
+    found = {r.page_id: r.text for r in T.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: "\n\n".join([f"Own {i}", "Yes", str(i), "Salt", f"{i} g", "Serve"]) for i in range(30)}
+    assert found == expected | {i: "Only here" for i in range(100, 130)}
+
+
 def test_empty_table(spark):
     assert T.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
