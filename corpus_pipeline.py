@@ -16,6 +16,11 @@ from fleetpulse.llm.personal import mask_documents, train_tagger
 from fleetpulse.llm.quality import good_documents
 from fleetpulse.llm.tables import kept, table
 
+NEAR_COPY_WORDS = 6
+NEAR_COPY_PERCENT = 60
+"""A document with so many words and this share of a benchmark text close together holds a changed copy of it.
+Any text of ten words or more is still found with one word changed."""
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject short, repetitive and depleted documents, and take out template lines."""
@@ -28,8 +33,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark text."""
-    return without_benchmark_texts(docs, table(spark, sf_dir, "benchmark"))
+    """Drop documents that repeat a benchmark text, with or without changed words."""
+    return without_benchmark_texts(docs, table(spark, sf_dir, "benchmark"), NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ in them, the ascending list of positions at which it stands. It is written once
 number of searches. A phrase is searched in a row by taking the positions of its rarest word,
 shifted by that word's place in the phrase, and keeping those at which every other word stands too.
 Nothing but the matches is shuffled. Words are compared by 64-bit hashes.
+
+Copies with changed words are found by proximity: an item's short phrases whose words stand close
+together, in any order, are lined up with the item, and the words that they cover are counted.
 """
 
 from __future__ import annotations
@@ -23,9 +26,15 @@ from fleetpulse.llm.wordhash import LETTER_OR_DIGIT, pack, text_slices, unpack,
 WINDOW_WORDS = 10
 PHRASE_BLOCK_CHARS = 8_000_000
 """Characters of benchmark text searched for at once; more text is searched in several rounds."""
+NEAR_WORDS = 4
+NEAR_DISTANCE = 4
+"""Proximity matches are made of phrases of so many words, which stand at most so far from their rarest one."""
+NEAR_SHIFT = 16
+"""Phrases of one proximity match are moved by fewer words than this against each other."""
 _PLACES_AT_ONCE = 1 << 21
 _INDEX = "ids binary, starts binary, terms binary, counts binary, positions binary"
-_HITS = "doc_id long, n_words long, items array<string>, spans array<struct<start:long,end:long>>"
+_HITS = "doc_id long, n_words long, items array<string>, spans array<struct<start:long,end:long>>, near array<struct<item:string,found:long,words:long>>"
+_NEAR = pa.list_(pa.struct([("item", pa.string()), ("found", pa.int64()), ("words", pa.int64())]))
 
 
 class Postings(NamedTuple):
@@ -40,10 +49,11 @@ class Postings(NamedTuple):
 
 
 class Phrases(NamedTuple):
-    """Phrases of equal length, a row of word hashes each, and the item each comes from."""
+    """Phrases of equal length, a row of word hashes each, the item each comes from and its first word there."""
 
     terms: np.ndarray
     items: np.ndarray
+    first: np.ndarray
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +118,17 @@ def _rarest_first(index: Postings, phrases: Phrases) -> Iterator[tuple[np.ndarra
         start = stop
 
 
+def _word_at(index: Postings) -> np.ndarray:
+    """The word at each position, as its place in the index."""
+    word_at = np.empty(len(index.positions), np.int64)
+    word_at[index.positions] = np.repeat(np.arange(len(index.terms)), np.diff(index.first))
+    return word_at
+
+
 def phrase_places(index: Postings, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     """Start positions of all exact occurrences inside one document, and the phrases' numbers."""
     length = phrases.terms.shape[1]
-    word_at = np.empty(len(index.positions), np.int64)
-    word_at[index.positions] = np.repeat(np.arange(len(index.terms)), np.diff(index.first))
+    word_at = _word_at(index)
     starts, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for which, rows, place, order, at in _rarest_first(index, phrases):
         at = at - order[which, 0]
@@ -131,35 +147,60 @@ def phrase_places(index: Postings, phrases: Phrases) -> tuple[np.ndarray, np.nda
 def near_places(index: Postings, phrases: Phrases, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of a phrase's rarest word that have all its other words, in any order, at most
     ``distance`` words away in the same document, and the phrases' numbers."""
+    word_at = _word_at(index)
     starts, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for which, rows, place, _, at in _rarest_first(index, phrases):
-        owner = np.searchsorted(index.starts, at, "right")
-        low = np.maximum(at - distance, index.starts[owner - 1])
-        high = np.minimum(at + distance + 1, index.starts[owner])
-        good = np.ones(len(at), bool)
-        for k in range(1, phrases.terms.shape[1]):
-            for word in np.unique(place[which, k]):
-                mine = np.flatnonzero(place[which, k] == word)
-                listed = index.positions[index.first[word] : index.first[word + 1]]
-                good[mine] &= np.searchsorted(listed, low[mine]) < np.searchsorted(listed, high[mine])
-        starts.append(at[good])
-        numbers.append(rows[which[good]])
+        for k in range(phrases.terms.shape[1] - 1, 0, -1):
+            owner = np.searchsorted(index.starts, at, "right")
+            low, high, word = index.starts[owner - 1], index.starts[owner] - 1, place[which, k]
+            near = np.zeros(len(at), bool)
+            for step in range(-distance, distance + 1):
+                near |= word_at[np.clip(at + step, low, high)] == word
+            at, which = at[near], which[near]
+        starts.append(at)
+        numbers.append(rows[which])
     return np.concatenate(starts), np.concatenate(numbers)
 
 
+def near_items(index: Postings, phrases: list[Phrases]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, items, and the most words of the item that phrases close together cover in one
+    place of the document."""
+    parts = [(np.zeros(0, np.int64),) * 3]
+    for group in phrases:
+        length = group.terms.shape[1]
+        at, numbers = near_places(index, group, NEAR_DISTANCE)
+        if not len(at):
+            continue
+        owner, item, first = np.searchsorted(index.starts, at, "right") - 1, group.items[numbers], group.first[numbers]
+        for shift in (0, NEAR_SHIFT // 2):  # what one grid of places cuts apart lies together in the other
+            where = (at - first + shift) // NEAR_SHIFT
+            order = np.lexsort((first, where, item, owner))
+            keys = np.stack([owner, item, where])[:, order]
+            new = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+            words = np.where(new, length, np.minimum(np.diff(first[order], prepend=0), length))
+            begin = np.flatnonzero(new)
+            parts.append((keys[0, begin], keys[1, begin], np.add.reduceat(words, begin)))
+    owner, item, found = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((found, item, owner))
+    owner, item, found = owner[order], item[order], found[order]
+    most = np.append((owner[1:] != owner[:-1]) | (item[1:] != item[:-1]), True)[: len(owner)]
+    return owner[most], item[most], found[most]
+
+
 def phrases_of(items: list[tuple[str, str]], length: int) -> list[Phrases]:
     """All runs of ``length`` words of each text; a text of fewer words is one phrase."""
-    by_length: dict[int, tuple[list[np.ndarray], list[int]]] = {}
+    by_length: dict[int, tuple[list[np.ndarray], list[int], list[int]]] = {}
     for first, texts in text_slices(pa.array([t for _, t in items], pa.large_string())):
         found = words(texts, LETTER_OR_DIGIT)
         for i in range(len(texts)):
             own = found.hashes[found.starts[i] : found.starts[i + 1]]
             if len(own):
                 rows = np.lib.stride_tricks.sliding_window_view(own, min(length, len(own)))
-                terms, numbers = by_length.setdefault(rows.shape[1], ([], []))
+                terms, numbers, places = by_length.setdefault(rows.shape[1], ([], [], []))
                 terms.append(rows)
                 numbers += [first + i] * len(rows)
-    return [Phrases(np.concatenate(terms), np.array(numbers)) for terms, numbers in by_length.values()]
+                places += range(len(rows))
+    return [Phrases(np.concatenate(terms), np.array(numbers), np.array(places)) for terms, numbers, places in by_length.values()]
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
@@ -174,7 +215,11 @@ def _search(items: list[tuple[str, str]], length: int, every: bool):
     """Search the index for the items' phrases. With ``every``, documents without a match are
     returned too."""
     phrases = phrases_of(items, length)
+    short = phrases_of(items, NEAR_WORDS)
     names = [name for name, _ in items]
+    sizes = np.zeros(len(items), np.int64)
+    for group in short:
+        np.maximum.at(sizes, group.items, group.first + group.terms.shape[1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,7 +236,11 @@ def _search(items: list[tuple[str, str]], length: int, every: bool):
                 at, end, item, owner = at[order], end[order], item[order], owner[order]
                 hit = np.unique(owner)
                 cuts = np.searchsorted(owner, np.append(hit, len(index.ids)))
-                rows = np.arange(len(index.ids)) if every else hit
+                near: dict[int, list[dict]] = {}
+                for d, k, n in zip(*(x.tolist() for x in near_items(index, short))):
+                    if 2 * n >= sizes[k]:
+                        near.setdefault(d, []).append({"item": names[k], "found": n, "words": int(sizes[k])})
+                rows = np.arange(len(index.ids)) if every else np.union1d(hit, np.array(list(near), np.int64))
                 found = {
                     int(d): ([names[k] for k in np.unique(item[i:j])], _merged(at[i:j] - index.starts[d], end[i:j] - index.starts[d]))
                     for d, i, j in zip(hit, cuts[:-1], cuts[1:])
@@ -206,8 +255,9 @@ def _search(items: list[tuple[str, str]], length: int, every: bool):
                             [found.get(d, none)[1] for d in rows.tolist()],
                             pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])),
                         ),
+                        pa.array([near.get(d, []) for d in rows.tolist()], _NEAR),
                     ],
-                    names=["doc_id", "n_words", "items", "spans"],
+                    names=["doc_id", "n_words", "items", "spans", "near"],
                 )
 
     return run
@@ -220,6 +270,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
     item. Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z as
     a-z. Returns for each ``doc_id`` its ``n_words``, the sorted ``items`` (``item_id`` as strings)
     that it repeats, and the ``spans`` of words inside matches, from ``start`` up to ``end``.
+    ``near`` lists the proximity matches, whole copies among them: each ``item`` of whose ``words``
+    at least half are ``found`` close together in one place, though others are changed or moved.
     Null texts have no words; rows without an id are left out on both sides; rows that share an id
     give one result. Other columns are not read.
     """
@@ -237,12 +289,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near"),
     )
 
 
-def without_benchmark_texts(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that repeat a benchmark text."""
-    hit = benchmark_matches(documents, benchmark).where("size(items) > 0").select("doc_id")
+def without_benchmark_texts(documents: DataFrame, benchmark: DataFrame, near_words: int, near_percent: int) -> DataFrame:
+    """Drop the documents that repeat a benchmark text, or hold at least ``near_words`` words and
+    ``near_percent`` of one close together."""
+    nearly = F.exists("near", lambda m: (m["found"] >= near_words) & (m["found"] * 100 >= m["words"] * near_percent))
+    hit = benchmark_matches(documents, benchmark).where((F.size("items") > 0) | nearly).select("doc_id")
     return documents.join(hit, "doc_id", "left_anti")
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from fleetpulse.llm import decontamination as D
 
 
@@ -65,10 +66,24 @@ def test_matches_all_windows(spark, monkeypatch, block):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id int, text string")
-    assert [tuple(r) for r in D.benchmark_matches(docs, none).collect()] == [(1, 2, [], [])]
+    assert [tuple(r) for r in D.benchmark_matches(docs, none).collect()] == [(1, 2, [], [], [])]
     assert D.benchmark_matches(docs.limit(0), none).count() == 0
 
 
+def test_changed_copies(spark, scratch_dir):
+    item = [f"w{i}" for i in range(19)]
+    changed = lambda n, i: " ".join([f"x{k}" for k in range(30)] + item[:i] + ["new"] + item[i + 1 : n] + ["y"] * 9)
+    docs = [(1, changed(19, 9)), (2, " ".join(item[:8])), (3, " ".join(f"{w} a b c d e" for w in item))]
+    docs += [(10 + i, changed(10, i).replace("w", "v")) for i in range(10)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[:10]).replace("w", "v"))], "item_id int, text string")
+    found = {r.doc_id: r for r in D.benchmark_matches(docs, benchmark).collect()}
+    assert not any(r["items"] for r in found.values())
+    assert [tuple(m) for m in found[1].near] == [("7", 18, 19)] and found[2].near == found[3].near == []
+    benchmark.write.parquet(scratch_dir + "/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.decontamination(spark, docs, scratch_dir).collect()} == {2, 3}
+
+
 def test_near_places():
     texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["big red old car far away red", "car red x x x big"]})
     index = next(D._read(next(D._postings(iter([texts])))))
