@@ -52,7 +52,8 @@ def template_lines(documents: DataFrame) -> DataFrame:
     # Copies of one text count once, so that they are not taken for pages of a template.
     lines = documents.where("text is not null").select(host, F.xxhash64("text").alias("copy"), F.explode(keys).alias("line"))
     counts = lines.distinct().groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_DOCUMENTS)
-    totals = documents.where("text is not null").groupBy(host).agg(F.count("*").alias("documents"))
+    copies = documents.where("text is not null").select(host, F.xxhash64("text").alias("copy")).distinct()
+    totals = copies.groupBy("source").agg(F.count("*").alias("documents"))
     return (
         counts.join(totals, "source")
         .where(F.col("n") * 100 >= F.col("documents") * TEMPLATE_PERCENT)

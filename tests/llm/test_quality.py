@@ -55,6 +55,16 @@ def test_template_lines_go_and_depleted_documents_are_rejected(spark):
     assert kept[200] == copy
 
 
+def test_copies_do_not_hide_template_lines(spark):
+    rnd = random.Random(5)
+    prose = lambda n: " ".join("".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    menu, copy = prose(12), prose(40)
+    rows = [(i, "one", f"{menu}\n{prose(40)}") for i in range(40)] + [(i, "one", copy) for i in range(100, 5100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = {r.doc_id: r.text for r in Q.good_documents(docs).collect()}
+    assert kept == {i: text.removeprefix(menu + "\n") for i, _, text in rows}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert Q.quality_report(docs).count() == 0 and Q.good_documents(docs).columns == docs.columns
