@@ -2,8 +2,9 @@
 
 A line that stands in many documents of a host (menus, notices, calls to subscribe) says nothing about
 any of them. Such lines are found by counting, over all documents, how many different texts of a host
-hold each line. They are taken out, and a document of which little is left is rejected. Everything runs
-as DataFrame expressions in two scans of the texts; only hashes of lines are shuffled.
+hold each line; texts that share most of their lines count once. Template lines are taken out, and a
+document of which little is left is rejected. Everything runs as DataFrame expressions in two scans of
+the texts; only hashes of lines are shuffled.
 """
 
 from __future__ import annotations
@@ -16,9 +17,7 @@ from fleetpulse.llm.tables import kept, table
 TEMPLATE_DOCUMENTS = 20
 TEMPLATE_PERCENT = 1.0
 """A template line stands in at least so many different texts of its host, and in this share of them.
-The share also bounds the number of template lines of a host."""
-TEMPLATE_WORDS = 30
-"""Longer lines are prose: if they recur, the documents are copies, not pages of one template."""
+Copies and near copies of a text count once. The share also bounds the number of template lines of a host."""
 LEFT_PERCENT = 20
 """A document is rejected if fewer of its words are left without template lines."""
 MIN_WORDS = 20
@@ -27,6 +26,8 @@ REPEATED_PERCENT = 30
 RUN_WORDS = 8
 BROADCAST_HOSTS = 200_000
 """Hosts whose template lines are sent to every executor; with more, documents are joined by host."""
+BROADCAST_LINES = 1_000_000
+"""Recurring lines that are sent to every executor; with more, lines are joined by a shuffle."""
 
 _SPACE = r"[ \t-\r]+"
 
@@ -35,27 +36,57 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SPACE), "")
 
 
+def _plain_line(line: Column) -> Column:
+    """A line without differences in case, digits and spacing."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), _SPACE, " "))
+
+
 def _line_key(line: Column) -> Column:
-    """A line's hash, the same for other case, digits and spacing."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), _SPACE, " ")))
+    return F.xxhash64(_plain_line(line))
 
 
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
 
 
+def _counted_lines(documents: DataFrame) -> DataFrame:
+    """The different texts of each host, with their different lines: ``source, copy, lines``."""
+    plain = F.transform(_lines(F.col("text")), _plain_line)
+    lines = F.transform(plain, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))
+    texts = documents.where("text is not null")
+    host = F.coalesce("source", F.lit("")).alias("source")
+    return texts.select(host, F.xxhash64("text").alias("copy"), F.array_distinct(lines).alias("lines")).distinct()
+
+
 def template_lines(documents: DataFrame) -> DataFrame:
-    """The template lines of each host: ``source, templates`` (an array of line hashes)."""
-    host, text = F.coalesce("source", F.lit("")).alias("source"), F.col("text")
-    short = F.filter(_lines(text), lambda line: F.size(F.split(F.trim(line), _SPACE)) <= TEMPLATE_WORDS)
-    keys = F.array_distinct(F.transform(short, _line_key))
-    # Copies of one text count once, so that they are not taken for pages of a template.
-    lines = documents.where("text is not null").select(host, F.xxhash64("text").alias("copy"), F.explode(keys).alias("line"))
-    counts = lines.distinct().groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_DOCUMENTS)
-    copies = documents.where("text is not null").select(host, F.xxhash64("text").alias("copy")).distinct()
-    totals = copies.groupBy("source").agg(F.count("*").alias("documents"))
+    """The template lines of each host: ``source, templates`` (an array of line hashes).
+
+    Texts that share most of their lines are near copies of one text, not pages of a template. They
+    are told by their recurring lines, if these are most of their lines and characters, and count
+    once for each different lowest hash of these lines, which near copies mostly have in common.
+    """
+    texts = kept(_counted_lines(documents), "text-lines")
+    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
+    lines = texts.select("source", "copy", F.size("lines").alias("all_lines"), chars.alias("all_chars"), F.inline("lines"))
+    recurring = lines.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_DOCUMENTS)
+    recurring = kept(recurring.select("source", "line"), "recurring-lines")
+    few = recurring.limit(BROADCAST_LINES + 1).count() <= BROADCAST_LINES
+    found = lines.join(F.broadcast(recurring) if few else recurring, ["source", "line"])
+    found = found.groupBy("source", "copy", "all_lines", "all_chars").agg(
+        F.collect_list("line").alias("lines"), F.sum("chars").alias("chars")
+    )
+    near_copy = (2 * F.size("lines") > F.col("all_lines")) & (2 * F.col("chars") > F.col("all_chars"))
+    one = F.when(near_copy, F.array_min("lines")).otherwise(F.col("copy"))
+    found = kept(found.select("source", near_copy.alias("near_copy"), one.alias("one"), "lines"), "near-copies")
+
+    counts = found.select("source", "one", F.explode("lines").alias("line")).distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
+    near = found.where("near_copy").groupBy("source", "one").agg(F.count("*").alias("texts"))
+    near = near.groupBy("source").agg(F.sum(F.col("texts") - 1).alias("more"))
+    totals = texts.groupBy("source").agg(F.count("*").alias("texts")).join(near, "source", "left")
+    totals = totals.select("source", (F.col("texts") - F.coalesce("more", F.lit(0))).alias("documents"))
     return (
-        counts.join(totals, "source")
+        counts.where(F.col("n") >= TEMPLATE_DOCUMENTS)
+        .join(totals, "source")
         .where(F.col("n") * 100 >= F.col("documents") * TEMPLATE_PERCENT)
         .groupBy("source")
         .agg(F.collect_list("line").alias("templates"))

@@ -65,6 +65,19 @@ def test_copies_do_not_hide_template_lines(spark):
     assert kept == {i: text.removeprefix(menu + "\n") for i, _, text in rows}
 
 
+def test_long_notices_go_and_near_copies_stay(spark):
+    rnd = random.Random(6)
+    prose = lambda n: " ".join("".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    notice, article = prose(45), [prose(12) for _ in range(10)]
+    rows = [(i, "one", f"{prose(60)}\n{notice}") for i in range(40)]
+    for i in range(100, 160):
+        changed = rnd.randrange(10)
+        rows.append((i, "one", "\n".join(prose(12) if k == changed else line for k, line in enumerate(article))))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = {r.doc_id: r.text for r in Q.good_documents(docs).collect()}
+    assert kept == {i: text.removesuffix("\n" + notice) for i, _, text in rows}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert Q.quality_report(docs).count() == 0 and Q.good_documents(docs).columns == docs.columns
