@@ -625,10 +625,8 @@ def score_trend(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFr
     return reports.score_trend(daily_scores_range(spark, data_dir, *_stored_days(es)), min_days)
 
 
-def counter_growth(
-    spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY
-) -> DataFrame:
+def counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle, local day and engine counter: maximum minus minimum next to growth summed
     over forward steps only, so unit replacements that reset a counter stop inflating it."""
     (es,) = _tables(spark, data_dir, "engine_status")
-    return quality.counter_growth(es, as_date(first), as_date(last))
+    return quality.counter_growth(es, *_stored_days(es, reset_clocks=True))

@@ -88,3 +88,8 @@ def results(spark, odd, tmp_path_factory):
 @pytest.mark.parametrize("report,sql", ON_RESULTS, ids=[f.__name__ for f, _ in ON_RESULTS])
 def test_report_on_results_matches_sql(spark, odd, results, report, sql):
     assert_same(report(spark, odd), odd, sql, views=results)
+
+
+def test_counter_growth_covers_all_stored_days(spark, sf001):
+    days = {r.local_date for r in E.counter_growth(spark, sf001).select("local_date").distinct().collect()}
+    assert min(days) < dt.date(2024, 1, 1) and max(days) > dt.date(2024, 2, 29)
