@@ -1,29 +1,29 @@
-"""Token ids of whole texts with a tokenizer of the ``tokenizers`` library.
+"""Token ids of whole text columns.
 
 Texts repeat words far more often than they bring new ones, so each distinct word is encoded once
-and a text's ids are put together from its words. That gives the tokenizer's own ids, as its split
-rules never join characters across the places where texts are cut here: before a run of spaces and
-line feeds. Texts with any other white space are encoded whole.
+and a text's ids are put together from its words. That gives the tokenizer's own ids, as long as texts
+are only cut where none of its tokens can reach across.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.wordhash import text_slices
 
 KEPT_WORDS = 1_500_000
-"""Words whose ids a worker keeps (about 300 MB)."""
-_OTHER_SPACE = (
-    r"[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
+KEPT_IDS = 20_000_000
+"""Words that a worker keeps, and ids of theirs (about 300 MB)."""
+
+SPACE_ENDS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+"""Last bytes of all white-space characters in UTF-8. Some other characters end in them too."""
 
 
 class _Places(dict):
@@ -35,12 +35,17 @@ class _Places(dict):
 
 
 class WordEncoder:
-    """Encodes texts word by word, each with the white space before it."""
+    """Encodes texts word by word, each with the white space before it.
+
+    ``encode_words`` gives the ids of each word of a list. A word begins at a byte of ``begins`` that
+    does not follow one of ``joined``, and at the start of a text.
+    """
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]], begins: bytes = b" \n", joined: bytes = SPACE_ENDS):
+        self.encode_words = encode_words
+        self.begins, self.joined = np.zeros(256, bool), np.zeros(256, bool)
+        self.begins[list(begins)] = True
+        self.joined[list(joined)] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -53,7 +58,7 @@ class WordEncoder:
         """Encode the words numbered since the last call."""
         latest = reversed(self.places)
         new = [next(latest) for _ in range(len(self.places) - self.known)][::-1]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        encoded = self.encode_words(new)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         start = self.ends[self.known - 1] if self.known else 0
         total = start + int(sizes.sum())
@@ -61,7 +66,7 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while len(self.ends) < self.known + len(new):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[start:total] = np.fromiter((i for e in encoded for i in e), np.uint32, total - start)
+        self.ids[start:total] = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, total - start)
         self.ends[self.known : self.known + len(new)] = start + np.cumsum(sizes)
         self.known += len(new)
 
@@ -78,13 +83,12 @@ class WordEncoder:
             return
         offsets = offsets - low
         data = np.frombuffer(texts.buffers()[2], np.uint8, size, low)
-        space = (data == 0x20) | (data == 0x0A)
-        begins = space.copy()
-        begins[1:] &= ~space[:-1]
+        begins = self.begins[data]
+        begins[1:] &= ~self.joined[data[:-1]]
         begins[offsets[:-1][offsets[:-1] < size]] = True
         cuts = np.append(np.flatnonzero(begins), size)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        if len(self.places) > KEPT_WORDS:
+        if self.known > KEPT_WORDS or self.known and self.ends[self.known - 1] > KEPT_IDS:
             self._forget()
         places = np.fromiter(map(self.places.__getitem__, words.dictionary.to_pylist()), np.int64, len(words.dictionary))
         if len(self.places) > self.known:
@@ -95,15 +99,16 @@ class WordEncoder:
         upto = np.cumsum(sizes)
         ids = self.ids[np.arange(upto[-1]) + np.repeat(begin - upto + sizes, sizes)]
         bounds = np.append(0, upto)[np.searchsorted(cuts, offsets)].tolist()
-        whole = pc.match_substring_regex(texts, _OTHER_SPACE).to_pylist()
-        for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if whole[k]:
-                yield np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
-            else:
-                yield ids[start:end]
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield ids[start:end]
 
 
 @functools.cache
-def encoder(path: str) -> WordEncoder:
-    """The worker's own encoder, loaded once."""
-    return WordEncoder(path)
+def encoder(path: str, control_strings: bool = True) -> WordEncoder:
+    """The worker's own encoder with a tokenizer file of the ``tokenizers`` library, loaded once. With
+    ``control_strings``, the names of special tokens inside texts stand for these tokens, as the library
+    has it; else they are plain text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not control_strings
+    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])

@@ -11,12 +11,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetpulse.llm import token_files as T
-from fleetpulse.llm.tokens import WordEncoder
+from fleetpulse.llm import tokens
 
 # Invented texts with unusual spacing, marks and control strings.
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a  b\n\n c ", "tab\tand  \tmore", "a\u00a0 b", "x\x1cy !\x1c!", "\u00c9cole e\u0301 \u0301x",
     "<|endoftext|> it's WE'LL 12345", "a\r\nb", "\u03a3\u0391\u03a3 \U0001f600\u200d\U0001f600 \u200b z", "word " * 3000, "\u0085 \u2028 q",
+    "a<|startoftext|>b <|endoftext|>\n<|endoftext|>\u3000 x", "\u5b57\u3002 \u0420 \u00e0 \u00e8 s",
 ]
 
 
@@ -30,12 +31,13 @@ def test_ids_round_trip(ids):
         assert T.decode_ids(words[start:end]).tolist() == ids[block * T.BLOCK_IDS : (block + 1) * T.BLOCK_IDS]
 
 
+@pytest.mark.parametrize("control_strings", [True, False])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_word_encoder_gives_the_tokenizers_ids(name):
+def test_word_encoder_gives_the_tokenizers_ids(name, control_strings):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    encoder = WordEncoder(path)
+    plain.encode_special_tokens = not control_strings
+    encoder = tokens.encoder(path, control_strings)
     for texts in (ODD_TEXTS, ODD_TEXTS[::-1], [None], []):
         found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
         assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -44,7 +46,6 @@ def test_word_encoder_gives_the_tokenizers_ids(name):
 def test_files_round_trip(spark, scratch_dir, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = [(i * 7 % 101, t, "x") for i, t in enumerate(ODD_TEXTS * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part string").repartition(3)
     folder = scratch_dir + "/tokens"
