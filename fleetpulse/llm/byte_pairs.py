@@ -29,6 +29,10 @@ from fleetpulse.llm.wordhash import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The public split pattern of the vocabulary. No piece reaches across the start of a run of white space."""
 
+KEPT_PIECES = 1 << 18
+KEPT_LETTERS = 32
+"""Pieces whose ids a worker remembers, and their longest."""
+
 
 class RankQueue:
     """Places waiting by rank; the lowest rank comes first, and its lowest place."""
@@ -72,21 +76,23 @@ class BytePairs:
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.bytes = {rank: token for token, rank in ranks.items()}
+        self.recent = functools.lru_cache(KEPT_PIECES)(lambda piece: self.merged(piece.encode()))
 
     def merged(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
         ranks, queue, size = self.ranks, self.queue, len(piece)
         if piece in ranks:
             return [ranks[piece]]
+        push, pop = queue.push, queue.pop
         after, before = list(range(1, size + 2)), list(range(-1, size))
         wanted = [-1] * size
         for place in range(size - 1):
             rank = ranks.get(piece[place : place + 2])
             if rank is not None:
                 wanted[place] = rank
-                queue.push(rank, place)
+                push(rank, place)
         while queue.top:
-            rank, place = queue.pop()
+            rank, place = pop()
             if wanted[place] != rank:
                 continue
             gone = after[place]
@@ -97,13 +103,13 @@ class BytePairs:
                 rank = ranks.get(piece[place : after[end]])
                 if rank is not None:
                     wanted[place] = rank
-                    queue.push(rank, place)
+                    push(rank, place)
             prior = before[place]
             if prior >= 0:
                 rank = ranks.get(piece[prior:end])
                 wanted[prior] = -1 if rank is None else rank
                 if rank is not None:
-                    queue.push(rank, prior)
+                    push(rank, prior)
         ids, place = [], 0
         while place < size:
             ids.append(ranks[piece[place : after[place]]])
@@ -111,7 +117,10 @@ class BytePairs:
         return ids
 
     def encode(self, text: str) -> list[int]:
-        return [i for piece in self.split(text) for i in self.merged(piece.encode())]
+        ids: list[int] = []
+        for piece in self.split(text):
+            ids += self.recent(piece) if len(piece) <= KEPT_LETTERS else self.merged(piece.encode())
+        return ids
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids))
@@ -130,6 +139,23 @@ def _word_encoder(path: str) -> WordEncoder:
     return WordEncoder(lambda words: [encode(word) for word in words])
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    encoder = _word_encoder(ranks)
+    for batch in batches:
+        for first, texts in text_slices(batch.column(1)):
+            ids = [own.astype("<u4").tobytes() for own in encoder.encode(texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(texts)), pa.array(ids, pa.binary())], names=["doc_id", "ids"]
+            )
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    decode = byte_pairs(ranks).decode
+    for batch in batches:
+        texts = [decode(np.frombuffer(ids, "<u4").tolist()) for ids in batch.column(1).to_pylist()]
+        yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+
+
 def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """Return ``doc_id`` and ``ids`` for each row: the token ids of the whole text, as little-endian
     unsigned 32-bit integers.
@@ -137,38 +163,32 @@ def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
     ``ranks`` is the path of the file of ranks. A null or empty text has no ids. Every row gives one row, also
     if its ``doc_id`` is null or repeated. Other columns are not read.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_encoder(ranks)
-        for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
-                ids = [own.astype("<u4").tobytes() for own in encoder.encode(texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(ids, pa.binary())], names=["doc_id", "ids"]
-                )
-
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(lambda rows: _encoded(rows, ranks), f"doc_id {kind}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Return the rows of :func:`encode_documents` with ``decoded``, the bytes that the ids stand for."""
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda rows: _decoded(rows, ranks), f"doc_id {kind}, ids binary, decoded binary"
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = byte_pairs(ranks).decode
-        for batch in batches:
-            texts = [decode(np.frombuffer(ids, "<u4").tolist()) for ids in batch.column(1).to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, encoded.select("doc_id", "ids", F.col("ids").alias("decoded")).schema)
+def recode_documents(documents: DataFrame, ranks: str) -> DataFrame:
+    """:func:`encode_documents` and :func:`decode_documents` in one pass by the same workers, to check a
+    vocabulary on a corpus."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        lambda rows: _decoded(_encoded(rows, ranks), ranks), f"doc_id {kind}, ids binary, decoded binary"
+    )
 
 
 def document_token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode all documents, decode them again, and report digests of the ids and of the decoded bytes.
     ``tokenizers`` is the folder of tokenizer files, by default the one that ``TOKENIZER_DIR`` names."""
     path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    decoded = decode_documents(encode_documents(table(spark, folder, "documents"), path), path)
-    return decoded.select(
+    return recode_documents(table(spark, folder, "documents"), path).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -41,7 +41,12 @@ class WordEncoder:
     does not follow one of ``joined``, and at the start of a text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]], begins: bytes = b" \n", joined: bytes = SPACE_ENDS):
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], list[Sequence[int]]],
+        begins: bytes = b" \n",
+        joined: bytes = SPACE_ENDS,
+    ):
         self.encode_words = encode_words
         self.begins, self.joined = np.zeros(256, bool), np.zeros(256, bool)
         self.begins[list(begins)] = True
