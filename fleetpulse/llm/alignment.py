@@ -29,6 +29,10 @@ from fleetpulse.llm.tokens import WordEncoder, encoder
 from fleetpulse.llm.wordhash import text_slices
 
 SPACE_MARK = "▁"
+SLICE_BYTES = 1 << 19
+"""Text aligned at once, about; a longer text stands alone."""
+KEPT_WORDS = 300_000
+"""Words that a worker keeps for each tokenizer."""
 
 
 class Vocabulary(NamedTuple):
@@ -67,7 +71,7 @@ def byte_vocabulary(path: str) -> Vocabulary:
     tokens = [b""] * (max(names.values()) + 1)
     for name, place in names.items():
         tokens[place] = bytes(letters[c] for c in name) if set(name) <= letters.keys() else name.encode()
-    return _vocabulary(encoder(path, control_strings=False), tokens)
+    return _vocabulary(encoder(path, control_strings=False, kept_words=KEPT_WORDS), tokens)
 
 
 @functools.cache
@@ -85,7 +89,7 @@ def piece_vocabulary(path: str) -> Vocabulary:
     def encode(words: list[str]) -> list[list[int]]:
         return [ids or space for ids in model.encode([word[1:] for word in words], num_threads=1)]
 
-    return _vocabulary(WordEncoder(encode, begins=b" ", joined=b" "), tokens)
+    return _vocabulary(WordEncoder(encode, begins=b" ", joined=b" ", kept_words=KEPT_WORDS), tokens)
 
 
 def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
@@ -136,7 +140,7 @@ def _align_slices(bytes_path: str, pieces_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_side, second_side = byte_vocabulary(bytes_path), piece_vocabulary(pieces_path)
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), SLICE_BYTES):
                 spaced = [f" {text}" for text in texts.to_pylist()]
                 ids = [list(side.encoder.encode(pa.array(spaced, pa.large_string()))) for side in (first_side, second_side)]
                 for k, text in enumerate(spaced):

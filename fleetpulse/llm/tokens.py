@@ -46,8 +46,9 @@ class WordEncoder:
         encode_words: Callable[[list[str]], list[Sequence[int]]],
         begins: bytes = b" \n",
         joined: bytes = SPACE_ENDS,
+        kept_words: int = KEPT_WORDS,
     ):
-        self.encode_words = encode_words
+        self.encode_words, self.kept_words = encode_words, kept_words
         self.begins, self.joined = np.zeros(256, bool), np.zeros(256, bool)
         self.begins[list(begins)] = True
         self.joined[list(joined)] = True
@@ -93,7 +94,7 @@ class WordEncoder:
         begins[offsets[:-1][offsets[:-1] < size]] = True
         cuts = np.append(np.flatnonzero(begins), size)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        if self.known > KEPT_WORDS or self.known and self.ends[self.known - 1] > KEPT_IDS:
+        if self.known > self.kept_words or self.known and self.ends[self.known - 1] > KEPT_IDS:
             self._forget()
         places = np.fromiter(map(self.places.__getitem__, words.dictionary.to_pylist()), np.int64, len(words.dictionary))
         if len(self.places) > self.known:
@@ -109,11 +110,13 @@ class WordEncoder:
 
 
 @functools.cache
-def encoder(path: str, control_strings: bool = True) -> WordEncoder:
+def encoder(path: str, control_strings: bool = True, kept_words: int = KEPT_WORDS) -> WordEncoder:
     """The worker's own encoder with a tokenizer file of the ``tokenizers`` library, loaded once. With
     ``control_strings``, the names of special tokens inside texts stand for these tokens, as the library
     has it; else they are plain text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = not control_strings
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return WordEncoder(
+        lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], kept_words=kept_words
+    )
