@@ -58,12 +58,22 @@ def _counted_lines(documents: DataFrame) -> DataFrame:
     return texts.select(host, F.xxhash64("text").alias("copy"), F.array_distinct(lines).alias("lines")).distinct()
 
 
+def _usual_lines(found: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each line of ``keys``, the recurring lines that stand in at least half of the texts with it:
+    ``source, key, usual``."""
+    texts = found.select("source", "lines", F.explode("lines").alias("key")).join(keys, ["source", "key"], "left_semi")
+    together = texts.select("source", "key", F.explode("lines").alias("line")).groupBy("source", "key", "line").agg(F.count("*").alias("n"))
+    most = together.groupBy("source", "key").agg(F.max("n").alias("texts"), F.collect_list(F.struct("n", "line")).alias("lines"))
+    usual = F.filter("lines", lambda line: 2 * line["n"] >= F.col("texts"))
+    return most.select("source", "key", F.transform(usual, lambda line: line["line"]).alias("usual"))
+
+
 def template_lines(documents: DataFrame) -> DataFrame:
     """The template lines of each host: ``source, templates`` (an array of line hashes).
 
-    Texts that share most of their lines are near copies of one text, not pages of a template. They
-    are told by their recurring lines, if these are most of their lines and characters, and count
-    once for each different lowest hash of these lines, which near copies mostly have in common.
+    Pages of a template and near copies of one text both consist mostly of recurring lines. But a page has all
+    the usual lines and adds its own, while a near copy has changed lines in place of usual ones. Near copies
+    count once for each different lowest hash of their recurring lines, which they mostly have in common.
     """
     texts = kept(_counted_lines(documents), "text-lines")
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
@@ -75,9 +85,17 @@ def template_lines(documents: DataFrame) -> DataFrame:
     found = found.groupBy("source", "copy", "all_lines", "all_chars").agg(
         F.collect_list("line").alias("lines"), F.sum("chars").alias("chars")
     )
-    near_copy = (2 * F.size("lines") > F.col("all_lines")) & (2 * F.col("chars") > F.col("all_chars"))
-    one = F.when(near_copy, F.array_min("lines")).otherwise(F.col("copy"))
-    found = kept(found.select("source", near_copy.alias("near_copy"), one.alias("one"), "lines"), "near-copies")
+    mostly = (2 * F.size("lines") > F.col("all_lines")) & (2 * F.col("chars") > F.col("all_chars"))
+    own = (F.col("all_lines") - F.size("lines")).alias("own_lines")
+    found = kept(found.select("source", "copy", own, "lines", F.when(mostly, F.array_min("lines")).alias("key")), "recurring-parts")
+    keys = found.where("key is not null").select("source", "key").distinct()
+    usual = kept(_usual_lines(found, keys), "usual-lines")
+    few = usual.limit(BROADCAST_HOSTS + 1).count() <= BROADCAST_HOSTS
+    changed = F.size(F.array_except("usual", "lines")) >= F.col("own_lines")
+    found = found.join(F.broadcast(usual) if few else usual, ["source", "key"], "left")
+    found = found.withColumn("near_copy", F.coalesce(changed, F.lit(False)))
+    one = F.when(F.col("near_copy"), F.col("key")).otherwise(F.col("copy"))
+    found = kept(found.select("source", "near_copy", one.alias("one"), "lines"), "near-copies")
 
     counts = found.select("source", "one", F.explode("lines").alias("line")).distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
     near = found.where("near_copy").groupBy("source", "one").agg(F.count("*").alias("texts"))

@@ -78,6 +78,17 @@ def test_long_notices_go_and_near_copies_stay(spark):
     assert kept == {i: text.removesuffix("\n" + notice) for i, _, text in rows}
 
 
+def test_sites_made_of_template_pages(spark):
+    rnd = random.Random(7)
+    prose = lambda n: " ".join("".join(rnd.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    menu = "\n".join(prose(10) for _ in range(6))
+    rows = [(i, "one", f"{menu}\n{prose(6)}") for i in range(500)]
+    rows += [(i, "one", f"{menu}\n{prose(200)}") for i in range(500, 510)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = {r.doc_id: r.text for r in Q.good_documents(docs).collect()}
+    assert kept == {i: text.removeprefix(menu + "\n") for i, _, text in rows[500:]}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert Q.quality_report(docs).count() == 0 and Q.good_documents(docs).columns == docs.columns
