@@ -1,8 +1,9 @@
-"""Web pages as WARC archives, in files whose content depends on the pages alone.
+"""Web pages as WARC archives.
 
 Pages are sorted by id over all tasks, each record is compressed on its own, and a file ends once
 its compressed size reaches a limit. Headers and digests are made anew from the page. Pages with equal
 content are stored once: all but the one with the lowest id become revisit records that name it.
+Records depend on the pages alone; where one file ends and the next begins also on how many tasks write.
 """
 
 from __future__ import annotations
@@ -105,8 +106,8 @@ def read_records(stream) -> Iterator[Record]:
 
 
 def _write(folder: str, most: int):
-    """Write a sorted partition. A row without content announces that the page with its id, which
-    comes next, repeats page ``first``."""
+    """Write a sorted partition. A row with ``print`` announces that a page with its id and this hash of
+    its content, which comes next, repeats page ``first``."""
     about = _record(
         [("WARC-Type", "warcinfo"), ("WARC-Record-ID", "<urn:archive:pages>"), ("WARC-Date", DATE), ("Content-Type", "application/warc-fields")],
         b"format: WARC File Format 1.1\r\n",
@@ -114,7 +115,7 @@ def _write(folder: str, most: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, file, records, size = TaskContext.get().partitionId(), 0, None, 0, 0
-        repeated, original = None, None
+        announced, originals = None, {}
 
         def closed() -> pa.RecordBatch:
             file.stream.close()
@@ -122,14 +123,15 @@ def _write(folder: str, most: int):
             return pa.RecordBatch.from_pylist([row], _FILES)
 
         for batch in batches:
-            ids, firsts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for k, (page_id, first) in enumerate(zip(ids, firsts)):
+            for k, (page_id, first, content) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
+                if page_id != announced:
+                    announced, originals = page_id, {}
                 if first is not None:
-                    repeated, original = page_id, first
+                    originals[content] = first
                     continue
-                data = page_record(
-                    page_id, batch.column(2)[k].as_py(), batch.column(3)[k].as_py(), original if page_id == repeated else None
-                )
+                url, html = batch.column(3)[k].as_py(), batch.column(4)[k].as_py()
+                first = originals.get(hashlib.sha256((html or "").encode()).hexdigest()) if originals else None
+                data = page_record(page_id, url, html, first)
                 if file is None:
                     file, records, size = filesets.open_staged(folder), 0, len(about)
                     file.stream.write(about)
@@ -147,17 +149,17 @@ def _write(folder: str, most: int):
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
     """Write ``pages`` (``page_id, url, html``) below ``folder`` and return the manifest.
 
-    Null html counts as empty. Rows without an id are left out. Rows that share an id are all
-    written, and none refers to itself. Other columns are not read. ``folder`` must be new and
-    reachable by every executor.
+    Null html counts as empty. Rows without an id are left out. Rows that share an id are all written,
+    each judged by its own content, and none refers to itself. Other columns are not read. ``folder`` must
+    be new and reachable by every executor.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").where("page_id is not null")
     content = F.coalesce("html", F.lit(""))
     prints = pages.where(F.octet_length(content) >= revisit_bytes).select("page_id", F.sha2(content, 256).alias("print"))
     firsts = prints.groupBy("print").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = prints.join(firsts, "print").where("page_id != first").select("page_id", "first").distinct()
+    revisits = prints.join(firsts, "print").where("page_id != first").select("page_id", "first", "print").distinct()
     # Revisits reach their pages through the sort that the files need anyway, not through a join.
-    rows = revisits.unionByName(pages, allowMissingColumns=True).select("page_id", "first", "url", "html")
+    rows = revisits.unionByName(pages, allowMissingColumns=True).select("page_id", "first", "print", "url", "html")
     written = (
         rows.repartitionByRange("page_id")
         .sortWithinPartitions("page_id", F.col("first").asc_nulls_last())

@@ -6,8 +6,9 @@ number of searches. A phrase is searched in a row by taking the positions of its
 shifted by that word's place in the phrase, and keeping those at which every other word stands too.
 Nothing but the matches is shuffled. Words are compared by 64-bit hashes.
 
-Copies with changed words are found by proximity: an item's short phrases whose words stand close
-together, in any order, are lined up with the item, and the words that they cover are counted.
+Copies with changed words are found by proximity: where the words of a short phrase of an item stand close
+together, in any order, the rest of the item is looked for around them. Each word weighs the more, the
+rarer it is in the whole index, so that common turns of phrase alone are no match.
 """
 
 from __future__ import annotations
@@ -29,12 +30,13 @@ PHRASE_BLOCK_CHARS = 8_000_000
 NEAR_WORDS = 4
 NEAR_DISTANCE = 4
 """Proximity matches are made of phrases of so many words, which stand at most so far from their rarest one."""
-NEAR_SHIFT = 16
-"""Phrases of one proximity match are moved by fewer words than this against each other."""
+NEAR_MOVES = range(-5, 3)
+"""How far the other words of an item may be moved against the rarest word of such a phrase. Its first word may
+stand up to three places before that one."""
 _PLACES_AT_ONCE = 1 << 21
 _INDEX = "ids binary, starts binary, terms binary, counts binary, positions binary"
-_HITS = "doc_id long, n_words long, items array<string>, spans array<struct<start:long,end:long>>, near array<struct<item:string,found:long,words:long>>"
-_NEAR = pa.list_(pa.struct([("item", pa.string()), ("found", pa.int64()), ("words", pa.int64())]))
+_HITS = "doc_id long, n_words long, items array<string>, spans array<struct<start:long,end:long>>, near array<struct<item:string,found:long,words:long,share:double>>"
+_NEAR = pa.list_(pa.struct([("item", pa.string()), ("found", pa.int64()), ("words", pa.int64()), ("share", pa.float64())]))
 
 
 class Postings(NamedTuple):
@@ -48,6 +50,14 @@ class Postings(NamedTuple):
     positions: np.ndarray
 
 
+class Items(NamedTuple):
+    """All words of several texts in order, where each text begins (one more entry), and the words' weights."""
+
+    terms: np.ndarray
+    starts: np.ndarray
+    weights: np.ndarray
+
+
 class Phrases(NamedTuple):
     """Phrases of equal length, a row of word hashes each, the item each comes from and its first word there."""
 
@@ -162,29 +172,71 @@ def near_places(index: Postings, phrases: Phrases, distance: int) -> tuple[np.nd
     return np.concatenate(starts), np.concatenate(numbers)
 
 
-def near_items(index: Postings, phrases: list[Phrases]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents, items, and the most words of the item that phrases close together cover in one
-    place of the document."""
-    parts = [(np.zeros(0, np.int64),) * 3]
-    for group in phrases:
-        length = group.terms.shape[1]
-        at, numbers = near_places(index, group, NEAR_DISTANCE)
-        if not len(at):
-            continue
-        owner, item, first = np.searchsorted(index.starts, at, "right") - 1, group.items[numbers], group.first[numbers]
-        for shift in (0, NEAR_SHIFT // 2):  # what one grid of places cuts apart lies together in the other
-            where = (at - first + shift) // NEAR_SHIFT
-            order = np.lexsort((first, where, item, owner))
-            keys = np.stack([owner, item, where])[:, order]
-            new = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
-            words = np.where(new, length, np.minimum(np.diff(first[order], prepend=0), length))
-            begin = np.flatnonzero(new)
-            parts.append((keys[0, begin], keys[1, begin], np.add.reduceat(words, begin)))
-    owner, item, found = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((found, item, owner))
-    owner, item, found = owner[order], item[order], found[order]
+def near_items(index: Postings, phrases: list[Phrases], items: Items) -> tuple[np.ndarray, ...]:
+    """Documents and items with a proximity match, the most words of the item that stand in one place of the
+    document, and the largest share of its weight."""
+    places = [(np.searchsorted(index.starts, at, "right") - 1, group.items[number], at - group.first[number])
+              for group in phrases for at, number in [near_places(index, group, NEAR_DISTANCE)]]
+    owner, item, begin = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*places) if places else [[]] * 3))
+    owner, item, begin = np.unique(np.stack([owner, item, begin]), axis=1)
+    word_at, (term, there) = _word_at(index), _known(index, items.terms)
+    sizes = np.diff(items.starts)
+    found, weight = np.zeros(len(owner), np.int64), np.zeros(len(owner))
+    upto, first = np.cumsum(sizes[item]), 0
+    while first < len(owner):
+        last = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + _PLACES_AT_ONCE, "right")))
+        size = sizes[item[first:last]]
+        which = np.repeat(np.arange(first, last), size)
+        within = np.arange(len(which)) - np.repeat(np.cumsum(size) - size, size)
+        word = items.starts[item[which]] + within
+        low, high = index.starts[owner[which]], index.starts[owner[which] + 1] - 1
+        near = np.zeros(len(which), bool)
+        for step in NEAR_MOVES:
+            at = begin[which] + within + step
+            near |= (at >= low) & (at <= high) & (word_at[np.clip(at, low, high)] == term[word])
+        near &= there[word]
+        found += np.bincount(which[near], minlength=len(owner))
+        weight += np.bincount(which[near], items.weights[word[near]], minlength=len(owner))
+        first = last
+    whole = np.diff(np.append(0, np.cumsum(items.weights))[items.starts])
+    share = weight / np.maximum(whole[item], 1e-9)
+    order = np.lexsort((found, share, item, owner))
+    owner, item, found, share = owner[order], item[order], found[order], share[order]
     most = np.append((owner[1:] != owner[:-1]) | (item[1:] != item[:-1]), True)[: len(owner)]
-    return owner[most], item[most], found[most]
+    return owner[most], item[most], found[most], share[most]
+
+
+def word_counts(index: DataFrame, terms: np.ndarray) -> tuple[dict[int, int], int]:
+    """How often each of some words stands in the index, and the number of all words."""
+    terms = np.unique(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, every = np.zeros(len(terms), np.int64), 0
+        for batch in batches:
+            for own, many in zip(*(c.to_pylist() for c in batch.columns)):
+                own, many = unpack(own, 8), unpack(many, 4).astype(np.int64)
+                every += int(many.sum())
+                if len(own) and len(terms):
+                    place = np.minimum(np.searchsorted(own, terms), len(own) - 1)
+                    counts += np.where(own[place] == terms, many[place], 0)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(terms[seen].view(np.int64), 0)), pa.array(np.append(counts[seen], every)), pa.array([False] * len(seen) + [True])],
+            names=["term", "n", "every"],
+        )
+
+    found = index.select("terms", "counts").mapInArrow(run, "term long, n long, every boolean").groupBy("term", "every").agg(F.sum("n").alias("n"))
+    rows = found.collect()
+    return {r.term % (1 << 64): r.n for r in rows if not r.every}, sum(r.n for r in rows if r.every)
+
+
+def weighed_items(items: list[tuple[str, str]], counts: dict[int, int], every: int) -> Items:
+    """The words of all items, weighed by the logarithm of their rarity."""
+    found = [words(texts, LETTER_OR_DIGIT) for _, texts in text_slices(pa.array([t for _, t in items], pa.large_string()))]
+    terms = np.concatenate([np.zeros(0, np.uint64), *(f.hashes for f in found)])
+    sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(f.starts) for f in found)])
+    often = np.array([counts.get(t, 0) for t in terms.tolist()], np.float64)
+    return Items(terms, np.append(0, np.cumsum(sizes)), np.log((every + 2) / (often + 1)))
 
 
 def phrases_of(items: list[tuple[str, str]], length: int) -> list[Phrases]:
@@ -211,15 +263,13 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
     return [{"start": a, "end": b} for a, b in zip(starts[new].tolist(), ends[last].tolist())]
 
 
-def _search(items: list[tuple[str, str]], length: int, every: bool):
+def _search(items: list[tuple[str, str]], weighed: Items, length: int, every: bool):
     """Search the index for the items' phrases. With ``every``, documents without a match are
     returned too."""
     phrases = phrases_of(items, length)
     short = phrases_of(items, NEAR_WORDS)
     names = [name for name, _ in items]
-    sizes = np.zeros(len(items), np.int64)
-    for group in short:
-        np.maximum.at(sizes, group.items, group.first + group.terms.shape[1])
+    sizes = np.diff(weighed.starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,9 +287,9 @@ def _search(items: list[tuple[str, str]], length: int, every: bool):
                 hit = np.unique(owner)
                 cuts = np.searchsorted(owner, np.append(hit, len(index.ids)))
                 near: dict[int, list[dict]] = {}
-                for d, k, n in zip(*(x.tolist() for x in near_items(index, short))):
-                    if 2 * n >= sizes[k]:
-                        near.setdefault(d, []).append({"item": names[k], "found": n, "words": int(sizes[k])})
+                for d, k, n, share in zip(*(x.tolist() for x in near_items(index, short, weighed))):
+                    if 2 * share >= 1:
+                        near.setdefault(d, []).append({"item": names[k], "found": n, "words": int(sizes[k]), "share": share})
                 rows = np.arange(len(index.ids)) if every else np.union1d(hit, np.array(list(near), np.int64))
                 found = {
                     int(d): ([names[k] for k in np.unique(item[i:j])], _merged(at[i:j] - index.starts[d], end[i:j] - index.starts[d]))
@@ -270,8 +320,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
     item. Words are runs of ASCII letters and digits and of characters beyond ASCII, with A-Z as
     a-z. Returns for each ``doc_id`` its ``n_words``, the sorted ``items`` (``item_id`` as strings)
     that it repeats, and the ``spans`` of words inside matches, from ``start`` up to ``end``.
-    ``near`` lists the proximity matches, whole copies among them: each ``item`` of whose ``words``
-    at least half are ``found`` close together in one place, though others are changed or moved.
+    ``near`` lists the proximity matches, whole copies among them: each ``item`` of whose ``words`` some are
+    ``found`` close together in one place, and make up a ``share`` of at least half of its weight.
     Null texts have no words; rows without an id are left out on both sides; rows that share an id
     give one result. Other columns are not read.
     """
@@ -283,7 +333,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
     found = None
     for block in range(blocks):
         rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).collect()
-        part = index.mapInArrow(_search([(r.item_id, r.text) for r in rows], window_words, block == 0), _HITS)
+        texts = [(r.item_id, r.text) for r in rows]
+        weighed = weighed_items(texts, *word_counts(index, weighed_items(texts, {}, 0).terms))
+        part = index.mapInArrow(_search(texts, weighed, window_words, block == 0), _HITS)
         found = part if found is None else found.union(part)
     return found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
@@ -295,10 +347,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window_words:
 
 def without_benchmark_texts(documents: DataFrame, benchmark: DataFrame, near_words: int, near_percent: int) -> DataFrame:
     """Drop the documents that repeat a benchmark text, or hold at least ``near_words`` words and
-    ``near_percent`` of one close together."""
-    nearly = F.exists("near", lambda m: (m["found"] >= near_words) & (m["found"] * 100 >= m["words"] * near_percent))
-    hit = benchmark_matches(documents, benchmark).where((F.size("items") > 0) | nearly).select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti")
+    ``near_percent`` of the weight of one close together.
+
+    Every row is judged by its own text, whatever its ``doc_id``, which may be null or repeated. Rows without
+    a text stay.
+    """
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64("text").alias("doc_id"))
+    nearly = F.exists("near", lambda m: (m["found"] >= near_words) & (m["share"] * 100 >= near_percent))
+    found = benchmark_matches(rows.select("doc_id", "document.text"), benchmark)
+    hit = found.where((F.size("items") > 0) | nearly).select("doc_id")
+    return rows.join(hit, "doc_id", "left_anti").select("document.*")
 
 
 def document_matches(spark: SparkSession, folder: str) -> DataFrame:

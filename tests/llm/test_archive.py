@@ -45,6 +45,16 @@ def test_round_trip(spark, scratch_dir, file_bytes, least):
     assert order == sorted(order)
 
 
+def test_repeated_ids_with_other_content(spark, scratch_dir):
+    pages = [(1, "a", "one"), (2, "b", "one"), (2, "c", "two"), (2, "c", "two"), (3, "d", "two"), (3, "e", None), (3, "f", "one")]
+    manifest = A.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch_dir + "/pages")
+    found = [r for f in glob.glob(scratch_dir + "/pages/*.warc.gz") for r in A.read_records(open(f, "rb"))]
+    assert sorted((r.page_id, r.refers_to or 0, r.payload or b"-") for r in found) == [
+        (1, 0, b"one"), (2, 0, b"two"), (2, 0, b"two"), (2, 1, b"-"), (3, 0, b"-"), (3, 1, b"-"), (3, 2, b"-"),
+    ]
+    assert A.read_archives(manifest, scratch_dir + "/pages").count() == len(pages)
+
+
 def test_payload_is_kept():
     record = next(A.read_records(io.BytesIO(A.page_record(7, "u", PAGES[5][2], None))))
     assert record.payload.decode() == PAGES[5][2]

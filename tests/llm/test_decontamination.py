@@ -79,11 +79,26 @@ def test_changed_copies(spark, scratch_dir):
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[:10]).replace("w", "v"))], "item_id int, text string")
     found = {r.doc_id: r for r in D.benchmark_matches(docs, benchmark).collect()}
     assert not any(r["items"] for r in found.values())
-    assert [tuple(m) for m in found[1].near] == [("7", 18, 19)] and found[2].near == found[3].near == []
+    assert [tuple(m)[:3] for m in found[1].near] == [("7", 18, 19)] and found[2].near == found[3].near == []
     benchmark.write.parquet(scratch_dir + "/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.decontamination(spark, docs, scratch_dir).collect()} == {2, 3}
 
 
+def test_common_phrases_are_no_match(spark, scratch_dir):
+    item = "Which of the following is the capital city of France"
+    texts = {
+        1: "They ask which of the following is the best way home", 2: "So, which of the following is the capital town of France?",
+        3: item, 4: None, 5: "Which of the following is the", 6: "The capital of the country is a city",
+    }
+    docs = [(k, t) for k, t in texts.items()] + [(None, f"x {item} y"), (None, "nothing"), (3, "another text")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(scratch_dir + "/benchmark.parquet")
+    found = corpus_pipeline.decontamination(spark, docs, scratch_dir)
+    assert found.columns == docs.columns
+    left = {(r.doc_id, r.text) for r in found.collect()}
+    assert left == {(k, texts[k]) for k in (1, 4, 5, 6)} | {(None, "nothing"), (3, "another text")}
+
+
 def test_near_places():
     texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["big red old car far away red", "car red x x x big"]})
     index = next(D._read(next(D._postings(iter([texts])))))
