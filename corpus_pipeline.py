@@ -17,9 +17,9 @@ from fleetpulse.llm.quality import good_documents
 from fleetpulse.llm.tables import kept, table
 
 NEAR_COPY_WORDS = 6
-NEAR_COPY_PERCENT = 60
+NEAR_COPY_PERCENT = 65
 """A document with so many words and this share of a benchmark text close together holds a changed copy of it.
-Any text of ten words or more is still found with one word changed."""
+Rare words count for more than common ones."""
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
