@@ -21,7 +21,7 @@ from fleetpulse.functions import periods
 from fleetpulse.functions.periods import as_date, month_end, month_start
 from fleetpulse.models import anomalies, segments, warning_forecast
 from fleetpulse.models import collision_risk as risk
-from fleetpulse.operators import approx, daily, events, habits, quality, reports, scoring
+from fleetpulse.operators import alignment, approx, daily, events, habits, quality, reports, scoring
 from fleetpulse.plans.jobs import rebuild_warehouse as rebuild
 from fleetpulse.plans.jobs import rescore_late_days as correct_late_days
 from fleetpulse.plans.jobs import run_daily, run_monthly, serving_habits, serving_scores
@@ -529,6 +529,11 @@ def collision_context(
     return events.collision_context(c, s, r, scores)
 
 
+def aligned_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driving sample next to the vehicle's latest sensor readings and counters."""
+    return alignment.aligned_telemetry(*_tables(spark, data_dir, "realtime_data", "periodic_data", "engine_status"))
+
+
 def drive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ignition-on realtime samples split into driving sessions at gaps over ten minutes."""
     (r,) = _tables(spark, data_dir, "realtime_data")

@@ -171,30 +171,42 @@ def running_count(
     return summed.drop("_flag_n")
 
 
-def carry_last(
+def carry_each(
     df: DataFrame,
     keys: list[str],
     order: str | list[str],
-    value: str,
-    out: str,
+    values: dict[str, str],
     bucket_seconds: int | Column | None = None,
     bucket_col: str = "_bucket",
     max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` of the key at or before this row (an as-of
-    lookup), NULL before the first. Balanced like :func:`with_previous`."""
+    """Add, for each column of ``values``, the one it names: its last non-NULL value on the key's rows up
+    to and including this one, NULL before the first. Rows at equal places in ``order`` must not carry
+    different values. Balanced like :func:`with_previous`, in one pass for all columns."""
     b = bucket_col
     cols = _order_list(order)
     with_b = _bucketed(df, keys, cols[0], bucket_seconds, max_bucket_rows, b)
     w_in = Window.partitionBy(*keys, b).orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
-    inner = with_b.withColumn("_in_last", F.last(value, ignorenulls=True).over(w_in))
+    inner = with_b.withColumns({f"_in_{out}": F.last(v, ignorenulls=True).over(w_in) for v, out in values.items()})
     rank = F.struct(*[F.col(c) for c in cols])
-    per_bucket = inner.groupBy(*keys, b).agg(F.max_by("_in_last", rank).alias("_b_last"))
+    per_bucket = inner.groupBy(*keys, b).agg(*[F.max_by(f"_in_{out}", rank).alias(f"_b_{out}") for out in values.values()])
     w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *keys, b, F.last("_b_last", ignorenulls=True).over(w_b).alias("_carry")
-    )
-    joined = inner.join(per_bucket, on=[*keys, b], how="left")
-    return joined.withColumn(out, F.coalesce(F.col("_in_last"), F.col("_carry"))).drop(
-        "_in_last", "_carry", b
-    )
+    carried = [F.last(f"_b_{out}", ignorenulls=True).over(w_b).alias(f"_carry_{out}") for out in values.values()]
+    joined = inner.join(per_bucket.select(*keys, b, *carried), on=[*keys, b], how="left")
+    found = {out: F.coalesce(F.col(f"_in_{out}"), F.col(f"_carry_{out}")) for out in values.values()}
+    return joined.withColumns(found).drop(b, *(f"{x}_{out}" for x in ("_in", "_carry") for out in values.values()))
+
+
+def carry_last(
+    df: DataFrame,
+    keys: list[str],
+    order: str | list[str],
+    value: str,
+    out: str,
+    bucket_seconds: int | Column | None = None,
+    bucket_col: str = "_bucket",
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of the key at or before this row (an as-of
+    lookup), NULL before the first. Balanced like :func:`with_previous`."""
+    return carry_each(df, keys, order, {value: out}, bucket_seconds, bucket_col, max_bucket_rows)
