@@ -71,12 +71,20 @@ class Open(NamedTuple):
     unlinked: int
 
 
-def is_around_article(attributes: str) -> bool:
-    """Whether a tag's class, id or role says that it is not part of the article."""
-    words = {w for m in _NAMES.finditer(attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+def is_around_article(attributes: str, whole_names: bool = False) -> bool:
+    """Whether a tag's class, id or role says that it is not part of the article. With ``whole_names`` only
+    names that consist of such a word count."""
+    names = [(m[1] or m[2] or m[3] or "").lower() for m in _NAMES.finditer(attributes)]
+    words = {w for name in names for w in (name.split() if whole_names else _WORD.findall(name))}
     return bool(words & NOT_ARTICLE) and (not words & ARTICLE or bool(words & {"comment", "comments"}))
 
 
+def _holds_page(html: str, start: int) -> bool:
+    """Whether the form that begins at ``start`` is wrapped around most of a page, as some servers do it."""
+    end = html.find("</form", start)
+    return 2 * ((end if end >= 0 else len(html)) - start) > len(html) and html.find("<p", start, end) >= 0
+
+
 class Page:
     """Reads one page: its text blocks, and the hashes of elements that may belong to a template.
     Elements whose hash is in ``templates`` are removed."""
@@ -112,6 +120,8 @@ class Page:
                 name = tag[1].lower()
                 if follower == "/":
                     self._end_tag(name)
+                elif name == "form" and _holds_page(html, start):
+                    continue
                 elif name in RAW:
                     end = re.compile(f"</{name}[\\s/>]", re.I).search(html, at)
                     if not end:
@@ -156,7 +166,8 @@ class Page:
             return
         top = self.open[-1]
         skipped = top.skipped or name in SKIPPED or name == "header" and not top.region
-        skipped = skipped or bool(attributes) and name not in ("html", "body") and is_around_article(attributes)
+        if not skipped and attributes and name not in ("html", "body") and not (top.region and name in PROSE):
+            skipped = is_around_article(attributes, whole_names=top.region > 0 and name == "section")
         region = top.region if skipped else max(top.region, {"article": 2, "main": 1}.get(name, 0))
         if name in BLOCKS or skipped:
             in_content = name not in ("article", "main") and (top.in_content or top.region > 0 and top.tag in CONTENT)

@@ -18,6 +18,9 @@ CASES = [
     ("<p>a</p></div></p><p>b</p><a href='x", "a\n\nb"),
     ("x<textarea><p>no</textarea>y<style>z", "xy"),
     ("<p>one <script>1</script>two <span class='share'>s</span>three <button>b</button></p>", "one two three"),
+    ("<article><h2 id='cookies'>Cookies</h2><p class='share-price'>Up.</p><section id='social-policy'>s</section></article>", "Cookies\n\nUp.\n\ns"),
+    ("<article><p>a</p><section class='comments'>c</section><section class='related'>r</section></article>", "a"),
+    ("<form action='/'><nav>menu</nav><h1>T</h1><p>The text of the page</p><input></form><p>after</p>", "T\n\nThe text of the page\n\nafter"),
     ("<div>" * 3000 + "deep", "deep"),
 ]
 
