@@ -21,7 +21,7 @@ from fleetpulse.llm.wordhash import text_slices
 
 DIMENSIONS = 1024
 SAMPLE_TEXTS = 3000
-"""Texts of each language that its profile is learned from, about, chosen by a hash of the text."""
+"""Different texts of each language that its profile is learned from, about, chosen by a hash of the text."""
 UNKNOWN = "und"
 HELD_OUT = 2
 
@@ -92,13 +92,14 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_profiles(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict[str, np.ndarray]:
-    """A vector for each ``lang`` from a sample of its texts. Rows without a text or language are left
-    out. The result has one row of :data:`DIMENSIONS` numbers for each language."""
+    """A vector for each ``lang`` from a sample of its texts, in which copies count once. Rows without a text
+    or language are left out. The result has one row of :data:`DIMENSIONS` numbers for each language."""
     labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(F.broadcast(counts), "lang").where(share * F.col("n") < sample_texts)
-    partial = sample.select("lang", "text").mapInArrow(_sums, "lang string, profile array<double>")
+    print = F.xxhash64("text")
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(print).alias("n"))
+    share = F.pmod(print, F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.join(F.broadcast(counts), "lang").where(share * F.col("n") < sample_texts).select("lang", "text").distinct()
+    partial = sample.mapInArrow(_sums, "lang string, profile array<double>")
     total = partial.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("x"))
     rows = total.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("profile")).collect()
     return {r.lang: np.array([x for _, x in r.profile]) for r in sorted(rows)}

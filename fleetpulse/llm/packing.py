@@ -30,7 +30,9 @@ from fleetpulse.llm.tokens import encoder
 CAPACITY = 2048
 END_ID = 0
 RANK_BUCKETS = 8
-"""Parts into which the ranking of equally long pieces is split, as one length may be very common."""
+BUCKET_PIECES = 50_000_000
+"""The ranking of equally long pieces is split into at least so many parts, as one length may be very common, and
+into one more for each so many pieces in all."""
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -55,11 +57,11 @@ def _cut(tokenizer: str, capacity: int):
     return run
 
 
-def _ranked(rows: DataFrame, order: list[Column], weight: Column) -> DataFrame:
+def _ranked(rows: DataFrame, order: list[Column], weight: Column, buckets: int) -> DataFrame:
     """Add ``before``, the sum of ``weight`` over all rows of earlier classes, and ``rank``, from 1
     within the class. A class is a size, kind and bucket; there are few, however many rows."""
     classes = ["size", "gap", "bucket"]
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(RANK_BUCKETS)))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
     upto = Window.orderBy(*order, "gap", "bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = rows.groupBy(*classes).agg(F.sum(weight).alias("n"))
     counts = counts.select(*classes, (F.sum("n").over(upto) - F.col("n")).alias("before"))
@@ -67,10 +69,10 @@ def _ranked(rows: DataFrame, order: list[Column], weight: Column) -> DataFrame:
     return rows.withColumn("rank", rank).join(F.broadcast(counts), classes)
 
 
-def _opened(pieces: DataFrame, sequences: int, capacity: int) -> DataFrame:
+def _opened(pieces: DataFrame, sequences: int, capacity: int, buckets: int) -> DataFrame:
     """Deal pieces out to new sequences: ``id, size, sequence, offset``, the last two null for
     pieces that stay over."""
-    placed = _ranked(pieces.withColumn("gap", F.lit(False)), [F.desc("size")], F.lit(1))
+    placed = _ranked(pieces.withColumn("gap", F.lit(False)), [F.desc("size")], F.lit(1), buckets)
     place = F.col("before") + F.col("rank") - 1
     placed = placed.select("id", "size", F.expr(f"(before + rank - 1) div {sequences}").alias("row"), (place % sequences).alias("column"))
     placed = kept(placed, "dealt-pieces")
@@ -87,10 +89,10 @@ def _opened(pieces: DataFrame, sequences: int, capacity: int) -> DataFrame:
     return fits.unionByName(placed.where(f"row >= {rows}").select("id", "size"), allowMissingColumns=True)
 
 
-def _matched(pieces: DataFrame, gaps: DataFrame) -> DataFrame:
+def _matched(pieces: DataFrame, gaps: DataFrame, buckets: int) -> DataFrame:
     """One round: all pieces and gaps with the gap or piece each is matched with, if any."""
     both = pieces.select("id", "size", F.lit(False).alias("gap")).union(gaps.select("id", "size", F.lit(True).alias("gap")))
-    both = _ranked(both, [F.asc("size")], F.when(F.col("gap"), -1).otherwise(1))
+    both = _ranked(both, [F.asc("size")], F.when(F.col("gap"), -1).otherwise(1), buckets)
     depth = F.when(F.col("gap"), F.col("before") - F.col("rank") + 1).otherwise(F.col("before") + F.col("rank"))
     own = Window.partitionBy("depth").orderBy("size", "gap")
     row = F.struct("id", "size", "gap")
@@ -117,10 +119,11 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = pieces.where(F.col("size") == capacity).select("id", F.col("id").alias("sequence"), F.lit(0).cast("long").alias("offset"))
     left = pieces.where(F.col("size") < capacity)
     while True:
-        total, large = left.agg(F.sum("size"), F.count_if(F.col("size") > capacity // 2)).first()
+        total, large, many = left.agg(F.sum("size"), F.count_if(F.col("size") > capacity // 2), F.count("*")).first()
         if not total:
             return placed
-        dealt = kept(_opened(left, max(large, -(-total // capacity)), capacity), "opened-sequences")
+        buckets = RANK_BUCKETS + many // BUCKET_PIECES
+        dealt = kept(_opened(left, max(large, -(-total // capacity)), capacity, buckets), "opened-sequences")
         inside = dealt.where("sequence is not null")
         placed = placed.union(inside.select("id", "sequence", "offset"))
         gaps = inside.groupBy(F.col("sequence").alias("id")).agg((capacity - F.sum("size")).alias("size")).where("size > 0")
@@ -130,7 +133,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             if smallest is None or largest is None or smallest > largest:
                 break
             # Gaps below every piece can take nothing any more.
-            matched = kept(_matched(left, gaps.where(F.col("size") >= smallest)), "matched-pieces")
+            matched = kept(_matched(left, gaps.where(F.col("size") >= smallest), buckets), "matched-pieces")
             found = matched.where("not gap and mate is not null")
             placed = placed.union(found.select("id", F.col("mate.id").alias("sequence"), (capacity - F.col("mate.size")).alias("offset")))
             left = matched.where("not gap and mate is null").select("id", "size")

@@ -29,6 +29,8 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW = 192
 STRIDE = 64
 """A window owns its middle third."""
+LONGEST_WINDOW = 16 * WINDOW
+"""The tagger reads further where a find reaches the end of its window, up to so many characters."""
 PASSAGES = 800
 PASSAGE = 120
 """Passages that the tagger is trained on, at most, chosen by a hash, and their characters."""
@@ -154,6 +156,20 @@ def _windows(text: str) -> list[int]:
     return [STRIDE * (zone - 1) for zone in sorted(near) if zone >= 0]
 
 
+def _long_end(text: str, start: int, begin: int, later: int, weights: tagger.Weights) -> int:
+    """Where a find ends that reaches the end of the window from ``start``, told by ever longer windows.
+    ``later`` is the tag of all its characters but the first."""
+    width, end = WINDOW, WINDOW
+    while end == width and start + width < len(text) and width < LONGEST_WINDOW:
+        width *= 2
+        part = (" " * -min(start, 0) + text[max(start, 0) : start + width]).ljust(width)
+        line = tagger.decode(np.array([tagger.character_codes(part)]), weights)[0]
+        end = begin + 1
+        while end < width and line[end] == later:
+            end += 1
+    return end
+
+
 def tagged_spans(texts: list[str], weights: tagger.Weights) -> list[list[Span]]:
     """Finds of the tagger in each text that pass the checks of their kind."""
     found: list[list[Span]] = [[] for _ in texts]
@@ -167,8 +183,10 @@ def tagged_spans(texts: list[str], weights: tagger.Weights) -> list[list[Span]]:
             end = begin + 1
             while end < WINDOW and line[end] == line[begin] + 1:
                 end += 1
+            if end == WINDOW and start + end < len(texts[k]):
+                end = _long_end(texts[k], start, begin, int(line[begin]) + 1, weights)
             kind = int(line[begin]) // 2
-            if _CHECKS[kind](parts[row][begin:end]) and start + end <= len(texts[k]):
+            if start + end <= len(texts[k]) and _CHECKS[kind](texts[k][start + begin : start + end]):
                 found[k].append(Span(kind, start + begin, start + end))
     return found
 

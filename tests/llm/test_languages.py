@@ -24,6 +24,12 @@ def test_odd_texts(spark):
     assert all(0 <= s <= 1 for _, s in got.values())
 
 
+def test_few_texts_repeated_often_are_learned(spark):
+    rows = [("aa", f"abab baba {'ab' * (k % 4)}") for k in range(9000)] + [("bb", f"xyz zyx {k}") for k in range(50)]
+    profiles = L.learn_profiles(spark.createDataFrame(rows, "lang string, text string"), 20)
+    assert list(profiles) == ["aa", "bb"]
+
+
 def test_nothing_learned(spark):
     none = L.learn_profiles(spark.createDataFrame([], "lang string, text string"))
     docs = spark.createDataFrame([(1, "a")], "doc_id int, text string")

@@ -105,6 +105,21 @@ def test_tagger_adds_other_spellings(spark):
     assert report[None] == (1, 1, 0, 0, "email:0:6,ip:9:16") and report[1] == report[2] == (0, 0, 0, 0, "")
 
 
+def test_long_finds_are_whole_wherever_they_stand(monkeypatch):
+    def decode(codes, weights):
+        inside = codes != ord(" ")
+        starts = inside & ~np.pad(inside, ((0, 0), (1, 0)))[:, :-1]
+        return np.where(starts, 1, np.where(inside, 2, 0))
+
+    monkeypatch.setattr(P.tagger, "character_codes", lambda text: np.array([ord(c) for c in text]))
+    monkeypatch.setattr(P.tagger, "decode", decode)
+    for size in (30, 105, 700):
+        find = "me@" + "x" * size + ".example"  # made up
+        for before in range(0, 140, 3):
+            text = " " * before + find + " and more"
+            assert P.tagged_spans([text], {"any": 0}) == [[P.Span(0, before, before + len(find))]]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert P.train_tagger(docs) is None
