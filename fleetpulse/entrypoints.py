@@ -19,13 +19,25 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import periods
 from fleetpulse.functions.periods import as_date, month_end, month_start
-from fleetpulse.models import anomalies, segments, warning_forecast
+from fleetpulse.models import anomalies, segments, shifts, warning_forecast
 from fleetpulse.models import collision_risk as risk
-from fleetpulse.operators import alignment, approx, daily, events, habits, quality, reports, scoring
+from fleetpulse.operators import (
+    activity,
+    alignment,
+    approx,
+    daily,
+    events,
+    habits,
+    quality,
+    register,
+    reports,
+    scoring,
+    survival,
+)
 from fleetpulse.plans.jobs import rebuild_warehouse as rebuild
 from fleetpulse.plans.jobs import rescore_late_days as correct_late_days
 from fleetpulse.plans.jobs import run_daily, run_monthly, serving_habits, serving_scores
-from fleetpulse.schemas import DAILY_SCORE_KEYS, DAILY_SCORES, HABIT_KEYS, HABITS, RAW_TABLES
+from fleetpulse.schemas import DAILY_SCORE_KEYS, DAILY_SCORES, HABIT_KEYS, HABITS, RAW_TABLES, VEHICLE_REGISTER
 from fleetpulse.session import shared_scratch
 from fleetpulse.sinks.upsert import upsert
 from fleetpulse.sinks.warehouse import (
@@ -36,7 +48,7 @@ from fleetpulse.sinks.warehouse import (
     Warehouse,
 )
 from fleetpulse.sources.lake import Lake
-from fleetpulse.sources.raw import landed_before, read_raw
+from fleetpulse.sources.raw import landed_before, read_raw, table_path
 
 REPORT_DAY = dt.date(2024, 1, 15)
 REPORT_MONTH = dt.date(2024, 1, 1)
@@ -635,3 +647,40 @@ def counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     over forward steps only, so unit replacements that reset a counter stop inflating it."""
     (es,) = _tables(spark, data_dir, "engine_status")
     return quality.counter_growth(es, *_stored_days(es, reset_clocks=True))
+
+
+def score_shifts(spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY) -> DataFrame:
+    """Periods of steady health score per vehicle."""
+    return shifts.score_shifts(daily_scores_range(spark, data_dir, first, last))
+
+
+def warning_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warning-light type, how long vehicles stay free of a light after it has come on."""
+    (warning,) = _tables(spark, data_dir, "warning_light")
+    return survival.warning_survival(warning)
+
+
+def rolling_active_vehicles(spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY) -> DataFrame:
+    """Per day, about how many vehicles drove in the last 7 and 28 days, from stored daily summaries."""
+    (realtime,) = _tables(spark, data_dir, "realtime_data")
+    folder = shared_scratch(spark, "daily-vehicles")
+    activity.store_daily_vehicles(realtime, folder)
+    return activity.rolling_active_vehicles(spark, folder, as_date(first), as_date(last), [7, 28])
+
+
+# ---------------------------------------------------------------- the vehicle register
+
+
+def _register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(VEHICLE_REGISTER).parquet(table_path(data_dir, "vehicle_register"))
+
+
+def register_audit(spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY) -> DataFrame:
+    """Where the vehicle register and the telemetry disagree."""
+    (es,) = _tables(spark, data_dir, "engine_status")
+    return register.register_audit(_register(spark, data_dir), es, as_date(first), as_date(last))
+
+
+def model_normalised_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report of each vehicle against vehicles of the same model."""
+    return register.model_normalised_report(vehicle_monthly_report(spark, data_dir), _register(spark, data_dir))

@@ -97,6 +97,15 @@ RAW_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# The fleet owner's list of vehicles, one row each.
+VEHICLE_REGISTER = _struct(
+    ("vehicle_id", S),
+    ("model", S),
+    ("unit_installed_on", DT),
+    ("unit_replaced_on", DT),
+    ("left_fleet_on", DT),
+)
+
 # Lake path prefix of each dataset the jobs load, below ``<lake root>/curated/``.
 LAKE_PREFIXES: dict[str, str] = {
     "realtime_data": "realtime",

@@ -7,6 +7,12 @@ import pytest
 from fleetpulse import entrypoints as E
 
 OUTPUT_SCHEMAS = {
+    "aligned_telemetry": "vehicle_id string, timestamp timestamp_ntz, vehicle_speed double, engine_rpm bigint, brake_pressure double, gear_position_mode string, engine_status_ignition string, periodic_at timestamp_ntz, engine_coolant_temp double, transmission_oil_temp double, battery_voltage double, alternator_output double, temperature_ambient double, engine_at timestamp_ntz, dct_count bigint, transmission_gear_change_count bigint, abs_activation_count bigint, suspension_shock_count bigint, adas_sensor_fault_count bigint, aeb_activation_count bigint, total_distance bigint, line_departure_warning_cont bigint",
+    "score_shifts": "vehicle_id string, level_from date, level_to date, days bigint, mean_score double, change double",
+    "warning_survival": "light_type string, days int, at_risk bigint, returned bigint, survival double",
+    "rolling_active_vehicles": "local_date date, active_7_days bigint, active_28_days bigint",
+    "register_audit": "vehicle_id string, finding string, finding_date date",
+    "model_normalised_report": "vehicle_id string, analysis_month date, model string, peers bigint, acceleration_events_vs_model double, lane_departure_events_vs_model double, night_drive_ratio_vs_model double, avg_drive_duration_minutes_vs_model double, avg_speed_vs_model double, avg_distance_vs_model double, avg_final_score_vs_model double",
     "score_trend": "vehicle_id string, days_scored bigint, score_slope_per_day double, avg_final_score double, min_final_score double, max_final_score double",
     "counter_growth": "vehicle_id string, local_date date, counter_name string, max_minus_min bigint, forward_growth bigint, resets bigint",
     "driving_means": "vehicle_id string, engine_rpm_avg bigint, brake_pressure double",
