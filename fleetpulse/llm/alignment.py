@@ -31,7 +31,7 @@ from fleetpulse.llm.wordhash import text_slices
 SPACE_MARK = "▁"
 SLICE_BYTES = 1 << 19
 """Text aligned at once, about; a longer text stands alone."""
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 """Words that a worker keeps for each tokenizer."""
 
 
