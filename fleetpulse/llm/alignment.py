@@ -11,6 +11,7 @@ of texts first, so that only a slice's different id pairs are shuffled, and come
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 import uuid
@@ -150,10 +151,20 @@ def _align_slices(bytes_path: str, pieces_path: str):
                             ids[0][k] = ids[1][k] = own[k][:0]
                             break
                 yield _slice_row(batch.column(0).slice(first, len(texts)).to_pylist(), *ids, first_side.sizes, second_side.sizes)
+        # A worker waits for its next task with what it holds, while the stages after this one need the memory.
+        first_side = second_side = None
+        for held in (byte_vocabulary, piece_vocabulary, encoder, _numbers):
+            held.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return run
 
 
+def _place_type(pairs: int) -> str:
+    return "<u2" if pairs <= 1 << 16 else "<u4"
+
+
 def _slice_row(doc_ids: list[int | None], a_ids: list[np.ndarray], b_ids: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray) -> pa.RecordBatch:
     """Align a slice of texts as if they were one: both tokenizers have a border where a text ends."""
     a, b = np.concatenate(a_ids), np.concatenate(b_ids)
@@ -175,7 +186,7 @@ def _slice_row(doc_ids: list[int | None], a_ids: list[np.ndarray], b_ids: list[n
     whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     name = uuid.uuid4().int >> 65
     return pa.RecordBatch.from_arrays(
-        [pa.array([name]), whole(texts), whole(linked), pa.array([places.astype("<u4").tobytes()], pa.binary())],
+        [pa.array([name]), whole(texts), whole(linked), pa.array([places.astype(_place_type(len(different))).tobytes()], pa.binary())],
         names=["slice", "texts", "pairs", "links"],
     )
 
@@ -209,7 +220,7 @@ def _sum_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, sizes, links, counts in zip(*(column.to_pylist() for column in batch.columns)):
             place, total, best = (np.array(x, np.int64) for x in zip(*((c["place"], c["links"], c["best"]) for c in counts)))
             order = np.argsort(place)
-            places = np.frombuffer(links, "<u4")
+            places = np.frombuffer(links, _place_type(len(counts)))
             ends = np.cumsum(sizes)
             sums = [np.append(0, np.cumsum(x[order][places])) for x in (best, total)]
             n_best, count_sum = (pa.array(s[ends] - s[ends - np.array(sizes)]) for s in sums)
