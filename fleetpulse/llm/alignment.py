@@ -30,9 +30,10 @@ from fleetpulse.llm.tokens import WordEncoder, encoder
 from fleetpulse.llm.wordhash import text_slices
 
 SPACE_MARK = "▁"
-SLICE_BYTES = 1 << 19
-"""Text aligned at once, about; a longer text stands alone."""
-KEPT_WORDS = 100_000
+SLICE_BYTES = 1 << 18
+BATCH_ROWS = 1000
+"""Rows taken up, and bytes of text aligned at once, about; a longer text stands alone."""
+KEPT_WORDS = 50_000
 """Words that a worker keeps for each tokenizer."""
 
 
@@ -140,7 +141,7 @@ _ALIGNED = """slice long, texts array<struct<doc_id:long,n_a:long,n_b:long,n_gro
 def _align_slices(bytes_path: str, pieces_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_side, second_side = byte_vocabulary(bytes_path), piece_vocabulary(pieces_path)
-        for batch in batches:
+        for batch in (whole.slice(k, BATCH_ROWS) for whole in batches for k in range(0, len(whole), BATCH_ROWS)):
             for first, texts in text_slices(batch.column(1), SLICE_BYTES):
                 spaced = [f" {text}" for text in texts.to_pylist()]
                 ids = [list(side.encoder.encode(pa.array(spaced, pa.large_string()))) for side in (first_side, second_side)]

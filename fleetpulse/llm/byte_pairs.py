@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 KEPT_PIECES = 1 << 18
 KEPT_LETTERS = 32
-"""Pieces whose ids a worker remembers, and their longest."""
+"""Pieces and words whose ids a worker remembers, and the longest piece."""
 
 
 class RankQueue:
@@ -136,7 +136,7 @@ def byte_pairs(path: str) -> BytePairs:
 @functools.cache
 def _word_encoder(path: str) -> WordEncoder:
     encode = byte_pairs(path).encode
-    return WordEncoder(lambda words: [encode(word) for word in words])
+    return WordEncoder(lambda words: [encode(word) for word in words], kept_words=KEPT_PIECES)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
