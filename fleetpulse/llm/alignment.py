@@ -134,8 +134,8 @@ def _numbers(most: int) -> list[str]:
     return [f"{number}{mark}" for number in range(most + 1) for mark in ",|;"]
 
 
-_ALIGNED = """slice long, texts array<struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups:string>>,
-    pairs array<struct<pair:long,links:long>>, links binary"""
+_ALIGNED = """slice long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string,
+    linked struct<sizes:array<long>,pairs:array<struct<pair:long,links:long>>,places:binary>"""
 
 
 def _align_slices(bytes_path: str, pieces_path: str):
@@ -151,7 +151,7 @@ def _align_slices(bytes_path: str, pieces_path: str):
                         if len(whole) == 1 or b"".join(map(side.tokens.__getitem__, own[k].tolist())) != whole:
                             ids[0][k] = ids[1][k] = own[k][:0]
                             break
-                yield _slice_row(batch.column(0).slice(first, len(texts)).to_pylist(), *ids, first_side.sizes, second_side.sizes)
+                yield _slice_rows(batch.column(0).slice(first, len(texts)).to_pylist(), *ids, first_side.sizes, second_side.sizes)
         # A worker waits for its next task with what it holds, while the stages after this one need the memory.
         first_side = second_side = None
         for held in (byte_vocabulary, piece_vocabulary, encoder, _numbers):
@@ -166,7 +166,7 @@ def _place_type(pairs: int) -> str:
     return "<u2" if pairs <= 1 << 16 else "<u4"
 
 
-def _slice_row(doc_ids: list[int | None], a_ids: list[np.ndarray], b_ids: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray) -> pa.RecordBatch:
+def _slice_rows(doc_ids: list[int | None], a_ids: list[np.ndarray], b_ids: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray) -> pa.RecordBatch:
     """Align a slice of texts as if they were one: both tokenizers have a border where a text ends."""
     a, b = np.concatenate(a_ids), np.concatenate(b_ids)
     found = align(a_sizes[a], b_sizes[b])
@@ -175,30 +175,35 @@ def _slice_row(doc_ids: list[int | None], a_ids: list[np.ndarray], b_ids: list[n
     links_upto = np.searchsorted(found.links[0], np.cumsum(n_a), "left")
     pairs = a[found.links[0]].astype(np.int64) << 32 | b[found.links[1]]
     different, places, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    texts = pa.StructArray.from_arrays(
+    n_links = np.diff(links_upto, prepend=0)
+    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    linked = pa.StructArray.from_arrays(
         [
-            pa.array(doc_ids, pa.int64()), pa.array(n_a), pa.array(n_b),
-            pa.array(np.diff(groups_upto, prepend=0)), pa.array(np.diff(links_upto, prepend=0)),
-            pa.array(group_texts(a, b, found, groups_upto), pa.string()),
+            whole(pa.array(n_links)),
+            whole(pa.StructArray.from_arrays([pa.array(different), pa.array(counts)], ["pair", "links"])),
+            pa.array([places.astype(_place_type(len(different))).tobytes()], pa.binary()),
         ],
-        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"],
+        ["sizes", "pairs", "places"],
     )
-    linked = pa.StructArray.from_arrays([pa.array(different), pa.array(counts)], ["pair", "links"])
-    whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    name = uuid.uuid4().int >> 65
+    rows = len(doc_ids)
     return pa.RecordBatch.from_arrays(
-        [pa.array([name]), whole(texts), whole(linked), pa.array([places.astype(_place_type(len(different))).tobytes()], pa.binary())],
-        names=["slice", "texts", "pairs", "links"],
+        [
+            pa.array([uuid.uuid4().int >> 65] * rows), pa.array(np.arange(rows, dtype=np.int32)), pa.array(doc_ids, pa.int64()),
+            pa.array(n_a), pa.array(n_b), pa.array(np.diff(groups_upto, prepend=0)), pa.array(n_links),
+            pa.array(group_texts(a, b, found, groups_upto), pa.string()),
+            pa.concat_arrays([linked, pa.nulls(rows - 1, linked.type)]),
+        ],
+        names=["slice", "place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "linked"],
     )
 
 
 def align_documents(documents: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
-    """Align the tokens of every whole text, with a space before it, and store the result: a row for each
-    ``slice`` of texts.
+    """Align the tokens of every whole text, with a space before it, and store the result.
 
-    ``texts`` has for each text ``doc_id``, its number of tokens of both tokenizers, groups and links, and
-    ``groups`` (see :func:`group_texts`); ``pairs`` the different pairs of linked ids, as ``a << 32 | b``, with
-    their number in the slice; ``links`` the place in ``pairs`` of every link. A text that is null or empty,
+    Each text has a row with its ``slice`` of the corpus and ``place`` there, ``doc_id``, its number of tokens of
+    both tokenizers, groups and links, and ``groups`` (see :func:`group_texts`). The first row of a slice also
+    holds all that is ``linked`` in it: the ``sizes`` of its texts in links, the different ``pairs`` of linked
+    ids, as ``a << 32 | b``, with their number, and the place in ``pairs`` of every link. A text that is null or empty,
     or that a tokenizer doesn't give back byte by byte, has no tokens. Ids may be null or repeated; other
     columns are not read.
     """
@@ -209,7 +214,7 @@ def align_documents(documents: DataFrame, byte_tokenizer: str, piece_model: str)
 def linked_ids(aligned: DataFrame) -> DataFrame:
     """How often ids are linked in the whole corpus: ``pair, links, best``, the last true for the most
     frequent partners of an id of the second tokenizer."""
-    pairs = aligned.select(F.inline("pairs")).groupBy("pair").agg(F.sum("links").alias("links"))
+    pairs = aligned.select(F.inline("linked.pairs")).groupBy("pair").agg(F.sum("links").alias("links"))
     pairs = kept(pairs, "linked-ids").withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     # A row for each id of a vocabulary, however large the corpus is.
     most = F.broadcast(pairs.groupBy("b").agg(F.max("links").alias("most")))
@@ -217,27 +222,27 @@ def linked_ids(aligned: DataFrame) -> DataFrame:
 
 
 def _sum_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, sizes, links, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            place, total, best = (np.array(x, np.int64) for x in zip(*((c["place"], c["links"], c["best"]) for c in counts)))
-            order = np.argsort(place)
-            places = np.frombuffer(links, _place_type(len(counts)))
-            ends = np.cumsum(sizes)
-            sums = [np.append(0, np.cumsum(x[order][places])) for x in (best, total)]
-            n_best, count_sum = (pa.array(s[ends] - s[ends - np.array(sizes)]) for s in sums)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(sizes)), pa.array(np.arange(len(sizes), dtype=np.int32)), n_best, count_sum],
-                names=["slice", "place", "n_best", "count_sum"],
-            )
+    for name, sizes, links, counts in (row for batch in batches for row in zip(*batch.columns)):
+        place, total, best = (counts.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+        order = np.argsort(place)
+        places = np.frombuffer(links.as_buffer(), _place_type(len(order)))
+        sizes = sizes.values.to_numpy()
+        ends = np.cumsum(sizes)
+        sums = [np.append(0, np.cumsum(x[order][places], dtype=np.int64)) for x in (best, total)]
+        n_best, count_sum = (pa.array(s[ends] - s[ends - sizes]) for s in sums)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([name.as_py()] * len(sizes)), pa.array(np.arange(len(sizes), dtype=np.int32)), n_best, count_sum],
+            names=["slice", "place", "n_best", "count_sum"],
+        )
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """For each text with links, by ``slice`` and ``place`` in it: ``n_best``, its links with a best partner,
     and ``count_sum``, the corpus-wide numbers of all its links added up."""
-    pairs = aligned.select("slice", F.posexplode("pairs").alias("place", "own")).select("slice", "place", "own.pair")
+    pairs = aligned.select("slice", F.posexplode("linked.pairs").alias("place", "own")).select("slice", "place", "own.pair")
     counts = pairs.join(linked_ids(aligned), "pair").groupBy("slice").agg(F.collect_list(F.struct("place", "links", "best")).alias("counts"))
-    rows = aligned.select("slice", F.col("texts.n_links").alias("sizes"), "links").join(counts, "slice")
-    return rows.select("slice", "sizes", "links", "counts").mapInArrow(_sum_links, "slice long, place int, n_best long, count_sum long")
+    rows = aligned.where("place = 0").select("slice", "linked.sizes", "linked.places").join(counts, "slice")
+    return rows.select("slice", "sizes", "places", "counts").mapInArrow(_sum_links, "slice long, place int, n_best long, count_sum long")
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -245,8 +250,7 @@ def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None
     files, by default the one that ``TOKENIZER_DIR`` names."""
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
     aligned = align_documents(table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
-    texts = aligned.select("slice", F.posexplode("texts").alias("place", "text")).select("slice", "place", "text.*")
-    texts = texts.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    texts = aligned.drop("linked").withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
     none = F.lit(0).cast("long")
     return texts.join(link_counts(aligned), ["slice", "place"], "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
