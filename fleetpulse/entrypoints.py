@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import periods
 from fleetpulse.functions.periods import as_date, month_end, month_start
-from fleetpulse.models import anomalies, segments, shifts, warning_forecast
+from fleetpulse.models import anomalies, segments, shifts, similar, warning_forecast
 from fleetpulse.models import collision_risk as risk
 from fleetpulse.operators import (
     activity,
@@ -28,6 +28,7 @@ from fleetpulse.operators import (
     daily,
     events,
     habits,
+    precursors,
     quality,
     register,
     reports,
@@ -660,6 +661,16 @@ def warning_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.warning_survival(warning)
 
 
+def warning_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered patterns of warning lights, and how often a collision follows them."""
+    return precursors.warning_sequences(*_tables(spark, data_dir, "warning_light", "collision"))
+
+
+def similar_vehicles(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """For every vehicle, the five with the most similar driving habits in a month."""
+    return similar.similar_vehicles(monthly_habits(spark, data_dir, month))
+
+
 def rolling_active_vehicles(spark: SparkSession, data_dir: str, first=RANGE_FIRST_DAY, last=RANGE_LAST_DAY) -> DataFrame:
     """Per day, about how many vehicles drove in the last 7 and 28 days, from stored daily summaries."""
     (realtime,) = _tables(spark, data_dir, "realtime_data")

@@ -9,6 +9,8 @@ from fleetpulse import entrypoints as E
 OUTPUT_SCHEMAS = {
     "aligned_telemetry": "vehicle_id string, timestamp timestamp_ntz, vehicle_speed double, engine_rpm bigint, brake_pressure double, gear_position_mode string, engine_status_ignition string, periodic_at timestamp_ntz, engine_coolant_temp double, transmission_oil_temp double, battery_voltage double, alternator_output double, temperature_ambient double, engine_at timestamp_ntz, dct_count bigint, transmission_gear_change_count bigint, abs_activation_count bigint, suspension_shock_count bigint, adas_sensor_fault_count bigint, aeb_activation_count bigint, total_distance bigint, line_departure_warning_cont bigint",
     "score_shifts": "vehicle_id string, level_from date, level_to date, days bigint, mean_score double, change double",
+    "warning_sequences": "first_light string, second_light string, third_light string, vehicles bigint, collision_vehicles bigint, collision_share double",
+    "similar_vehicles": "vehicle_id string, rank int, neighbour_id string, distance double",
     "warning_survival": "light_type string, days int, at_risk bigint, returned bigint, survival double",
     "rolling_active_vehicles": "local_date date, active_7_days bigint, active_28_days bigint",
     "register_audit": "vehicle_id string, finding string, finding_date date",
