@@ -11,7 +11,6 @@ of texts first, so that only a slice's different id pairs are shuffled, and come
 from __future__ import annotations
 
 import functools
-import gc
 import os
 import re
 import uuid
@@ -33,7 +32,7 @@ SPACE_MARK = "▁"
 SLICE_BYTES = 1 << 18
 BATCH_ROWS = 1000
 """Rows taken up, and bytes of text aligned at once, about; a longer text stands alone."""
-KEPT_WORDS = 50_000
+KEPT_WORDS = 400_000
 """Words that a worker keeps for each tokenizer."""
 
 
@@ -152,12 +151,6 @@ def _align_slices(bytes_path: str, pieces_path: str):
                             ids[0][k] = ids[1][k] = own[k][:0]
                             break
                 yield _slice_rows(batch.column(0).slice(first, len(texts)).to_pylist(), *ids, first_side.sizes, second_side.sizes)
-        # A worker waits for its next task with what it holds, while the stages after this one need the memory.
-        first_side = second_side = None
-        for held in (byte_vocabulary, piece_vocabulary, encoder, _numbers):
-            held.cache_clear()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -208,7 +201,7 @@ def align_documents(documents: DataFrame, byte_tokenizer: str, piece_model: str)
     columns are not read.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return kept(texts.mapInArrow(_align_slices(byte_tokenizer, piece_model), _ALIGNED), "aligned-texts")
+    return kept(texts.mapInArrow(_align_slices(byte_tokenizer, piece_model), _ALIGNED), "aligned-texts", compression="zstd")
 
 
 def linked_ids(aligned: DataFrame) -> DataFrame:

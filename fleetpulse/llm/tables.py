@@ -15,11 +15,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def kept(frame: DataFrame, label: str) -> DataFrame:
+def kept(frame: DataFrame, label: str, **options: str) -> DataFrame:
     """Write a table to the cluster's shared checkpoint folder and read it back, so that later
-    steps neither recompute it nor depend on the executors that made it."""
+    steps neither recompute it nor depend on the executors that made it. ``options`` are those of the Parquet writer."""
     path = shared_scratch(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
