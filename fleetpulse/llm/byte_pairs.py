@@ -29,9 +29,10 @@ from fleetpulse.llm.wordhash import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The public split pattern of the vocabulary. No piece reaches across the start of a run of white space."""
 
+KEPT_WORDS = 1_000_000
 KEPT_PIECES = 1 << 18
 KEPT_LETTERS = 32
-"""Pieces and words whose ids a worker remembers, and the longest piece."""
+"""Words and pieces whose ids a worker remembers, and the longest piece."""
 
 
 class RankQueue:
@@ -136,7 +137,7 @@ def byte_pairs(path: str) -> BytePairs:
 @functools.cache
 def _word_encoder(path: str) -> WordEncoder:
     encode = byte_pairs(path).encode
-    return WordEncoder(lambda words: [encode(word) for word in words], kept_words=KEPT_PIECES)
+    return WordEncoder(lambda words: [encode(word) for word in words], kept_words=KEPT_WORDS)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
