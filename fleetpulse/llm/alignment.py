@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.tables import kept, table
-from fleetpulse.llm.tokens import WordEncoder, encoder
+from fleetpulse.llm.tokens import WordEncoder, encoder, flattened
 from fleetpulse.llm.wordhash import text_slices
 
 SPACE_MARK = "▁"
@@ -87,10 +87,10 @@ def piece_vocabulary(path: str) -> Vocabulary:
     ]
     space = [model.piece_to_id(SPACE_MARK)]
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [ids or space for ids in model.encode([word[1:] for word in words], num_threads=1)]
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flattened([ids or space for ids in model.encode([word[1:] for word in words], num_threads=1)])
 
-    return _vocabulary(WordEncoder(encode, begins=b" ", joined=b" ", kept_words=KEPT_WORDS), tokens)
+    return _vocabulary(WordEncoder(encode, begins=b" ", joined=b" ", marks=False, kept_words=KEPT_WORDS), tokens)
 
 
 def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:

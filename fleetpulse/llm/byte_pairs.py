@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import table
-from fleetpulse.llm.tokens import WordEncoder
+from fleetpulse.llm.tokens import WordEncoder, flattened
 from fleetpulse.llm.wordhash import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,7 +137,7 @@ def byte_pairs(path: str) -> BytePairs:
 @functools.cache
 def _word_encoder(path: str) -> WordEncoder:
     encode = byte_pairs(path).encode
-    return WordEncoder(lambda words: [encode(word) for word in words], kept_words=KEPT_WORDS)
+    return WordEncoder(lambda words: flattened([encode(word) for word in words]), kept_words=KEPT_WORDS)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:

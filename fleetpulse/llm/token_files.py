@@ -50,14 +50,16 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n, blocks = len(ids), -(-len(ids) // BLOCK_IDS)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    room = np.minimum(np.full(n, BLOCK_IDS) - np.arange(n) % BLOCK_IDS, n - np.arange(n))
+    room = np.minimum(BLOCK_IDS - np.arange(n) % BLOCK_IDS, n - np.arange(n)).astype(np.int16)
     selector = np.full(n, len(COUNTS) - 1, np.int8)
     for s in range(len(COUNTS) - 2, 0, -1):
-        count = int(COUNTS[s])
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(BITS[s]) != 0, dtype=np.int32)])
-        if n >= count:
-            fits = wide[count:] == wide[:-count]
-            selector[: n - count + 1][fits & (room[: n - count + 1] >= count)] = s
+        count, narrow = int(COUNTS[s]), ids < np.uint64(1 << int(BITS[s]))
+        if n < count:
+            break
+        fits = room[: n - count + 1] >= count
+        for k in range(count):
+            fits &= narrow[k : n - count + 1 + k]
+        np.copyto(selector[: n - count + 1], s, where=fits)
     # All blocks advance together, a word at a time.
     step = COUNTS[selector]
     at = np.arange(blocks) * BLOCK_IDS

@@ -1,5 +1,6 @@
 """Exact round trips through the id coding and the files, and ids against plain encoding."""
 
+import functools
 import os
 import zlib
 
@@ -21,6 +22,11 @@ ODD_TEXTS = [
 ]
 
 
+@functools.cache
+def plain_tokenizer(path):
+    return Tokenizer.from_file(path)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 60000), st.integers(0, 2**64 - 1)), max_size=900))
 def test_ids_round_trip(ids):
@@ -43,6 +49,28 @@ def test_word_encoder_gives_the_tokenizers_ids(name, control_strings):
         assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"aZ1 \n\t.,;:!?'-|<>", "'s", "\u00e9", "e\u0301", "\u0338", "\u00a0", "\u3000", "\u5b57", "<|endoftext|>"])).map("".join), max_size=4))
+def test_any_mix_of_marks_and_spaces_gives_the_tokenizers_ids(texts):
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        found = [ids.tolist() for ids in tokens.encoder(path).encode(pa.array(texts, pa.string()))]
+        assert found == [ids.ids for ids in plain_tokenizer(path).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    asked = []
+
+    def encode_words(words):
+        asked.extend(words)
+        return tokens.flattened([[len(word)] for word in words])
+
+    encoder = tokens.WordEncoder(encode_words)
+    ids = [own.tolist() for own in encoder.encode(pa.array([" one, one. one; one", " \u00e9t\u00e9 one \u00e9t\u00e9 one!"]))]
+    assert sorted(asked) == sorted([" one", ",", ".", ";", " \u00e9t\u00e9", "!"])
+    assert ids == [[4, 1, 4, 1, 4, 1, 4], [4, 4, 4, 4, 1]]
+
+
 def test_files_round_trip(spark, scratch_dir, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
