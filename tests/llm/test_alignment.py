@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,6 +106,13 @@ def test_all_documents(spark, odd, models):
     assert sorted(tuple(r[1:]) for r in A.document_alignments(spark, odd).collect()) == digests(expected(texts, *models))
 
 
+def test_words_before_marks_are_not_encoded_again(paths):
+    own = A.byte_vocabulary(paths[0]).encoder
+    ids = [x.tolist() for x in own.encode(pa.array([" zebrafinch, zebrafinch. zebrafinch", " zebrafinch"]))]
+    assert [word for word in own.places if "zebrafinch" in word] == [" zebrafinch"]
+    assert len(ids[0]) == 3 * len(ids[1]) + 2
+
+
 def test_empty_table(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(scratch_dir + "/documents.parquet")
     assert A.document_alignments(spark, scratch_dir).count() == 0
